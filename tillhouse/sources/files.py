@@ -1,0 +1,72 @@
+"""The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import threading
+import uuid
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+_publishing = threading.Lock()
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for a location."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = locate(spark, path)
+    return file_system.exists(target)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute location, with its scheme."""
+    file_system, target = locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many levels below the root of its file system a location lies."""
+    return locate(spark, qualified(spark, path))[1].depth()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, target = locate(spark, folder)
+    if not file_system.exists(target):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(target))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, target = locate(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. An existing file is never replaced."""
+    file_system, target = locate(spark, path)
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished file or folder appear under a name that must still be free."""
+    file_system, target = locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    # HDFS refuses to rename onto an existing file. A local disk would replace it, hence the lock.
+    with _publishing:
+        if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):
+            raise FileExistsError(path)
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all."""
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    publish(spark, draft, f"{folder}/{name}")

@@ -1,0 +1,50 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.session import is_single_process
+from tillhouse.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-process session may go without one."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_single_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return shared_folder(spark)
+
+
+class Scratch:
+    """A new folder of one job's own.
+
+    Used in a ``with`` block, it is removed at the end of the block. A job that returns a frame
+    over its scratch tables goes without the block and leaves the folder in place.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._root = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
+
+    def path(self, name: str) -> str:
+        return f"{self._root}/{name}"
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write rows once and read them back: lineage is cut, and Catalyst learns their real size."""
+        path = self.path(uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, own_folder = files.locate(self.spark, self._root)
+        file_system.delete(own_folder, True)
