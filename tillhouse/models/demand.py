@@ -10,7 +10,7 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.marts import add_up, store_day_totals
 from tillhouse.reports.star import last_day, sales_with
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import open_warehouse
 
 # The account on which tills book sales to customers who do not identify themselves.

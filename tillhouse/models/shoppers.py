@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.history import current_versions
 from tillhouse.reports.star import last_day, sales_with
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, open_warehouse
 
 # Feature vectors have a place for each category up to this many; any further ones share places by hash.

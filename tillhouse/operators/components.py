@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch, batches_in_memory: int = 100) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
 
 # FP-growth recurses once per item of a basket, and a few thousand overflow an executor's stack.
 MAX_TREE_DEPTH = 500

@@ -1,20 +1,26 @@
-"""Surrogate keys, handed out by all tasks at once.
-
-Each partition numbers its rows within its own range of 2**33 keys, so keys have gaps and a bigint
-lasts for about a billion written partitions. They are fixed by writing the frame, and must be read
-from the written rows.
-"""
+"""Surrogate keys, handed out by all tasks at once. Keys are unique and rising, but they have gaps."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schema import LOAD_ORDER
+from tillhouse.session import small_frame
+
+# Within these limits a load's keys follow from line numbers. A bigint lasts for half a million such loads.
+MAX_FILES = 20_000
+MAX_LINES = 2**44
 
 
 def fresh_key(above: int) -> Column:
-    """A key that no other row gets and that exceeds ``above``."""
+    """A key that no other row gets and that exceeds ``above``.
+
+    Each partition numbers its rows within its own range of 2**33 keys. The keys are fixed by writing
+    the frame, and must be read from the written rows.
+    """
     return F.expr(f"{above}L + 1 + monotonically_increasing_id()")
 
 
@@ -23,10 +29,31 @@ def fill_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
     return rows.withColumn(key, F.coalesce("stored_key", fresh_key(above)))
 
 
-def number_in_load_order(rows: DataFrame, key: str, above: int) -> DataFrame:
-    """Give rows fresh keys that rise with file name and line.
+@dataclass(frozen=True)
+class LoadOrder:
+    """Gives the rows of one load keys that rise with file name and line.
 
-    The sort is a range shuffle that spreads even one huge file over many tasks. It also leaves the
-    written rows clustered by day, which lets Parquet skip most of them for a range of dates.
+    Each file gets a range of keys as long as its range of lines, so a key is an addition: it needs no
+    shuffle and comes out the same if a task runs again. Without ``offsets``, the rows are sorted.
     """
-    return rows.orderBy(*LOAD_ORDER).select(fresh_key(above).alias(key), "*")
+
+    offsets: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> LoadOrder:
+        """Measure the files of these rows, unless they are too many or their line numbers too sparse."""
+        extents = rows.groupBy("file_name").agg(F.min("line_no"), F.max("line_no"))
+        offsets, lines = [], 0
+        for file_name, first_line, last_line in extents.orderBy("file_name").take(MAX_FILES + 1):
+            offsets.append((file_name, first_line, lines))
+            lines += last_line - first_line + 1
+        if len(offsets) > MAX_FILES or lines > MAX_LINES:
+            return cls()
+        return cls(small_frame(rows.sparkSession, offsets, "file_name string, first_line bigint, lines_before bigint"))
+
+    def number(self, rows: DataFrame, key: str, above: int) -> DataFrame:
+        """Put a key that exceeds ``above`` in front of some or all rows of the load."""
+        if self.offsets is None:
+            return rows.orderBy(*LOAD_ORDER).select(fresh_key(above).alias(key), "*")
+        located = rows.join(F.broadcast(self.offsets), "file_name", "left")
+        return located.selectExpr(f"{above}L + 1 + lines_before + (line_no - first_line) AS {key}", *rows.columns)

@@ -14,8 +14,8 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.upsert import latest_rows
 from tillhouse.schema import LOAD_ORDER, SALES_FIELDS
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import Scratch
 
 MISSING_FIELD = "Missing required field: "
 UNKNOWN_CUSTOMER = "Unknown customer_id for sale date"

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS, STORES, DimensionSource
 from tillhouse.operators.history import conflicting_snapshots, opening_files
 from tillhouse.plans.dimensions import merge_customers, report_set_aside, unusable_rows, upsert_dimension
+from tillhouse.plans.ledger import record_files
 from tillhouse.plans.marts import export_marts
-from tillhouse.plans.sales import load_sales, record_files, stored_dimensions
+from tillhouse.plans.sales import load_sales, stored_dimensions
+from tillhouse.schema import LEDGER
+from tillhouse.scratch import Scratch
 from tillhouse.session import empty_frame, run_together
 from tillhouse.sources.drop import Drop, DropFolder, DropSource
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
@@ -86,12 +88,22 @@ def _write_tables(transaction: Transaction, drop: Drop, scratch: Scratch) -> Dat
         lambda: None if "customers" in drop.settled else merge_customers(transaction, drop.customers),
         lambda: upsert_dimension(transaction, STORES, drop.stores),
         lambda: upsert_dimension(transaction, PRODUCTS, drop.products),
-        lambda: report_set_aside(transaction, _dimension_rows(drop)),
     )
-    loaded = rejections = empty_frame(transaction.spark, {"file_name": "string"})
-    if history is not None:
-        loaded = opening_files(history.where("stored_key IS NULL"), CUSTOMERS.usable(drop.customers))
-    if "sales" not in drop.settled:
-        _, facts, rejections = load_sales(transaction, drop.sales, stored_dimensions(transaction), scratch)
-        loaded = loaded.select("file_name").union(facts.select("file_name"))
-    return record_files(transaction, drop.files.where("NOT skipped"), loaded, rejections)
+
+    def take_in_sales() -> list[DataFrame]:
+        if "sales" in drop.settled:
+            return []
+        return load_sales(transaction, drop.sales, stored_dimensions(transaction), scratch).tallies
+
+    def credit_versions() -> list[DataFrame]:
+        if history is None:
+            return []
+        opened = opening_files(history.where("stored_key IS NULL"), CUSTOMERS.usable(drop.customers))
+        return [scratch.keep(opened.groupBy("file_name").agg(F.count("*").alias("rows_loaded")))]
+
+    of_sales, of_customers, _ = run_together(
+        transaction.spark, take_in_sales, credit_versions, lambda: report_set_aside(transaction, _dimension_rows(drop))
+    )
+    if not of_sales and not of_customers:
+        return empty_frame(transaction.spark, LEDGER.columns)
+    return record_files(transaction, drop.files.where("NOT skipped"), *of_sales, *of_customers)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import mean_in_cents, money_sum
 from tillhouse.schema import FACT_SALES, MONEY, MONEY_TOTAL, Table, typed
 from tillhouse.session import run_together
-from tillhouse.sources.csv_files import csv_writer, read_export
+from tillhouse.sources.csv_export import csv_writer, read_export
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 SALES_TOTALS = {"units_sold": "bigint", "net_sales": MONEY_TOTAL, "gross_margin": MONEY_TOTAL}

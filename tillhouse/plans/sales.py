@@ -5,15 +5,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.facts import first_unseen, missing_dates, with_measures
-from tillhouse.operators.keys import number_in_load_order
+from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.validation import Dimensions, judge_sales, rejected, valid
 from tillhouse.plans.seen import seen_before
-from tillhouse.schema import DIM_DATE, FACT_SALES, LEDGER, LOAD_ORDER, REJECTIONS
+from tillhouse.schema import DIM_DATE, FACT_SALES, LOAD_ORDER, REJECTIONS
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, Transaction
 
 
@@ -24,6 +23,14 @@ class LoadedSales(NamedTuple):
     facts: DataFrame
     rejections: DataFrame
 
+    @property
+    def tallies(self) -> list[DataFrame]:
+        """What these rows add to the ledger's counts. An ignored repeat adds to neither."""
+        return [
+            self.facts.selectExpr("file_name", "1L AS rows_loaded"),
+            self.rejections.selectExpr("file_name", "1L AS rows_rejected"),
+        ]
+
 
 def stored_dimensions(snapshot: Snapshot) -> Dimensions:
     return Dimensions.of_tables(snapshot.stores, snapshot.products, snapshot.customers)
@@ -34,17 +41,17 @@ def judge_once(sales: DataFrame, dimensions: Dimensions, scratch: Scratch) -> Da
     return scratch.keep(judge_sales(sales, dimensions).drop("store_id", "product_id", "customer_id", "customer_start"))
 
 
-def append_facts(transaction: Transaction, judged: DataFrame, scratch: Scratch) -> DataFrame:
+def append_facts(transaction: Transaction, judged: DataFrame, order: LoadOrder, scratch: Scratch) -> DataFrame:
     """Store the first valid copy of each transaction that the fact table does not hold yet."""
-    sales = valid(judged)
+    sales = valid(judged).drop("reason")
     unseen = first_unseen(sales, seen_before(transaction, FACT_SALES, sales, scratch))
-    numbered = number_in_load_order(unseen, FACT_SALES.key, transaction.last_key(FACT_SALES))
+    numbered = order.number(unseen, FACT_SALES.key, transaction.last_key(FACT_SALES))
     facts = with_measures(numbered).withColumn("loaded_at", transaction.stamp)
     return transaction.append(FACT_SALES, facts.select(*FACT_SALES.columns, *LOAD_ORDER))
 
 
-def append_rejections(transaction: Transaction, judged: DataFrame) -> DataFrame:
-    numbered = number_in_load_order(rejected(judged), REJECTIONS.key, transaction.last_key(REJECTIONS))
+def append_rejections(transaction: Transaction, judged: DataFrame, order: LoadOrder) -> DataFrame:
+    numbered = order.number(rejected(judged), REJECTIONS.key, transaction.last_key(REJECTIONS))
     return transaction.append(REJECTIONS, numbered.withColumn("rejected_at", transaction.stamp))
 
 
@@ -55,25 +62,11 @@ def extend_dates(transaction: Transaction, judged: DataFrame) -> DataFrame:
 
 def load_sales(transaction: Transaction, sales: DataFrame, dimensions: Dimensions, scratch: Scratch) -> LoadedSales:
     judged = judge_once(sales, dimensions, scratch)
+    order = LoadOrder.of(judged)
     facts, rejections, _ = run_together(
         transaction.spark,
-        lambda: append_facts(transaction, judged, scratch),
-        lambda: append_rejections(transaction, judged),
+        lambda: append_facts(transaction, judged, order, scratch),
+        lambda: append_rejections(transaction, judged, order),
         lambda: extend_dates(transaction, judged),
     )
     return LoadedSales(judged, facts, rejections)
-
-
-def record_files(transaction: Transaction, files: DataFrame, loaded: DataFrame, rejections: DataFrame) -> DataFrame:
-    """Enter files in the ledger, empty ones too, with how many rows of the two frames name each."""
-    tally = (
-        files.selectExpr("file_name", "0 AS loaded", "0 AS rejected")
-        .union(loaded.selectExpr("file_name", "1", "0"))
-        .union(rejections.selectExpr("file_name", "0", "1"))
-    )
-    entries = tally.groupBy("file_name").agg(
-        transaction.stamp.alias("loaded_at"),
-        F.sum("loaded").alias("rows_loaded"),
-        F.sum("rejected").alias("rows_rejected"),
-    )
-    return transaction.append(LEDGER, entries)

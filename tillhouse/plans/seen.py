@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.bloom import BLOCK_BYTES, WORDS, BloomFilter, blocks_for
 from tillhouse.operators.lookup import broadcast_limit, fits_broadcast
 from tillhouse.schema import FACT_SALES, Table, typed
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, Warehouse
 
 ID_SUMMARY = Table("transaction_id_summary", typed("bigint", "block", *WORDS))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
-from tillhouse.plans.sales import load_sales, record_files, stored_dimensions
+from tillhouse.plans.ledger import record_files
+from tillhouse.plans.sales import LoadedSales, load_sales, stored_dimensions
 from tillhouse.schema import MONEY_TOTAL, Table, typed
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.drop import daily_kind
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.uploads import upload_records
 from tillhouse.sources.warehouse import Warehouse
 
@@ -45,22 +46,26 @@ def load_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
         files = scratch.keep(pending_uploads(uploads, transaction.ledger))
         records = upload_records(uploads.join(files, "file_path").drop("file_path"))
         sales = records.withColumnRenamed("record_no", "line_no")
-        judged, facts, rejections = load_sales(transaction, sales, stored_dimensions(transaction), scratch)
+        loaded = load_sales(transaction, sales, stored_dimensions(transaction), scratch)
         receipts, _ = run_together(
             warehouse.spark,
-            lambda: transaction.append(UPLOAD_RECEIPTS, _receipts(files, judged, facts)),
-            lambda: record_files(transaction, files, facts, rejections),
+            lambda: transaction.append(UPLOAD_RECEIPTS, _receipts(files, loaded)),
+            lambda: record_files(transaction, files, *loaded.tallies),
         )
     transaction.commit()
     return receipts
 
 
-def _receipts(files: DataFrame, judged: DataFrame, facts: DataFrame) -> DataFrame:
-    read = judged.groupBy("file_name").agg(F.count("*").alias("rows_read"), F.count("reason").alias("rows_rejected"))
-    loaded = facts.groupBy("file_name").agg(F.count("*").alias("rows_loaded"), money_sum("net_sales").alias("net_sales"))
+def _receipts(files: DataFrame, loaded: LoadedSales) -> DataFrame:
+    read = loaded.judged.groupBy("file_name").agg(
+        F.count("*").alias("rows_read"), F.count("reason").alias("rows_rejected")
+    )
+    stored = loaded.facts.groupBy("file_name").agg(
+        F.count("*").alias("rows_loaded"), money_sum("net_sales").alias("net_sales")
+    )
     return (
         files.join(read, "file_name", "left")
-        .join(loaded, "file_name", "left")
+        .join(stored, "file_name", "left")
         .fillna(0)
         .withColumn("rows_ignored", F.expr("rows_read - rows_loaded - rows_rejected"))
         .select(*UPLOAD_RECEIPTS.columns)

@@ -8,9 +8,9 @@ from tillhouse.operators.dimension_rows import PRODUCTS, STORES
 from tillhouse.plans.dimensions import merge_customers, upsert_dimension
 from tillhouse.plans.load import load_folder
 from tillhouse.schema import Table
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.archive import DropArchive
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction, Warehouse, extract_tables
 
 

@@ -7,12 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS, STORES, DimensionSource
+from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.validation import judge_sales
 from tillhouse.plans.dimensions import merge_customers, report_set_aside, upsert_dimension
 from tillhouse.plans.sales import append_facts, append_rejections, extend_dates, judge_once, stored_dimensions
 from tillhouse.rehearsals.sandbox import Sandbox
 from tillhouse.reports.star import with_source_ids
-from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, LEDGER, LOAD_ORDER
+from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, LEDGER, LOAD_ORDER, REJECTIONS
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Transaction
 
@@ -60,7 +61,7 @@ def _appended_facts(sandbox: Sandbox) -> DataFrame:
     transaction = sandbox.apply_dimensions()
     sales = sandbox.archive.rows("sales", transaction.ledger)
     judged = judge_once(sales, stored_dimensions(transaction), sandbox.scratch)
-    facts = append_facts(transaction, judged, sandbox.scratch)
+    facts = append_facts(transaction, judged, LoadOrder.of(judged), sandbox.scratch)
     transaction.commit()
     return facts
 
@@ -87,11 +88,10 @@ def rejections_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of pending sales files that go to the reject table, each with its reason."""
     sandbox = Sandbox(spark, tables_dir).adopt(*_NEEDED_TO_JUDGE)
     transaction = sandbox.apply_dimensions()
-    judged = judge_sales(sandbox.archive.rows("sales", transaction.ledger), stored_dimensions(transaction))
-    verdicts = sandbox.scratch.keep(judged.select(*LOAD_ORDER, "transaction_id", "reason"))
-    rejections = append_rejections(transaction, verdicts)
+    sales = sandbox.archive.rows("sales", transaction.ledger)
+    rejections = append_rejections(transaction, judge_sales(sales, stored_dimensions(transaction)), LoadOrder.of(sales))
     transaction.commit()
-    return rejections.select(*verdicts.columns)
+    return rejections.drop(REJECTIONS.key, "rejected_at")
 
 
 def dates_extend(spark: SparkSession, tables_dir: str) -> DataFrame:

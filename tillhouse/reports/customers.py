@@ -16,8 +16,8 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.scores import with_quantile_scores
 from tillhouse.operators.timeline import winning_ranges
 from tillhouse.reports.star import last_day, sales_with
+from tillhouse.scratch import Scratch
 from tillhouse.sources.archive import DropArchive
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_warehouse
 
 # Tills enter an address in this domain when a customer gives none.

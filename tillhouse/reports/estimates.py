@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.marts import product_totals
 from tillhouse.reports.star import sales_with
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, open_warehouse
 
 # 2**14 registers: 8 kB per sketch and a standard error of 0.8%.

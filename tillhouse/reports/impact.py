@@ -12,8 +12,8 @@ from tillhouse.operators.upsert import latest_rows
 from tillhouse.plans.marts import BY_PRODUCT, read_rollup
 from tillhouse.reports.star import sales_with
 from tillhouse.schema import MONEY_TOTAL
+from tillhouse.scratch import Scratch
 from tillhouse.sources.archive import DropArchive
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_warehouse
 
 

@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import files
 from tillhouse.session import is_single_process
-from tillhouse.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -15,18 +15,22 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import files
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DAILY_KINDS, LOAD_ORDER, SOURCE_FIELDS, STATIC_KINDS, Table
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
-from tillhouse.sources import files
-from tillhouse.sources.csv_files import csv_writer
-from tillhouse.sources.drop import PARTITION_PREFIX, Drop, daily_kind, mark_skipped, source_columns
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.csv_export import csv_writer
+from tillhouse.sources.drop import PARTITION_PREFIX, Drop, DropFolder, daily_kind, source_columns
 
 # Narrows a frame that has a file_name column to some of the files of the given kind.
 FileSelection = Callable[[DataFrame, str], DataFrame]
 
 
+def _all_files(rows: DataFrame, kind: str) -> DataFrame:
+    return rows
+
+
 def pending(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose file the ledger does not name."""
     position = [column for column in LOAD_ORDER if column in rows.columns]
@@ -59,37 +63,37 @@ class DropArchive:
         return self._table(Table("store_uploads", {"file_path": "string", "file_text": "string"}))
 
     def read(self, scratch: Scratch, ledger: DataFrame | None = None) -> Drop:
+        """The drop straight from the archive, with the line numbers that its rows had in the original files."""
         names = self.listing.where("kind IS NOT NULL").select("file_name")
         for kind in DAILY_KINDS:
             names = names.union(self.rows(kind).select("file_name"))
-        rows = {kind: self.rows(kind, ledger) for kind in SOURCE_FIELDS}
-        return Drop(mark_skipped(names.distinct(), ledger), **rows)
+        known = (names.limit(0) if ledger is None else ledger).selectExpr("file_name", "true AS skipped")
+        listing = names.distinct().join(known, "file_name", "left").fillna({"skipped": False})
+        return Drop(listing, **{kind: self.rows(kind, ledger) for kind in SOURCE_FIELDS})
 
-    def restore(self, drop_dir: str, *, only: FileSelection | None = None, empty_files: bool = True) -> None:
+    def restore(self, drop_dir: str, *, only: FileSelection = _all_files, empty_files: bool = True) -> None:
         """Write the archived files back as CSV, adding them to a drop folder.
 
         Each file becomes a folder of parts in line order, so that no task has to write a whole one.
         """
-        select = only or (lambda rows, kind: rows)
         present = files.list_names(self.spark, drop_dir)
         absent = [kind for kind in STATIC_KINDS if f"{kind}.csv" not in present]
-        jobs = [partial(self._restore_static, kind, drop_dir) for kind in absent]
-        jobs += [partial(self._restore_daily, kind, drop_dir, select) for kind in DAILY_KINDS]
-        if empty_files:
-            jobs += [partial(self._restore_empty, kind, drop_dir, select) for kind in DAILY_KINDS]
-        run_together(self.spark, *jobs)
+        run_together(
+            self.spark,
+            *(partial(self._restore_daily, kind, drop_dir, only, empty_files) for kind in DAILY_KINDS),
+            *(partial(self._restore_static, kind, drop_dir) for kind in absent),
+        )
 
     def _restore_static(self, kind: str, drop_dir: str) -> None:
         rows = self.rows(kind).orderBy("line_no").select(*SOURCE_FIELDS[kind])
         csv_writer(rows).save(f"{drop_dir}/{kind}.csv")
 
-    def _restore_daily(self, kind: str, drop_dir: str, select: FileSelection) -> None:
-        rows = select(self.rows(kind), kind).orderBy(*LOAD_ORDER).select(*SOURCE_FIELDS[kind], "file_name")
+    def _restore_daily(self, kind: str, drop_dir: str, only: FileSelection, empty_files: bool) -> None:
+        rows = only(self.rows(kind), kind).orderBy(*LOAD_ORDER).select(*SOURCE_FIELDS[kind], "file_name")
         csv_writer(rows).partitionBy("file_name").mode("append").save(f"{drop_dir}/{kind}")
-
-    def _restore_empty(self, kind: str, drop_dir: str, select: FileSelection) -> None:
-        listed = select(self.listing.where(F.col("kind") == kind).select("file_name"), kind)
-        without_rows = listed.join(self.rows(kind).select("file_name").distinct(), "file_name", "left_anti")
-        for (name,) in without_rows.collect():
-            part = f"{drop_dir}/{kind}/{PARTITION_PREFIX}{quote(name, safe='')}/part-00000.csv"
-            files.write_text(self.spark, part, ",".join(SOURCE_FIELDS[kind]) + "\n")
+        if empty_files:
+            listed = only(self.listing.where(F.col("kind") == kind).select("file_name"), kind)
+            written = {file.name for file in DropFolder(self.spark, drop_dir).partitions(kind)}
+            for name in {row.file_name for row in listed.collect()} - written:
+                part = f"{drop_dir}/{kind}/{PARTITION_PREFIX}{quote(name, safe='')}/part-00000.csv"
+                files.write_text(self.spark, part, ",".join(SOURCE_FIELDS[kind]) + "\n")

@@ -1,181 +1,107 @@
 """CSV files, read by header name and with their line numbers.
 
-A large file is read by many tasks, one per split, even if its fields hold line breaks. The lines are
-landed once in scratch storage, because a second scan could split the files differently. A small table
-with one row per split then tells each line its number and its file's header.
+Spark's CSV reader cannot do this: it binds fields by position, knows no line numbers, and gives a
+whole file to one task if fields may hold line breaks. Here files are scanned as lines, one task per
+split. The lines are landed once in scratch storage, since a second scan could split the files
+differently or find them changed. A table with one row per split then tells each line its number and
+its file's header.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import csv_fields, ends_inside_quotes, field_positions, named_fields
-from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
-
-# A quote that is never closed would swallow the rest of its file. The read fails instead.
-MAX_RECORD_LINES = 10_000
-
-_SPLIT = ["path", "split_start"]
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-
-
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of standard CSV with a header that leaves padding as it is."""
-    return rows.write.format("csv").options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-
+from tillhouse.scratch import Scratch
+from tillhouse.session import run_together
+from tillhouse.sources.csv_line_breaks import SPLIT, continued_records
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The landed ``records`` of some files, and the ``splits`` in which they were read."""
+
+    records: DataFrame
+    splits: DataFrame
+
+    @classmethod
+    def land(cls, paths_by_kind: Mapping[str, Sequence[str]], file_name: Column, scratch: Scratch) -> CsvFiles:
+        """Read files, or folders of part files, of several kinds in one pass.
+
+        ``file_name`` is an expression over ``path``. Paths that share a file name are its parts: each
+        has a header, and line numbers run on from one to the next.
+        """
+        scans = (partial(_scan_lines, scratch.spark, kind, paths) for kind, paths in paths_by_kind.items() if paths)
+        lines = scratch.keep(reduce(DataFrame.union, run_together(scratch.spark, *scans)))
+        landed = cls(lines.drop("path"), scratch.keep(_describe_splits(lines, file_name)))
+        return landed if landed.splits.where("has_line_breaks").isEmpty() else landed._mended(scratch)
+
+    def rows(self, kind: str, names: Sequence[str]) -> DataFrame:
+        """One row per data record of one kind: the named fields as text, ``file_name`` and ``line_no``."""
+        layouts = _with_fields(self.splits, "header").select(
+            *SPLIT, "file_name", "line_offset", "header_line", field_positions("fields", names).alias("positions")
+        )
+        return (
+            _numbered(self.records.where(F.col("kind") == kind), layouts)
+            .where(r"line_no > header_line AND text NOT IN ('', '\r')")
+            .transform(_with_fields, "text")
+            .select(*named_fields("fields", "positions", names), "file_name", "line_no")
+        )
 
-def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read typed rows back from the part files of ``csv_writer``. Empty text stays empty."""
-    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"', multiLine=True)
-    return reader.schema(schema).csv(path).fillna("")
+    def _mended(self, scratch: Scratch) -> CsvFiles:
+        """Put each record that holds line breaks in the place of its lines. It may be a header."""
+        whole = continued_records(_numbered(self.records, self.splits.where("has_line_breaks")), scratch)
+        pieces = whole.select(F.explode("positions").alias("position"))
+        records = self.records.join(pieces, "position", "left_anti").unionByName(whole.select(*self.records.columns))
+        headers = whole.where("line_no = header_line").select("part", "text")
+        splits = self.splits.join(headers, "part", "left").withColumn("header", F.coalesce("text", "header"))
+        return CsvFiles(records, scratch.keep(splits.drop("text")))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of files, or of folders of part files, ready for ``bind_by_header``."""
+def _scan_lines(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return with_origin(spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True))
-
-
-def with_origin(text_scan: DataFrame) -> DataFrame:
-    """Tag the lines of a batch or streaming text scan with the file and split that they come from."""
-    return text_scan.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS text"
+    return spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"'{kind}' AS kind",
+        "_metadata.file_path AS path",
+        "xxhash64(_metadata.file_path) AS part",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        "value AS text",
     )
 
 
-def bind_by_header(lines: DataFrame, names: Sequence[str], file_name: Column, scratch: Scratch) -> DataFrame:
-    """One row per data record: the named fields as text, ``file_name`` and ``line_no``.
-
-    ``file_name`` is an expression over ``path``. Paths that share a file name are its parts: each
-    has a header, and line numbers run on from one to the next.
-    """
-    landed = scratch.keep(lines.withColumn("position", F.monotonically_increasing_id()))
-    splits = scratch.keep(_describe_splits(landed, names, file_name))
-    records = landed.join(splits, _SPLIT).withColumn("line_no", F.expr("position + line_offset"))
-    if not splits.where("has_line_breaks").isEmpty():
-        mended = _mend_records(records.where("has_line_breaks"), names, scratch)
-        records = records.where("NOT has_line_breaks").select(*mended.columns).unionByName(mended)
-    return (
-        records.where(r"line_no > header_line AND text NOT IN ('', '\r')")
-        .transform(_with_fields)
-        .select(*named_fields("fields", "positions", names), "file_name", "line_no")
-    )
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    without_line_end = records.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
-    return without_line_end.withColumn("fields", csv_fields("text"))
-
-
-def _header_positions(headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    return _with_fields(headers).withColumn("positions", field_positions("fields", names)).drop("text", "fields")
-
-
-def _describe_splits(landed: DataFrame, names: Sequence[str], file_name: Column) -> DataFrame:
-    splits = landed.groupBy(*_SPLIT).agg(
+def _describe_splits(lines: DataFrame, file_name: Column) -> DataFrame:
+    splits = lines.groupBy(*SPLIT, "path").agg(
         F.expr("min(position) AS first_position"),
         F.expr("count(*) AS lines"),
         F.expr("min_by(CASE WHEN split_start = 0 THEN text END, position) AS header"),
-        F.bool_or(ends_inside_quotes("text")).alias("has_line_breaks"),
+        # With a set among its functions the aggregate is hashed. With bool_or, Spark would sort all lines.
+        F.array_contains(F.collect_set(ends_inside_quotes("text")), True).alias("has_line_breaks"),
     )
     # Part numbers are padded to five digits only, so a longer path is a later part.
-    lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY length(path), path, split_start) - lines"
-    in_part = "OVER (PARTITION BY file_name, path)"
-    return (
-        splits.withColumn("file_name", file_name)
-        .withColumn("lines_before", F.expr(lines_before))
-        .selectExpr(
-            *_SPLIT,
-            "file_name",
-            "lines_before + 1 - first_position AS line_offset",
-            f"min(lines_before) {in_part} + 1 AS header_line",
-            f"max(header) {in_part} AS text",
-            f"max(has_line_breaks) {in_part} AS has_line_breaks",
-        )
-        .transform(_header_positions, names)
-    )
-
-
-def _mend_records(lines: DataFrame, names: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Join the lines of records that hold line breaks: first within each split, then across splits."""
-    pieces = scratch.keep(_join_lines(_with_quote_state(lines), _SPLIT))
-    is_cut = "starts_inside OR ends_inside"
-    # A split leaves at most two cut pieces, so the window over a whole path stays small.
-    records = pieces.where(f"NOT ({is_cut})").unionByName(_join_lines(pieces.where(is_cut), ["path"]))
-    headers = _header_positions(records.where("line_no = header_line").select("path", "text"), names)
-    return lookup(records, scratch.keep(headers), "path", spread_by=["line_no"]).select(
-        "file_name", "line_no", "header_line", "positions", "text"
-    )
-
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Tell for each line whether it starts and ends inside a quoted field.
-
-    A task cannot know the state in which its split starts, so it follows both. Chaining the splits
-    of a path in the same way as the lines of a split then settles which of the two is real.
-    """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    in_path = Window.partitionBy("path").orderBy("split_start")
-    lines = lines.withColumns(
-        {"if_outside": ends_inside_quotes("text"), "if_inside": ends_inside_quotes("text", starts_inside=True)}
-    ).transform(_chain_states, in_split)
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(*(F.max_by(state, "line_no").alias(state) for state in ("if_outside", "if_inside")))
-        .transform(_chain_states, in_path)
-        .select(*_SPLIT, F.lag("if_outside", default=False).over(in_path).alias("split_inside"))
-    )
-    return (
-        lines.join(splits, _SPLIT)
-        .withColumn("ends_inside", F.expr("if(split_inside, if_inside, if_outside)"))
-        .withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(in_split), "split_inside"))
+    lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY length(path), path, split_start)"
+    in_part = "OVER (PARTITION BY file_name, part)"
+    return splits.withColumn("file_name", file_name).withColumn("lines_so_far", F.expr(lines_so_far)).selectExpr(
+        *SPLIT,
+        "file_name",
+        "lines_so_far - lines + 1 - first_position AS line_offset",
+        f"min(lines_so_far - lines + 1) {in_part} AS header_line",
+        f"max(lines_so_far) {in_part} AS last_line",
+        f"max(header) {in_part} AS header",
+        f"max(has_line_breaks) {in_part} AS has_line_breaks",
     )
 
 
-def _chain_states(steps: DataFrame, order: Window) -> DataFrame:
-    """Extend "ends inside quotes if it starts outside / inside" from one step to all steps up to it.
-
-    A step keeps the state, flips it, or ends in the same state however it starts. So the state after
-    many steps is that of the last step of the third kind, flipped once for every flip since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    settled = F.expr("CASE WHEN if_outside = if_inside THEN if_outside != flipped END")
-    return (
-        steps.withColumn("flipped", F.count_if(F.expr("if_outside AND NOT if_inside")).over(so_far) % 2 == 1)
-        .withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "if_outside": F.expr("coalesce(settled, false) != flipped"),
-                "if_inside": F.expr("coalesce(settled, true) != flipped"),
-            }
-        )
-    )
+def _numbered(records: DataFrame, splits: DataFrame) -> DataFrame:
+    return records.join(splits, SPLIT).withColumn("line_no", F.expr("position + line_offset"))
 
 
-def _join_lines(lines: DataFrame, scope: list[str]) -> DataFrame:
-    first_line = F.max(F.expr("CASE WHEN NOT starts_inside THEN line_no END"))
-    text = f"""CASE WHEN line_no - first_line >= {MAX_RECORD_LINES}
-               THEN raise_error(concat('unclosed quote in ', file_name, ' at line ', first_line))
-               ELSE text END"""
-    return (
-        lines.withColumn("first_line", first_line.over(Window.partitionBy(*scope).orderBy("line_no")))
-        .withColumn("text", F.expr(text))
-        .groupBy(*scope, "first_line", "file_name", "header_line")
-        .agg(F.expr("sort_array(collect_list(struct(line_no, text, starts_inside, ends_inside))) AS lines"))
-        .selectExpr(
-            "path",
-            "file_name",
-            "header_line",
-            "lines[0].line_no AS line_no",
-            r"array_join(lines.text, '\n') AS text",
-            "lines[0].starts_inside AS starts_inside",
-            "element_at(lines, -1).ends_inside AS ends_inside",
-        )
-    )
+def _with_fields(rows: DataFrame, record: str) -> DataFrame:
+    without_line_end = rows.withColumn(record, F.expr(rf"trim(TRAILING '\r' FROM {record})"))
+    return without_line_end.withColumn("fields", csv_fields(record))

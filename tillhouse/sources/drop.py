@@ -12,19 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import partial
 from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import files
 from tillhouse.schema import DAILY_KINDS, SOURCE_FIELDS, STATIC_KINDS, typed
-from tillhouse.session import empty_frame, run_together
-from tillhouse.sources import files
-from tillhouse.sources.csv_files import bind_by_header, read_lines
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
+from tillhouse.session import empty_frame, small_frame
+from tillhouse.sources.csv_files import CsvFiles
 
 PARTITION_PREFIX = "file_name="
 # Spark's name for the partition of the empty text.
@@ -68,14 +66,6 @@ def daily_kind(file_name: str) -> Column:
     return F.expr(f"CASE WHEN NOT endswith({file_name}, '.csv') THEN NULL {cases} END")
 
 
-def mark_skipped(file_names: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Add ``skipped``. Only the name decides: a changed file under a known name is not read again."""
-    if ledger is None:
-        return file_names.withColumn("skipped", F.lit(False))
-    known = ledger.selectExpr("file_name", "true AS skipped")
-    return file_names.join(known, "file_name", "left").fillna({"skipped": False})
-
-
 @dataclass(frozen=True)
 class DropFolder:
     spark: SparkSession
@@ -90,10 +80,11 @@ class DropFolder:
         for kind in DAILY_KINDS:
             plain = [name for name in names if fnmatchcase(name, f"{kind}_*.csv")]
             found += [SourceFile(kind, name, f"{self.path}/{name}") for name in plain]
-            found += self._partitions(kind) if kind in names else []
+            found += self.partitions(kind) if kind in names else []
         return found
 
-    def _partitions(self, kind: str) -> list[SourceFile]:
+    def partitions(self, kind: str) -> list[SourceFile]:
+        """The customer or sales files that lie in the folder as partitions."""
         found = []
         for entry in files.list_names(self.spark, f"{self.path}/{kind}"):
             if entry.startswith(PARTITION_PREFIX):
@@ -104,22 +95,24 @@ class DropFolder:
     def read(self, scratch: Scratch, ledger: DataFrame | None = None) -> Drop:
         found = self.source_files()
         names = sorted({file.name for file in found if file.kind in DAILY_KINDS})
-        listing = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-        listing = mark_skipped(listing, ledger)
-        # At most the names that were just listed come back, however long the ledger is.
-        skipped = {row.file_name for row in listing.where("skipped").collect()}
+        skipped = set() if ledger is None else self._in_ledger(names, ledger)
         pending = [file for file in found if file.kind in STATIC_KINDS or file.name not in skipped]
         paths = {kind: [file.path for file in pending if file.kind == kind] for kind in SOURCE_FIELDS}
-        rows = run_together(self.spark, *(partial(self._read, kind, paths[kind], scratch) for kind in paths))
+        landed = CsvFiles.land(paths, self._file_name(), scratch)
+        rows = {
+            kind: landed.rows(kind, fields) if paths[kind] else empty_frame(self.spark, source_columns(kind))
+            for kind, fields in SOURCE_FIELDS.items()
+        }
+        listing = [(name, name in skipped) for name in names]
         settled = frozenset(kind for kind in DAILY_KINDS if not paths[kind])
-        return Drop(listing, **dict(zip(paths, rows)), settled=settled)
+        return Drop(small_frame(self.spark, listing, "file_name string, skipped boolean"), **rows, settled=settled)
 
-    def _read(self, kind: str, paths: list[str], scratch: Scratch) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, source_columns(kind))
-        return bind_by_header(read_lines(self.spark, paths), SOURCE_FIELDS[kind], self.file_name(), scratch)
+    def _in_ledger(self, names: list[str], ledger: DataFrame) -> set[str]:
+        """At most the names that were just listed come back, however long the ledger is."""
+        listed = small_frame(self.spark, [(name,) for name in names], "file_name string")
+        return {row.file_name for row in ledger.join(listed, "file_name", "left_semi").select("file_name").collect()}
 
-    def file_name(self) -> Column:
+    def _file_name(self) -> Column:
         """The name of the source file to which the URI in ``path`` belongs."""
         this_folder = rf"^[^/]*(?://[^/]*)?+(?:/[^/]*){{{files.depth(self.spark, self.path)}}}/"
         entries = F.split(_unescape(F.regexp_replace("path", this_folder, "")), "/")

@@ -16,9 +16,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import files
 from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, LEDGER, MONEY, Table
 from tillhouse.session import empty_frame
-from tillhouse.sources import files
 
 # An extract is a warehouse dumped from a database: one Parquet table per name, with narrower money.
 EXTRACT_NAMES = {

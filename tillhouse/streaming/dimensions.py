@@ -11,8 +11,8 @@ from tillhouse.operators.history import build_history
 from tillhouse.operators.upsert import latest_rows, upsert
 from tillhouse.plans.dimensions import write_dimension
 from tillhouse.schema import DIM_CUSTOMER, Table
+from tillhouse.scratch import Scratch
 from tillhouse.sources.drop import source_columns
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.sink import warehouse_sink
 

@@ -18,15 +18,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.dedup import first_per
 from tillhouse.operators.facts import MEASURES, NATURAL_FACT_COLUMNS, first_unseen, with_measures
+from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.validation import UNKNOWN_CUSTOMER, Dimensions, judge_sales, valid
 from tillhouse.plans.sales import append_rejections
 from tillhouse.plans.seen import seen_before
 from tillhouse.schema import FACT_SALES, LOAD_ORDER, Table, typed
+from tillhouse.scratch import Scratch
 from tillhouse.session import empty_frame, run_together
 from tillhouse.sources.drop import source_columns
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.sink import warehouse_sink
 
@@ -92,5 +93,5 @@ class LiveSales:
             self.store.spark,
             lambda: transaction.append(ACCEPTED_SALES, with_measures(valid(firsts)).select(*ACCEPTED_SALES.columns)),
             lambda: transaction.replace(WAITING_SALES, waiting),
-            lambda: append_rejections(transaction, judged.where(~undecided)),
+            lambda: append_rejections(transaction, judged.where(~undecided), LoadOrder.of(judged)),
         )

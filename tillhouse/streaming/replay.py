@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse import files
 from tillhouse.schema import LOAD_ORDER
-from tillhouse.sources import files
 from tillhouse.streaming.sink import drain
 
 DELIVERIES = 3

@@ -8,14 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import ratio
 from tillhouse.operators.facts import first_unseen, with_measures
+from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.validation import Dimensions, judge_sales, valid
+from tillhouse.plans.ledger import record_files
 from tillhouse.plans.marts import SALES_TOTALS, add_up, as_totals
-from tillhouse.plans.sales import append_rejections, load_sales, record_files
+from tillhouse.plans.sales import append_rejections, load_sales
 from tillhouse.plans.seen import seen_before
 from tillhouse.schema import LOAD_ORDER, Table
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.archive import pending
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillhouse.streaming.sink import warehouse_sink
 
@@ -31,7 +33,7 @@ def ingest_sales(sales: DataFrame, warehouse: Warehouse, dimensions: Dimensions)
 
     def step(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
         loaded = load_sales(transaction, pending(batch, transaction.ledger), dimensions, scratch)
-        record_files(transaction, loaded.judged, loaded.facts, loaded.rejections)
+        record_files(transaction, loaded.judged, *loaded.tallies)
 
     return warehouse_sink(sales, warehouse, "sales_ingest", step)
 
@@ -66,7 +68,7 @@ def monitor_rejects(sales: DataFrame, store: Warehouse, dimensions: Dimensions)
         counts = counts.groupBy("file_name", "reason").agg(F.sum("rows").alias("rows"))
         run_together(
             store.spark,
-            lambda: append_rejections(transaction, judged),
+            lambda: append_rejections(transaction, judged, LoadOrder.of(judged)),
             lambda: transaction.replace(VERDICT_COUNTS, counts),
         )
 

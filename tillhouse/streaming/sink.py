@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.sources.scratch import Scratch
+from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
 BatchStep = Callable[[Transaction, DataFrame, Scratch], object]
