@@ -1,4 +1,8 @@
-"""One row per key. These are aggregates, so a key with very many copies shrinks before the shuffle."""
+"""One row per key.
+
+Each task keeps only its own best row of a key before the shuffle (Spark's window group limit), so a
+key with very many copies sends at most one row per task.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +13,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.schema import LOAD_ORDER
 
+KEY_HASH = "_key_hash"
+
 
-def first_per(rows: DataFrame, *keys: str, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    return _pick("min_by", rows, keys, order)
+def first_per(rows: DataFrame, *keys: str, unless_in: DataFrame | None = None) -> DataFrame:
+    """The first row of each key in load order, without the keys of ``unless_in``. Both steps share a shuffle."""
+    firsts = _best_per(rows, keys, LOAD_ORDER)
+    if unless_in is not None:
+        firsts = firsts.join(with_key_hash(unless_in, keys), [KEY_HASH, *keys], "left_anti")
+    return firsts.select(*rows.columns)
 
 
 def last_per(rows: DataFrame, *keys: str, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    return _pick("max_by", rows, keys, order)
+    return _best_per(rows, keys, [f"{column} DESC" for column in order]).drop(KEY_HASH)
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark's sort is fast only where the first eight bytes differ. Those of ids rarely do; their hashes do."""
+    return rows.withColumn(KEY_HASH, F.expr(f"xxhash64({', '.join(keys)})"))
 
 
-def _pick(aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    others = ", ".join(column for column in rows.columns if column not in keys)
-    picked = F.expr(f"{aggregate}(struct({others}), struct({', '.join(order)})) AS _picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
+def _best_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {KEY_HASH}, {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return with_key_hash(rows, keys).withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")

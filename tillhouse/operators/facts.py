@@ -28,8 +28,8 @@ NATURAL_FACT_COLUMNS = (
 
 
 def first_unseen(sales: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first copy of each transaction that is not among those ``seen``. Both steps share a shuffle."""
-    return first_per(sales, "transaction_id").join(seen.select("transaction_id"), "transaction_id", "left_anti")
+    """The first copy of each transaction that is not among those ``seen``."""
+    return first_per(sales, "transaction_id", unless_in=seen)
 
 
 def with_measures(sales: DataFrame) -> DataFrame:

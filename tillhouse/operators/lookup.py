@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import small_frame
+
 SALT = "_salt"
 
 # Shares of a hot key are kept well below a partition's size, since several may hash to the same one.
 _SHARES_PER_PARTITION = 4
+# A key large enough to hold up a task shows clearly in this part of the rows.
+_PROBED_SHARE = 0.01
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,10 +26,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of a frame's size. It derives from file sizes and never counts on a filter."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Catalyst's size estimate, which derives from file sizes, is within the limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(table.sparkSession)
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def lookup(
@@ -56,21 +63,26 @@ def salt_hot_keys(
     The salt is a hash of the row, not a random number, so a task that is run again sends every row
     to the same place as before.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_shares = partitions * _SHARES_PER_PARTITION
-    key_hash = F.xxhash64(key)
-    counts = (rows if key_source is None else key_source).groupBy(key_hash.alias("_hash")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    # Fewer than all_shares keys can each exceed one share, which bounds this broadcast.
-    hot = F.broadcast(
-        counts.select("_hash", F.ceil(F.col("count") / total * all_shares).alias("_shares")).where("_shares > 1")
-    )
+    hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, key))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_shares = side.join(hot, key_hash == F.col("_hash"), "left").fillna({"_shares": 1})
+        with_shares = side.join(hot, F.expr(f"xxhash64({key}) = _hash"), "left").fillna({"_shares": 1})
         return with_shares.withColumn(SALT, F.expr(salt)).drop("_hash", "_shares")
 
     return (
         salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), _shares)"),
         salted(table, "explode(sequence(0, _shares - 1))"),
     )
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The hashes of the keys that are too large for one share of the rows, and how many shares each needs.
+
+    Fewer keys than there are shares can exceed one, which bounds the result. Sizes are estimated: they
+    decide only where rows are joined, never which.
+    """
+    spark = rows.sparkSession
+    all_shares = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION
+    counts = rows.selectExpr(f"xxhash64({key}) AS _hash").sample(_PROBED_SHARE, seed=0).groupBy("_hash").count()
+    shares = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_shares).alias("_shares")
+    return small_frame(spark, counts.select("_hash", shares).where("_shares > 1").collect(), "_hash long, _shares long")

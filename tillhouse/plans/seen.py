@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.bloom import BLOCK_BYTES, WORDS, BloomFilter, blocks_for
-from tillhouse.operators.lookup import broadcast_limit, fits_broadcast
+from tillhouse.operators.lookup import broadcast_limit, estimated_bytes, fits_broadcast
 from tillhouse.schema import FACT_SALES, Table, typed
 from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, Warehouse
@@ -46,9 +46,12 @@ def refresh_id_summary(warehouse: Warehouse) -> BloomFilter:
 
 
 def seen_before(snapshot: Snapshot, table: Table, incoming: DataFrame, scratch: Scratch) -> DataFrame:
-    """Transaction ids of a stored table, among them all that also occur in ``incoming``."""
+    """Transaction ids of a stored table, among them all that also occur in ``incoming``.
+
+    Ids that weigh no more than the incoming rows are cheaper to shuffle along with those than to screen.
+    """
     stored = snapshot.read(table).select(_ID)
-    if fits_broadcast(stored):
+    if fits_broadcast(stored) or estimated_bytes(stored) <= estimated_bytes(incoming):
         return stored
     ids = incoming.select(_ID).distinct()
     covered = snapshot.marks.get(_COVERED, 0) if table is FACT_SALES else 0

@@ -25,7 +25,10 @@ from tillhouse.sources.csv_line_breaks import SPLIT, continued_records
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The landed ``records`` of some files, and the ``splits`` in which they were read."""
+    """The landed ``records`` of some files, and the ``splits`` in which they were read.
+
+    A record's ``position`` counts up within its split and is unique within its ``part``.
+    """
 
     records: DataFrame
     splits: DataFrame
@@ -44,21 +47,23 @@ class CsvFiles:
 
     def rows(self, kind: str, names: Sequence[str]) -> DataFrame:
         """One row per data record of one kind: the named fields as text, ``file_name`` and ``line_no``."""
-        layouts = _with_fields(self.splits, "header").select(
+        layouts = self.splits.withColumn("fields", _line_fields("header")).select(
             *SPLIT, "file_name", "line_offset", "header_line", field_positions("fields", names).alias("positions")
         )
         return (
             _numbered(self.records.where(F.col("kind") == kind), layouts)
             .where(r"line_no > header_line AND text NOT IN ('', '\r')")
-            .transform(_with_fields, "text")
+            # Behind a generator, a record is cut once, and not again for each filter on its fields.
+            .withColumn("fields", F.explode(F.array(_line_fields("text"))))
             .select(*named_fields("fields", "positions", names), "file_name", "line_no")
         )
 
     def _mended(self, scratch: Scratch) -> CsvFiles:
         """Put each record that holds line breaks in the place of its lines. It may be a header."""
         whole = continued_records(_numbered(self.records, self.splits.where("has_line_breaks")), scratch)
-        pieces = whole.select(F.explode("positions").alias("position"))
-        records = self.records.join(pieces, "position", "left_anti").unionByName(whole.select(*self.records.columns))
+        pieces = whole.select("part", F.explode("positions").alias("position"))
+        records = self.records.join(pieces, pieces.columns, "left_anti")
+        records = records.unionByName(whole.select(*records.columns))
         headers = whole.where("line_no = header_line").select("part", "text")
         splits = self.splits.join(headers, "part", "left").withColumn("header", F.coalesce("text", "header"))
         return CsvFiles(records, scratch.keep(splits.drop("text")))
@@ -102,6 +107,5 @@ def _numbered(records: DataFrame, splits: DataFrame) -> DataFrame:
     return records.join(splits, SPLIT).withColumn("line_no", F.expr("position + line_offset"))
 
 
-def _with_fields(rows: DataFrame, record: str) -> DataFrame:
-    without_line_end = rows.withColumn(record, F.expr(rf"trim(TRAILING '\r' FROM {record})"))
-    return without_line_end.withColumn("fields", csv_fields(record))
+def _line_fields(line: str) -> Column:
+    return csv_fields(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")

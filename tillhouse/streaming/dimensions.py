@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.dedup import last_per
 from tillhouse.operators.dimension_rows import CUSTOMERS, DimensionSource
 from tillhouse.operators.history import build_history
-from tillhouse.operators.upsert import latest_rows, upsert
+from tillhouse.operators.upsert import upsert
 from tillhouse.plans.dimensions import write_dimension
-from tillhouse.schema import DIM_CUSTOMER, Table
+from tillhouse.schema import DIM_CUSTOMER, LOAD_ORDER, Table
 from tillhouse.scratch import Scratch
 from tillhouse.sources.drop import source_columns
 from tillhouse.sources.warehouse import Transaction, Warehouse
@@ -29,7 +30,9 @@ def upsert_stream(rows: DataFrame, warehouse: Warehouse, source: DimensionSource
         upserted = upsert(source, transaction.read(source.table), scratch.keep(winners))
         write_dimension(transaction, source.table, upserted)
 
-    return warehouse_sink(latest_rows(source, rows), warehouse, f"{source.kind}_upsert", step).outputMode("update")
+    latest = F.max_by(F.struct(*source.attributes), F.struct(*LOAD_ORDER)).alias("latest")
+    winners = source.usable(rows).groupBy(source.natural_key).agg(latest).select(source.natural_key, "latest.*")
+    return warehouse_sink(winners, warehouse, f"{source.kind}_upsert", step).outputMode("update")
 
 
 def maintain_history(snapshots: DataFrame, store: Warehouse) -> DataStreamWriter:
