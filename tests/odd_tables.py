@@ -22,7 +22,8 @@ LAST_DAY = date(2024, 2, 18)
 OPEN_END = date(9999, 12, 31)
 LOADED_AT = datetime(2024, 2, 19, 2, tzinfo=timezone.utc)
 
-ODD_TEXT = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "Zoë😀", "NULL"]
+ODD_TEXT = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', "back\\", '\\"']
+ODD_TEXT += ["two\nlines", "cr\r\nlf", "Zoë😀", "NULL"]
 ODD_DATES = [None, "", "2024", "2024-3-7", "2024-02-30", " 2024-03-07", "2024-03-07\n", "0001-01-01", "9999-12-31"]
 ODD_INTEGERS = [None, "", "0", "-1", " +3 ", "3.0", "1_000", "2147483647", "2147483648", "٣"]
 ODD_AMOUNTS = [None, "", "0", "-0.01", ".25", "7.", "1e1", " 2.675 ", "0.0000004", "nan", "4,98", "999999999999.999999"]
@@ -177,11 +178,13 @@ def table_layouts() -> dict[str, str]:
     return layouts
 
 
-def write_odd_tables(folder: Path, seed: int = 1, **replaced: list[tuple]) -> str:
+def odd_rows(table: str) -> list[tuple]:
+    return getattr(OddShop(table), table)()
+
+
+def write_odd_tables(folder: Path, **replaced: list[tuple]) -> str:
     """Write all tables, each in shuffled order. Keyword arguments replace the rows of single ones."""
-    folder.mkdir(exist_ok=True)
     for name, ddl in table_layouts().items():
-        shop = OddShop(f"{seed} {name}")
-        rows = replaced[name] if name in replaced else getattr(shop, name)()
-        write_table(folder, name, ddl, shop.sample(rows, len(rows)))
+        rows = replaced[name] if name in replaced else odd_rows(name)
+        write_table(folder, name, ddl, random.Random(name).sample(rows, len(rows)))
     return str(folder)

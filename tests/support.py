@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import csv
+import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,8 +66,18 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda values: [(value is not None, value) for value in values])
 
 
-def sql_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives over a folder of Parquet tables."""
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def sql_rows(sql: str, tables_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives over a folder of Parquet tables."""
+    return _run_sql(sql, tables_dir)[1]
+
+
+def _run_sql(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in Path(tables_dir).glob("*.parquet"):
@@ -76,7 +87,7 @@ def sql_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
-    columns, expected = sql_rows(sql, tables_dir)
+    columns, expected = _run_sql(sql, tables_dir)
     actual = rows_of(result)
     assert result.columns == columns
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -87,11 +98,16 @@ def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    def apply(chosen: Mapping[str, str | None]) -> None:
+        for name, value in chosen.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
     before = {name: spark.conf.get(name) for name in values}
+    apply(values)
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        apply(before)

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import tillhouse
 from tests.odd_tables import table_layouts, write_odd_tables
 from tests.support import NO_BROADCAST, assert_matches_sql, settings
+from tillhouse.catalog import available_queries
 
 
 def stated_queries(*packages: str) -> list:
-    """Pair each constant ``module_sql.NAME`` with the function ``module.name``."""
+    """Pair each function ``module.name`` with the constant ``module_sql.NAME``, if there is one."""
     pairs = []
-    for found in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
-        if found.name.endswith("_sql") and found.name.split(".")[1] in packages:
-            statements = importlib.import_module(found.name)
-            module = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if query.__module__ == module.__name__ and hasattr(statements, name.upper()):
-                    label = f"{module.__name__.rpartition('.')[2]}.{name}"
-                    pairs.append(pytest.param(query, getattr(statements, name.upper()), id=label))
+    for name, query in available_queries().items():
+        statements = f"{query.__module__}_sql"
+        if statements.split(".")[1] in packages and find_spec(statements):
+            if sql := getattr(import_module(statements), query.__name__.upper(), None):
+                pairs.append(pytest.param(query, sql, id=name))
     return pairs
 
 

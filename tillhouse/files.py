@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 from contextlib import closing
+from datetime import datetime, timezone
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,9 +19,15 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def modified_at(spark: SparkSession, path: str) -> datetime:
     file_system, target = locate(spark, path)
-    return file_system.exists(target)
+    return datetime.fromtimestamp(file_system.getFileStatus(target).getModificationTime() / 1000, timezone.utc)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a location."""
+    file_system, target = locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

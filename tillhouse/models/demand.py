@@ -64,8 +64,9 @@ def demand_forecast(spark: SparkSession, warehouse_dir: str, horizon_days: int =
     )
     shares = past.groupBy(*series, "cutoff").agg(F.expr("sum(weight * units) AS own"))
     shares = shares.withColumn("chain", past.agg(F.expr("sum(weight * units)")).scalar())
+    days_ahead = F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", horizon_days))
     return (
-        shares.withColumn("full_date", F.expr(f"explode(sequence(date_add(cutoff, 1), date_add(cutoff, {horizon_days})))"))
+        shares.withColumn("full_date", F.explode(days_ahead))
         .join(star.dates, "full_date", "left_semi")
         .withColumn("by_weekday", _chain_forecast(past).scalar())
         .join(daily, [*series, "full_date"], "left")

@@ -47,3 +47,8 @@ occurrences (product_ids, visit) AS (
 SELECT product_ids, len(product_ids)::INTEGER AS set_size, count(*) AS visits,
        count(*) / (SELECT max(visit) FROM purchases) AS support
 FROM occurrences WHERE len(product_ids) > 1 GROUP BY product_ids"""
+
+DAILY_UNITS = """
+SELECT region, category, full_date, sum(quantity)::BIGINT AS units
+FROM wh_sales JOIN wh_dates USING (date_key) JOIN wh_stores USING (store_key) JOIN wh_products USING (product_key)
+GROUP BY region, category, full_date"""

@@ -33,12 +33,13 @@ def _category_place(star: Snapshot) -> tuple[Column, int]:
 
 def _count_vectors(events: DataFrame, places: int) -> DataFrame:
     """For each customer, an array that ``counts`` their events at each ``place``."""
+    counts = f"transform(sequence(0L, {places - 1}L), place -> double(coalesce(seen[place], 0)))"
     return (
         events.groupBy("customer_id", "place")
         .count()
         .groupBy("customer_id")
         .agg(F.expr("map_from_entries(collect_list(struct(place, count))) AS seen"), F.sum("count").alias("events"))
-        .withColumn("counts", F.expr(f"transform(sequence(0L, {places - 1}L), place -> double(coalesce(seen[place], 0)))"))
+        .withColumn("counts", F.expr(counts))
         .drop("seen")
     )
 
@@ -54,7 +55,8 @@ def customer_clusters(spark: SparkSession, warehouse_dir: str, clusters: int = 5
     profiles = Scratch(spark).keep(profiles).withColumn("features", array_to_vector("shares"))
     if profiles.isEmpty():
         return profiles.selectExpr("customer_id", "transactions", "0 AS cluster")
-    model = KMeans(k=clusters, predictionCol="cluster", seed=_SEED, tol=1e-3).fit(profiles)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, solver="row", predictionCol="cluster", seed=_SEED, tol=1e-3).fit(profiles)
     return model.transform(profiles).select("customer_id", "transactions", "cluster")
 
 
@@ -68,7 +70,9 @@ def segment_prediction(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     quantity_place = F.expr(" + ".join([f"{places}L", *(f"int(quantity > {end})" for end in _QUANTITY_CLASSES)]))
     sales = sales_with(star, product=["category"], version=["customer_id"])
     events = sales.withColumn("place", F.explode(F.array(place, quantity_place)))
-    role = "CASE WHEN segment = '' THEN 'unlabeled' WHEN right(customer_id, 1) IN ('1', '6') THEN 'test' ELSE 'train' END"
+    role = """CASE WHEN segment = '' THEN 'unlabeled'
+                   WHEN right(customer_id, 1) IN ('1', '6') THEN 'test'
+                   ELSE 'train' END"""
     customers = (
         current_versions(star.customers, "segment")
         .selectExpr("customer_id", "segment", f"{role} AS role")
@@ -107,7 +111,8 @@ def lapse_prediction(spark: SparkSession, warehouse_dir: str, horizon_days: int
     if lapses in (0, examples):
         return customers.select("customer_id", "lapsed", F.lit((lapses + 1) / (examples + 2)).alias("lapse_score"))
     model = LogisticRegression(regParam=1e-3, maxIter=25).fit(training.withColumn("label", F.expr("double(lapsed)")))
-    return model.transform(customers).select("customer_id", "lapsed", vector_to_array("probability")[1].alias("lapse_score"))
+    lapse_score = vector_to_array("probability")[1].alias("lapse_score")
+    return model.transform(customers).select("customer_id", "lapsed", lapse_score)
 
 
 def _habit(days_ago: int, horizon_days: int) -> Column:

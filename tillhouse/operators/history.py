@@ -14,8 +14,6 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DIM_CUSTOMER, LOAD_ORDER, OPEN_END, TRACKED_ATTRIBUTES
 from tillhouse.session import empty_frame
 
-VERSION_COLUMNS = tuple(column for column in DIM_CUSTOMER.columns if column != DIM_CUSTOMER.key)
-
 _ATTRIBUTES = f"struct({', '.join(TRACKED_ATTRIBUTES)})"
 _DAY = ["customer_id", "day"]
 _BY_DAY = "OVER (PARTITION BY customer_id ORDER BY day, stored_key NULLS LAST)"

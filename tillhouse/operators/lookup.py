@@ -16,7 +16,7 @@ from tillhouse.session import small_frame
 SALT = "_salt"
 
 # Shares of a hot key are kept well below a partition's size, since several may hash to the same one.
-_SHARES_PER_PARTITION = 4
+_SHARES_PER_PARTITION = 16
 # A key large enough to hold up a task shows clearly in this part of the rows.
 _PROBED_SHARE = 0.01
 
@@ -52,7 +52,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     rows, table = salt_hot_keys(rows, table, key, spread_by, key_source)
-    return rows.join(table, [key, SALT], how).drop(SALT)
+    return rows.join(table, [SALT, key], how).drop(SALT)
 
 
 def salt_hot_keys(
@@ -61,13 +61,17 @@ def salt_hot_keys(
     """Add a salt to both sides: hot rows get one of several values, and their table rows get each.
 
     The salt is a hash of the row, not a random number, so a task that is run again sends every row
-    to the same place as before.
+    to the same place as before. It includes the key's hash, which makes it the quicker one to sort by.
     """
     hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, key))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_shares = side.join(hot, F.expr(f"xxhash64({key}) = _hash"), "left").fillna({"_shares": 1})
-        return with_shares.withColumn(SALT, F.expr(salt)).drop("_hash", "_shares")
+    def salted(side: DataFrame, share: str) -> DataFrame:
+        return (
+            side.join(hot, F.expr(f"xxhash64({key}) = _hash"), "left")
+            .fillna({"_shares": 1})
+            .withColumn("_share", F.expr(share))
+            .selectExpr(*side.columns, f"xxhash64({key}) ^ _share AS {SALT}")
+        )
 
     return (
         salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), _shares)"),

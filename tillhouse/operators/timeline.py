@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import KEY_HASH, with_key_hash
 from tillhouse.operators.lookup import SALT, fits_broadcast, salt_hot_keys
 from tillhouse.schema import OPEN_END
 
@@ -63,10 +62,9 @@ class Timeline:
             "customer_id", SALT, f"valid_from AS {day}", f"struct(valid_to, {', '.join(values)}) AS _range"
         )
         last_begun = f"""last(_range, true) OVER (
-            PARTITION BY {KEY_HASH}, customer_id, {SALT} ORDER BY {day}, _range IS NULL ROWS UNBOUNDED PRECEDING)"""
+            PARTITION BY {SALT}, customer_id ORDER BY {day}, _range IS NULL ROWS UNBOUNDED PRECEDING)"""
         return (
             salted_rows.unionByName(starts, allowMissingColumns=True)
-            .transform(with_key_hash, ["customer_id"])
             .withColumn("_last", F.expr(last_begun))
             .where("_range IS NULL")
             .selectExpr(

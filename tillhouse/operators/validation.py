@@ -100,7 +100,8 @@ def judge_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     missing = " ".join(f"WHEN coalesce({name}, '') = '' THEN '{MISSING_FIELD}{name}'" for name in SALES_FIELDS)
     broken = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in RULES.items())
     return (
-        sales.withColumns({"reason": F.expr(f"CASE {missing} END"), "transaction_id": null_if_missing("transaction_id")})
+        sales.withColumn("reason", F.expr(f"CASE {missing} END"))
+        .withColumn("transaction_id", null_if_missing("transaction_id"))
         .transform(type_sales)
         .transform(attach_dimensions, dimensions)
         .withColumn("reason", F.expr(f"coalesce(reason, CASE {broken} END)"))

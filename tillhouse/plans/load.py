@@ -74,9 +74,10 @@ def _dimension_rows(drop: Drop) -> dict[DimensionSource, DataFrame]:
 
 def _refuse_faulty_dimensions(drop: Drop, stored: Snapshot) -> None:
     conflicts = conflicting_snapshots(stored.customers, CUSTOMERS.usable(drop.customers))
+    conflicts = conflicts.withColumn("problem", F.lit("conflicting version"))
     unusable = unusable_rows(_dimension_rows(drop)).drop("record")
     # The list has a scratch folder of its own, since it must outlive that of the load.
-    offending = Scratch(stored.spark).keep(unusable.union(conflicts.withColumn("problem", F.lit("conflicting version"))))
+    offending = Scratch(stored.spark).keep(unusable.union(conflicts))
     if not offending.isEmpty():
         raise LoadRefused(offending)
 

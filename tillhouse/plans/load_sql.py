@@ -33,10 +33,11 @@ def typed_sales(rows: str) -> str:
                FROM {rows}"""
 
 
-def stored_tables(keep: bool) -> str:
-    """The warehouse before the load: the extract, or empty tables."""
+def stored_tables(keep: bool, **replaced: str) -> str:
+    """The warehouse before the load: the extract or empty tables, but for those ``replaced`` by a query."""
     names = ("stores", "products", "customers", "dates", "sales", "ledger")
-    return ", ".join(f"old_{name} AS (SELECT * FROM wh_{name} WHERE {keep})" for name in names)
+    queries = {name: f"SELECT * FROM wh_{name} WHERE {keep}" for name in names} | replaced
+    return ", ".join(f"old_{name} AS ({query})" for name, query in queries.items())
 
 
 _DIMENSIONS = f"""
@@ -164,8 +165,11 @@ sizes (table_name, rows_before, rows_after) AS (
               FROM old_ledger
 )"""
 
-WITH_FIRST_LOAD = f"WITH {stored_tables(False)}, {_DIMENSIONS}, {JUDGED_SALES}, {_OUTCOME}"
-WITH_DAILY_LOAD = f"WITH {stored_tables(True)}, {_DIMENSIONS}, {JUDGED_SALES}, {_OUTCOME}"
+# Needs the tables of stored_tables.
+LOAD = f"{_DIMENSIONS}, {JUDGED_SALES}, {_OUTCOME}"
+
+WITH_FIRST_LOAD = f"WITH {stored_tables(False)}, {LOAD}"
+WITH_DAILY_LOAD = f"WITH {stored_tables(True)}, {LOAD}"
 
 UNUSABLE_ROWS = f"""
 unusable AS (

@@ -42,9 +42,9 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
 
 def read_rollup(star: Snapshot, rollup: Table) -> DataFrame:
     """The rollup of all facts: what is stored of it, if anything, plus the facts appended since."""
-    covered = star.marks.get(f"covered:{rollup.name}", 0)
-    if covered == len(star.paths(FACT_SALES)):
+    if star.is_up_to_date(rollup):
         return star.read(rollup)
+    covered = star.covered_by(rollup)
     totals = as_totals(star.read(FACT_SALES, after=covered))
     if covered:
         totals = totals.select(*rollup.columns).union(star.read(rollup))
@@ -148,8 +148,6 @@ def export_marts(warehouse: Warehouse, mart_dir: str) -> None:
 
 
 def _export(transaction: Transaction, mart: Mart, mart_dir: str) -> None:
-    coverage, fact_writes = f"covered:{mart.rollup.name}", len(transaction.paths(FACT_SALES))
-    if transaction.marks.get(coverage, 0) < fact_writes:
-        transaction.replace(mart.rollup, read_rollup(transaction, mart.rollup))
-        transaction.marks[coverage] = fact_writes
+    if not transaction.is_up_to_date(mart.rollup):
+        transaction.replace_summary(mart.rollup, read_rollup(transaction, mart.rollup))
     csv_writer(mart.sort(mart.build(transaction))).mode("overwrite").save(f"{mart_dir}/{mart.table.name}")

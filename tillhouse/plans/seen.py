@@ -21,7 +21,8 @@ from tillhouse.sources.warehouse import Snapshot, Warehouse
 ID_SUMMARY = Table("transaction_id_summary", typed("bigint", "block", *WORDS))
 
 _ID = "transaction_id"
-_COVERED, _BLOCKS, _IDS = (f"{mark}:{ID_SUMMARY.name}" for mark in ("covered", "blocks", "ids"))
+_BLOCKS = f"blocks:{ID_SUMMARY.name}"
+_IDS = f"ids:{ID_SUMMARY.name}"
 
 
 def id_summary(snapshot: Snapshot) -> BloomFilter:
@@ -32,15 +33,15 @@ def id_summary(snapshot: Snapshot) -> BloomFilter:
 def refresh_id_summary(warehouse: Warehouse) -> BloomFilter:
     """Add the newest facts to the summary. A full one is built anew, with room to grow by half."""
     transaction = warehouse.begin()
-    recent = transaction.read(FACT_SALES, after=transaction.marks.get(_COVERED, 0))
+    recent = transaction.read(FACT_SALES, after=transaction.covered_by(ID_SUMMARY))
     ids = transaction.marks.get(_IDS, 0) + recent.count()
     summary = id_summary(transaction)
     if blocks_for(ids) <= summary.blocks:
         summary = summary.extended(recent, _ID)
     else:
         summary = BloomFilter.of(transaction.sales, _ID, blocks_for(ids * 3 // 2))
-    transaction.replace(ID_SUMMARY, summary.table)
-    transaction.marks.update({_COVERED: len(transaction.paths(FACT_SALES)), _BLOCKS: summary.blocks, _IDS: ids})
+    transaction.replace_summary(ID_SUMMARY, summary.table)
+    transaction.marks.update({_BLOCKS: summary.blocks, _IDS: ids})
     transaction.commit()
     return id_summary(transaction)
 
@@ -54,7 +55,7 @@ def seen_before(snapshot: Snapshot, table: Table, incoming: DataFrame, scratch:
     if fits_broadcast(stored) or estimated_bytes(stored) <= estimated_bytes(incoming):
         return stored
     ids = incoming.select(_ID).distinct()
-    covered = snapshot.marks.get(_COVERED, 0) if table is FACT_SALES else 0
+    covered = snapshot.covered_by(ID_SUMMARY) if table is FACT_SALES else 0
     if not covered:
         return _shared_ids(stored, scratch.keep(ids), scratch)
     ids = scratch.keep(ids)

@@ -1,6 +1,6 @@
 """What whole loads must give, in DuckDB SQL."""
 
-from tillhouse.plans.load_sql import ATTRIBUTES, UNUSABLE_ROWS, WITH_DAILY_LOAD, WITH_FIRST_LOAD
+from tillhouse.plans.load_sql import ATTRIBUTES, LOAD, UNUSABLE_ROWS, WITH_DAILY_LOAD, WITH_FIRST_LOAD, stored_tables
 from tillhouse.reports.star_sql import MEAN_SALE, SALES_TOTALS, total
 from tillhouse.reports.trends_sql import SALES_TRENDS
 
@@ -20,6 +20,27 @@ SELECT table_name, rows_before AS rows_after_stop, rows_after AS rows_after_rest
        CASE WHEN table_name = 'FactSales' THEN (SELECT {total("net_sales")} FROM all_facts) END AS net_after_restart
 FROM sizes"""
 
+_LATER_FILES = """
+SELECT file_name FROM (SELECT file_name FROM raw_customers UNION SELECT file_name FROM drop_listing
+                       WHERE file_name GLOB 'customers_*') WHERE file_name >= 'customers_2024_03_11'
+UNION
+SELECT file_name FROM (SELECT file_name FROM raw_sales UNION SELECT file_name FROM drop_listing
+                       WHERE file_name GLOB 'sales_*') WHERE file_name >= 'sales_2024_03_11'"""
+
+_WITH_FIRST_RUN = f"WITH {stored_tables(False, ledger=_LATER_FILES)}, {LOAD}"
+
+_AFTER_FIRST_RUN = stored_tables(
+    False, customers="FROM first_history", sales="FROM first_facts", ledger="FROM first_files"
+)
+
+BACKFILL_IN_TWO_RUNS = f"""WITH
+first_history AS ({_WITH_FIRST_RUN} SELECT row_number() OVER () AS customer_key, * EXCLUDE (stored_key) FROM history),
+first_facts AS ({_WITH_FIRST_RUN} FROM facts),
+first_files AS ({_WITH_FIRST_RUN} FROM summary WHERE NOT skipped),
+second_files AS (WITH {_AFTER_FIRST_RUN}, {LOAD} FROM summary WHERE NOT skipped)
+SELECT file_name, 1 AS run_no, rows_loaded, rows_rejected FROM first_files
+UNION ALL SELECT file_name, 2, rows_loaded, rows_rejected FROM second_files"""
+
 STRICT_GATE = f"""{WITH_DAILY_LOAD}, {UNUSABLE_ROWS},
 statements AS (
     SELECT customer_id, effective_start_date, [{ATTRIBUTES}] AS stated, file_name, line_no FROM snapshots

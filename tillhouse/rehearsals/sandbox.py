@@ -11,7 +11,7 @@ from tillhouse.schema import Table
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.archive import DropArchive
-from tillhouse.sources.warehouse import Transaction, Warehouse, extract_tables
+from tillhouse.sources.warehouse import Transaction, Warehouse, open_warehouse
 
 
 class Sandbox:
@@ -26,8 +26,8 @@ class Sandbox:
         self.mart_dir = self.scratch.path("marts")
 
     def adopt(self, *tables: Table) -> Sandbox:
-        """Start the warehouse from these tables of the extract, or from all of them."""
-        self.warehouse.adopt(extract_tables(self.archive.path, *tables))
+        """Start the warehouse from these stored tables, or from all of them."""
+        self.warehouse.adopt(open_warehouse(self.spark, self.archive.path), *tables)
         return self
 
     def before_daily_load(self) -> Sandbox:

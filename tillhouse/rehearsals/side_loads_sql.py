@@ -28,3 +28,7 @@ SELECT chosen.file_name, chosen.file_path, count(net_sales) AS rows_loaded, coun
        count(judged.line_no) - count(net_sales) - count(reason) AS rows_ignored, {total("net_sales")} AS net_sales
 FROM chosen LEFT JOIN judged USING (file_name) LEFT JOIN facts USING (file_name, line_no)
 GROUP BY chosen.file_name, chosen.file_path"""
+
+PENDING_TRANSACTIONS = """
+SELECT transaction_id, count(*) AS pending_rows, transaction_id IN (SELECT transaction_id FROM wh_sales) AS is_stored
+FROM raw_sales ANTI JOIN wh_ledger USING (file_name) WHERE transaction_id <> '' GROUP BY transaction_id"""

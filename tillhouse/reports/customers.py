@@ -36,12 +36,13 @@ def current_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def tier_migration(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Moves from one loyalty tier to another by month, and how many customers made them."""
+    by_start = "OVER (PARTITION BY customer_id ORDER BY effective_start_date, customer_key)"
     return (
         open_warehouse(spark, warehouse_dir)
         .customers.selectExpr(
             "customer_id",
             "trunc(effective_start_date, 'month') AS month_start",
-            "lag(loyalty_tier) OVER (PARTITION BY customer_id ORDER BY effective_start_date, customer_key) AS from_tier",
+            f"lag(loyalty_tier) {by_start} AS from_tier",
             "loyalty_tier AS to_tier",
         )
         .where("from_tier != to_tier")
@@ -83,7 +84,8 @@ def value_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame:
             F.count_distinct("full_date").alias("buying_days"),
             money_sum("net_sales").alias("net_sales"),
         )
-        .select("customer_id", F.datediff(last_day(star), "last_bought").alias("recency_days"), "buying_days", "net_sales")
+        .withColumn("recency_days", F.datediff(last_day(star), "last_bought"))
+        .select("customer_id", "recency_days", "buying_days", "net_sales")
     )
     measures = {"recency_score": "-recency_days", "frequency_score": "buying_days", "spend_score": "net_sales"}
     return with_quantile_scores(Scratch(spark).keep(buyers), measures)

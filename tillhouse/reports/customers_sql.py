@@ -18,7 +18,8 @@ SELECT customer_id, customer_key, {ATTRIBUTES}, effective_start_date,
        count(*) OVER (PARTITION BY customer_id) AS versions,
        min(effective_start_date) OVER (PARTITION BY customer_id) AS first_seen
 FROM wh_customers
-QUALIFY is_current AND row_number() OVER (PARTITION BY customer_id, is_current ORDER BY effective_start_date DESC) = 1"""
+QUALIFY is_current
+    AND row_number() OVER (PARTITION BY customer_id, is_current ORDER BY effective_start_date DESC) = 1"""
 
 TIER_MIGRATION = """
 SELECT month_start, from_tier, to_tier, count(*) AS moves, count(DISTINCT customer_id) AS customers

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS
 from tillhouse.operators.history import merge_history

@@ -78,7 +78,12 @@ def category_pricing(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         .agg(F.expr("sum(quantity) AS units"), F.expr("count_if(gross_margin < 0) AS losses"), *money)
         .join(star.products, "product_key")
         .groupBy("category")
-        .agg(F.count("*").alias("products"), F.sum("units").alias("units_sold"), F.sum("losses").alias("loss_sales"), *money)
+        .agg(
+            F.count("*").alias("products"),
+            F.sum("units").alias("units_sold"),
+            F.sum("losses").alias("loss_sales"),
+            *money,
+        )
         .select(
             "category",
             "products",

@@ -45,8 +45,9 @@ def segment_attribution(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         .groupBy(F.expr("segment AS sold"), F.expr("coalesce(current, segment) AS current"))
         .agg(money_sum("net_sales").alias("net"))
     )
+    both_roles = "stack(2, sold, true, current, false) AS (segment, as_sold)"
     return (
-        flows.selectExpr("stack(2, sold, true, current, false) AS (segment, as_sold)", "sold != current AS moved", "net")
+        flows.selectExpr(both_roles, "sold != current AS moved", "net")
         .groupBy("segment")
         .agg(
             money_sum("net", "as_sold").alias("net_as_sold"),

@@ -37,12 +37,13 @@ COLUMN_WIDTHS = {
 def colliding_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values that occur more than once where the warehouse wants them unique, stored transactions included."""
     archive = DropArchive(spark, tables_dir)
+    snapshots = CUSTOMERS.usable(archive.rows("customers"))
     keys = [
         ("store_id", archive.rows("stores"), "store_id"),
         ("product_id", archive.rows("products"), "product_id"),
         ("transaction_id", archive.rows("sales"), "transaction_id"),
         ("transaction_id", open_warehouse(spark, tables_dir).sales, "transaction_id"),
-        ("customer_date", CUSTOMERS.usable(archive.rows("customers")), "concat(customer_id, '|', string(effective_date))"),
+        ("customer_date", snapshots, "concat(customer_id, '|', string(effective_date))"),
     ]
     values = (rows.selectExpr(f"'{rule}' AS rule", f"{value} AS key_value") for rule, rows, value in keys)
     return (
@@ -61,7 +62,8 @@ def absent_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     def profile(kind: str, fields: tuple[str, ...]) -> DataFrame:
         counts = ", ".join(
             f"""struct('{name}' AS column_name, count(*) AS total_rows, count_if({name} IS NULL) AS null_rows,
-                       count_if({name} = '') AS empty_rows, count_if({name} != '' AND trim({name}) = '') AS blank_rows)"""
+                       count_if({name} = '') AS empty_rows,
+                       count_if({name} != '' AND trim({name}) = '') AS blank_rows)"""
             for name in fields
         )
         totals = archive.rows(kind).selectExpr(f"array({counts}) AS counts")

@@ -24,7 +24,8 @@ def sales_trends(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def daily_net_and_margin(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Net sales, margin and margin rate for each day with sales."""
     days = add_up(_store_days(spark, warehouse_dir), "full_date")
-    return days.select("full_date", "net_sales", "gross_margin", ratio("gross_margin", "net_sales").alias("margin_rate"))
+    margin_rate = ratio("gross_margin", "net_sales").alias("margin_rate")
+    return days.select("full_date", "net_sales", "gross_margin", margin_rate)
 
 
 def region_units(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -16,16 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import estimated_bytes, lookup
 from tillhouse.schema import DAILY_KINDS, LOAD_ORDER, SOURCE_FIELDS, STATIC_KINDS, Table
 from tillhouse.scratch import Scratch
-from tillhouse.session import run_together
+from tillhouse.session import empty_frame, run_together, small_frame
 from tillhouse.sources.csv_export import csv_writer
 from tillhouse.sources.drop import PARTITION_PREFIX, Drop, DropFolder, daily_kind, source_columns
 
+LISTING = Table("drop_listing", {"file_name": "string", "arrived_at": "timestamp"})
+UPLOADS = Table("store_uploads", {"file_path": "string", "file_text": "string"})
+SOURCE_TABLES = {kind: Table(f"raw_{kind}", source_columns(kind)) for kind in SOURCE_FIELDS}
+
 # Narrows a frame that has a file_name column to some of the files of the given kind.
 FileSelection = Callable[[DataFrame, str], DataFrame]
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def _all_files(rows: DataFrame, kind: str) -> DataFrame:
     return rows
@@ -42,12 +48,31 @@ class DropArchive:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def create(cls, folder: DropFolder, path: str, uploads: DataFrame | None = None) -> DropArchive:
+        """Archive the source files of a drop folder, and store uploads if there are any, in a new folder."""
+        spark, archive = folder.spark, cls(folder.spark, path)
+        arrivals = {file.name: files.modified_at(spark, file.path) for file in folder.source_files()}
+        with Scratch(spark) as scratch:
+            drop = folder.read(scratch)
+            tables = {
+                **{table: getattr(drop, kind) for kind, table in SOURCE_TABLES.items()},
+                LISTING: small_frame(spark, list(arrivals.items()), LISTING.ddl),
+                UPLOADS: empty_frame(spark, UPLOADS.columns) if uploads is None else uploads,
+            }
+            writes = (partial(rows.write.parquet, archive._location(table)) for table, rows in tables.items())
+            run_together(spark, *writes)
+        return archive
+
+    def _location(self, table: Table) -> str:
+        return f"{self.path}/{table.name}.parquet"
+
     def _table(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(self._location(table))
 
     def rows(self, kind: str, ledger: DataFrame | None = None) -> DataFrame:
         """The source rows of one kind; with a ledger, only those that a load would still read."""
-        rows = self._table(Table(f"raw_{kind}", source_columns(kind)))
+        rows = self._table(SOURCE_TABLES[kind])
         if kind in STATIC_KINDS:
             return rows.withColumn("file_name", F.lit(f"{kind}.csv"))
         return rows if ledger is None else pending(rows, ledger)
@@ -55,12 +80,14 @@ class DropArchive:
     @property
     def listing(self) -> DataFrame:
         """Every name in the drop folder, with its ``kind`` if it is a customer or sales file."""
-        listing = self._table(Table("drop_listing", {"file_name": "string", "arrived_at": "timestamp"}))
-        return listing.withColumn("kind", daily_kind("file_name"))
+        return self._table(LISTING).withColumn("kind", daily_kind("file_name"))
 
     @property
     def uploads(self) -> DataFrame:
-        return self._table(Table("store_uploads", {"file_path": "string", "file_text": "string"}))
+        """The store uploads. Few rows hold much text, so a table with fewer row groups than cores is spread out."""
+        uploads, cores = self._table(UPLOADS), self.spark.sparkContext.defaultParallelism
+        is_cramped = estimated_bytes(uploads) < cores * _ROW_GROUP_BYTES
+        return uploads.repartition(cores, "file_path") if is_cramped else uploads
 
     def read(self, scratch: Scratch, ledger: DataFrame | None = None) -> Drop:
         """The drop straight from the archive, with the line numbers that its rows had in the original files."""

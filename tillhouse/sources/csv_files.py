@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import csv_fields, ends_inside_quotes, field_positions, named_fields
@@ -35,13 +35,13 @@ class CsvFiles:
 
     @classmethod
     def land(cls, paths_by_kind: Mapping[str, Sequence[str]], file_name: Column, scratch: Scratch) -> CsvFiles:
-        """Read files, or folders of part files, of several kinds in one pass.
+        """Read files, or folders of part files, of several kinds side by side.
 
         ``file_name`` is an expression over ``path``. Paths that share a file name are its parts: each
         has a header, and line numbers run on from one to the next.
         """
-        scans = (partial(_scan_lines, scratch.spark, kind, paths) for kind, paths in paths_by_kind.items() if paths)
-        lines = scratch.keep(reduce(DataFrame.union, run_together(scratch.spark, *scans)))
+        scans = (partial(_land_lines, kind, paths, scratch) for kind, paths in paths_by_kind.items() if paths)
+        lines = reduce(DataFrame.union, run_together(scratch.spark, *scans))
         landed = cls(lines.drop("path"), scratch.keep(_describe_splits(lines, file_name)))
         return landed if landed.splits.where("has_line_breaks").isEmpty() else landed._mended(scratch)
 
@@ -69,16 +69,16 @@ class CsvFiles:
         return CsvFiles(records, scratch.keep(splits.drop("text")))
 
 
-def _scan_lines(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
+def _land_lines(kind: str, paths: Sequence[str], scratch: Scratch) -> DataFrame:
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"'{kind}' AS kind",
+    lines = scratch.spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "xxhash64(_metadata.file_path) AS part",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS position",
         "value AS text",
     )
+    return scratch.keep(lines).withColumn("kind", F.lit(kind))
 
 
 def _describe_splits(lines: DataFrame, file_name: Column) -> DataFrame:

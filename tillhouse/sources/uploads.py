@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_text import csv_fields, csv_records, field_positions, named_fields
 from tillhouse.schema import SALES_FIELDS
 
+# By default a file stream passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every file with content anywhere below a folder."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path", "value AS file_text"
-    )
+
+def read_upload_folder(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+    """Every file with content anywhere below a folder; with ``streaming``, each as it appears."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if streaming else spark.read
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path", "value AS file_text")
 
 
 def split_uploads(uploads: DataFrame) -> DataFrame:

@@ -10,14 +10,23 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, LEDGER, MONEY, Table
+from tillhouse.schema import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_STORE,
+    FACT_SALES,
+    LEDGER,
+    MONEY,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from tillhouse.session import empty_frame
 
 # An extract is a warehouse dumped from a database: one Parquet table per name, with narrower money.
@@ -31,6 +40,8 @@ EXTRACT_NAMES = {
 }
 EXTRACT_MONEY = "decimal(12,2)"
 
+COVERED = "covered:"
+
 _COMMITS = "_commits"
 
 
@@ -40,7 +51,11 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass
 class Snapshot:
-    """The tables as of one commit. Later commits do not affect it."""
+    """The tables as of one commit. Later commits do not affect it.
+
+    ``folders`` lists the writes that make up each table. ``marks`` are numbers that jobs commit along
+    with their rows, such as a stream's last batch or how many fact writes a rollup covers.
+    """
 
     spark: SparkSession
     root: str
@@ -60,6 +75,13 @@ class Snapshot:
             return empty_frame(self.spark, table.columns)
         return self.spark.read.schema(table.ddl.replace(MONEY, self.money)).parquet(*paths)
 
+    def covered_by(self, summary: Table) -> int:
+        """How many writes of the fact table a table derived from it has taken in."""
+        return self.marks.get(COVERED + summary.name, 0)
+
+    def is_up_to_date(self, summary: Table) -> bool:
+        return self.covered_by(summary) == len(self.paths(FACT_SALES))
+
     def rows_not_in(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that an earlier snapshot lacks. Folders that both list are the same, and are not read."""
         shared = earlier.paths(table)
@@ -107,9 +129,14 @@ class Transaction(Snapshot):
         """Add rows and return them as written. Columns beyond the table's show only in that frame."""
         return self._write(table, rows, self.folders.get(table.name, []))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like ``append``, but the rows become the whole table."""
-        return self._write(table, rows, [])
+    def replace(self, table: Table, rows: DataFrame, *, after: int = 0) -> DataFrame:
+        """Like ``append``, but the rows take the place of the whole table, or of all but its first writes."""
+        return self._write(table, rows, self.folders.get(table.name, [])[:after])
+
+    def replace_summary(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table that is derived from all facts so far, and note how far that is."""
+        self.replace(table, rows)
+        self.marks[COVERED + table.name] = len(self.paths(FACT_SALES))
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
@@ -152,26 +179,24 @@ class Warehouse:
     def begin(self) -> Transaction:
         return Transaction(**vars(self.snapshot()))
 
-    def adopt(self, tables: Mapping[Table, str]) -> None:
-        """Start an empty warehouse as a copy of existing Parquet tables, without moving any data.
+    def adopt(self, original: Snapshot, *tables: Table) -> None:
+        """Start an empty warehouse as a copy of some or all tables of another, without moving any data.
 
         The originals are only ever read. Keys that their facts use are reserved even where the
         dimension row is gone, so that a new store, product or version never inherits such facts.
         """
-        folders = {table.name: [files.qualified(self.spark, path)] for table, path in tables.items()}
+        folders = {
+            table.name: [files.qualified(self.spark, path) for path in original.paths(table)]
+            for table in tables or WAREHOUSE_TABLES
+        }
         first = Transaction(self.spark, self.root, folders=folders)
-        if FACT_SALES in tables:
+        if first.paths(FACT_SALES):
             keys = [table.key for table in (DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER)]
             in_use = first.sales.selectExpr(*(f"greatest(max({key}), 0)" for key in keys)).first()
             first.marks.update({f"reserved:{key}": greatest for key, greatest in zip(keys, in_use)})
         first.commit()
 
 
-def extract_tables(extract_dir: str, *tables: Table) -> dict[Table, str]:
-    """Where an extract keeps the given tables, or all of them."""
-    return {table: f"{extract_dir}/{EXTRACT_NAMES[table]}.parquet" for table in tables or EXTRACT_NAMES}
-
-
 def open_warehouse(spark: SparkSession, path: str) -> Snapshot:
     """Open a warehouse folder, or a folder that holds an extract, for reading."""
     committed = Warehouse(spark, path).snapshot()

@@ -49,6 +49,7 @@ def maintain_history(snapshots: DataFrame, store: Warehouse) -> DataStreamWriter
         version = ["customer_id", "effective_start_date"]
         rebuilt = build_history(transaction.read(SNAPSHOT_LOG).join(touched, "customer_id", "left_semi"))
         rebuilt = rebuilt.join(stored.select(*version, "stored_key"), version, "left")
-        write_dimension(transaction, DIM_CUSTOMER, stored.join(touched, "customer_id", "left_anti").unionByName(rebuilt))
+        untouched = stored.join(touched, "customer_id", "left_anti")
+        write_dimension(transaction, DIM_CUSTOMER, untouched.unionByName(rebuilt))
 
     return warehouse_sink(snapshots, store, "customer_history", step)

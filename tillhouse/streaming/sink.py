@@ -28,12 +28,19 @@ def commit_batch(warehouse: Warehouse, step: BatchStep, batch: DataFrame, stream
 
 
 def warehouse_sink(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep) -> DataStreamWriter:
-    """A writer that still needs a trigger and ``start``. Its progress is saved inside the warehouse."""
+    """A writer that applies ``step`` to every batch, each time in a transaction of its own."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or name
         commit_batch(warehouse, step, batch, stream_id, batch_id)
 
+    return batch_writer(stream, warehouse, name, handle)
+
+
+def batch_writer(
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that still needs a trigger and ``start``. Its progress is saved inside the warehouse."""
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
 
