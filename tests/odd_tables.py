@@ -57,11 +57,15 @@ class OddShop(random.Random):
         group = self._text("Value", "Family"), self._text("Gold", "Gold", "Silver")
         return self._text("Kit"), "Vale", email, "Ashby", "OH", *group
 
+    def _one_of(self, ids: list[str]) -> str | None:
+        meant = self._hot(ids)
+        return self._mostly(meant, [*ODD_TEXT, *[meant.lower(), f" {meant}"] * 3], 0.05)
+
     def _sale(self) -> tuple:
         return (
             self._mostly(self._hot([f"T{n}" for n in range(2000, 800, -1)]), ODD_TEXT),
             self._mostly(self._day(-20, 40), ODD_DATES),
-            *(self._mostly(self._hot(ids), ODD_TEXT, 0.04) for ids in (STORE_IDS, CUSTOMER_IDS, PRODUCT_IDS)),
+            *map(self._one_of, (STORE_IDS, CUSTOMER_IDS, PRODUCT_IDS)),
             self._mostly(self.randint(1, 6), ODD_INTEGERS),
             self._mostly(self._money(20), ODD_AMOUNTS, 0.15),
             self._mostly(self._money(1), ODD_AMOUNTS),

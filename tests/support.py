@@ -66,9 +66,9 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda values: [(value is not None, value) for value in values])
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 

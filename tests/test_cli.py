@@ -73,3 +73,8 @@ def test_an_adopted_extract_answers_listed_queries(run, odd_dir, capsys):
     run(f"adopt {odd_dir} @warehouse")
     run("query warehouse_audits.row_counts @warehouse")
     assert "|FactSales|900|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_sql_sees_the_tables_under_their_warehouse_names(spark, odd_dir, capsys):
+    main(["sql", "SELECT count(*) AS n FROM FactSales f LEFT JOIN DimDate d ON f.date_key = d.date_key", odd_dir])
+    assert "|900|" in capsys.readouterr().out

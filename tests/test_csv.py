@@ -50,8 +50,8 @@ def records_by_python(text: str, kind: str) -> list[tuple]:
     starts_at = reader.line_num + 1
     for fields in reader:
         if fields:
-            by_name = dict(zip(header, fields + [""] * len(header)))
-            records.append((*(by_name.get(name) or None for name in SOURCE_FIELDS[kind]), starts_at))
+            by_name = dict(zip(header, fields + [None] * len(header)))
+            records.append((*(by_name.get(name) for name in SOURCE_FIELDS[kind]), starts_at))
         starts_at = reader.line_num + 1
     return records
 
@@ -69,11 +69,11 @@ def test_files_read_in_many_splits_give_every_record_with_its_line(spark, scratc
         assert rows_of(getattr(read, kind), *SOURCE_FIELDS[kind], "line_no", "file_name") == in_order(expected)
 
 
-def test_uploads_give_every_record_with_its_number(spark):
+def test_uploads_give_every_record_with_its_number_and_null_for_empty_fields(spark):
     texts = {f"store/{seed}.csv": random_file("sales", seed) for seed in range(20)}
     uploads = small_frame(spark, [*texts.items(), ("empty", ""), ("header", "a,b\n")], UPLOADS.ddl)
     expected = [
-        (path, number, *record[:-1])
+        (path, number, *(field or None for field in record[:-1]))
         for path, text in texts.items()
         for number, record in enumerate(records_by_python(text, "sales"), 1)
     ]

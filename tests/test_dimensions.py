@@ -4,7 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from tests.odd_tables import OPEN_END
-from tests.support import row, rows_of, source_rows
+from tests.support import row, rows_of, settings, source_rows
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS
 from tillhouse.operators.history import (
     attribute_changes,
@@ -14,8 +14,10 @@ from tillhouse.operators.history import (
     opening_files,
 )
 from tillhouse.operators.upsert import latest_rows, upsert
+from tillhouse.plans.dimensions import merge_customers
 from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, TRACKED_ATTRIBUTES
 from tillhouse.session import small_frame
+from tillhouse.sources.warehouse import Warehouse
 
 RANGE = ("effective_start_date", "effective_end_date", "is_current")
 
@@ -109,6 +111,17 @@ def test_a_late_snapshot_splits_a_stored_version_and_leaves_other_customers_as_t
     ]
 
 
+def test_a_large_history_is_merged_the_same_when_most_of_it_is_passed_by(spark, tmp_path):
+    versions = stored_versions(spark, *((key, f"C{key}", "A", march(1), OPEN_END, key < 9) for key in range(200)))
+    rows = source_rows(spark, "customers", *({"customer_id": customer} for customer in ("C1", "new", None)))
+    transaction = Warehouse(spark, str(tmp_path)).begin()
+    transaction.append(DIM_CUSTOMER, versions)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        merged = merge_customers(transaction, rows)
+    assert rows_of(merged.drop("customer_key")) == rows_of(merge_history(versions, CUSTOMERS.usable(rows)))
+    assert len(set(rows_of(merged, "customer_key"))) == 202
+
+
 def test_snapshots_conflict_with_each_other_and_with_stored_starts(spark, either_join):
     stored = stored_versions(spark, (7, "C1", "A", march(1), OPEN_END, True))
     rows = snapshots(spark, (1, "B"), (2, "A"), (2, "A"), (3, "A"), (3, "B"), (3, "B", {"customer_id": "C2"}))

@@ -6,9 +6,14 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.corner_shop import FIRST_DAY, deliver
+from tests.support import plan_of, settings
+from tillhouse import open_warehouse
 from tillhouse.catalog import available_queries
+from tillhouse.operators.validation import judge_sales
+from tillhouse.plans.sales import stored_dimensions
 from tillhouse.reports import intake, inventory, segments, trends
+from tillhouse.sources.drop import DropFolder
 
 REPORTS = {name: query for name, query in available_queries().items() if ".reports." in query.__module__}
 
@@ -24,6 +29,13 @@ def test_sales_are_judged_where_they_lie_while_the_dimensions_are_small(spark, o
     assert "Exchange" not in above_the_sales
 
 
+def test_the_code_that_judges_csv_lines_is_short_enough_for_the_jit(spark, scratch, odd_dir, tmp_path):
+    drop = DropFolder(spark, deliver(tmp_path, FIRST_DAY)).read(scratch)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(judge_sales(drop.sales, stored_dimensions(open_warehouse(spark, odd_dir))), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_report_reads_only_the_fact_columns_that_it_needs(spark, odd_dir):
     [columns] = re.findall(r"FileScan parquet \[([^]]*quantity[^]]*)]", plan_of(trends.region_units(spark, odd_dir)))
     assert re.findall(r"(\w+)#", columns) == ["date_key", "store_key", "quantity"]

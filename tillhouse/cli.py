@@ -37,6 +37,7 @@ _ARGUMENTS = {
     "extract": {"help": "folder with the Parquet tables of a warehouse dumped from a database"},
     "capture": {"help": "new folder for the archived drop and the warehouse as it is now"},
     "name": {"help": "a name from the list that 'queries' prints", "choices": available_queries(), "metavar": "name"},
+    "statement": {"help": "the text of the query"},
     "folder": {"help": "a warehouse, an extract or a capture"},
     "--marts": {"help": "also export the CSV marts to this folder"},
     "--uploads": {"help": "also archive the store uploads below this folder"},
@@ -96,10 +97,15 @@ def upkeep(spark: SparkSession, given: Namespace) -> None:
     compact(warehouse)
 
 
-def query(spark: SparkSession, given: Namespace) -> DataFrame | None:
+def query(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run a report, an audit, a model or a rehearsal."""
-    result = available_queries()[given.name](spark, given.folder)
-    return result.write.parquet(given.out) if given.out else result
+    return available_queries()[given.name](spark, given.folder)
+
+
+def sql(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Run a Spark SQL query over FactSales, the four dimensions, the ledger and the rejections."""
+    open_warehouse(spark, given.folder).create_views()
+    return spark.sql(given.statement)
 
 
 _COMMANDS = {
@@ -113,6 +119,7 @@ _COMMANDS = {
     capture: ("drop", "warehouse", "capture", "--uploads"),
     upkeep: ("warehouse",),
     query: ("name", "folder", "--out"),
+    sql: ("statement", "folder", "--out"),
 }
 
 
@@ -129,7 +136,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(refusal)
         refusal.offending_rows.show(SHOWN_ROWS, truncate=False)
         return 1
-    if result is not None:
+    if given.out:
+        result.write.parquet(given.out)
+    elif result is not None:
         result.show(SHOWN_ROWS, truncate=False)
     return 0
 
@@ -140,7 +149,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for run, arguments in _COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=_summary(run), description=_summary(run))
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, out=None)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     commands.add_parser("queries", help="List what 'query' can run.")

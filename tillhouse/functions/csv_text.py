@@ -48,12 +48,14 @@ def ends_inside_quotes(line: str, *, starts_inside: bool = False) -> Column:
     return F.expr(rf"""contains({text}, '"') AND {text} RLIKE r'^(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z'""")
 
 
-def field_positions(header: str, names: Sequence[str]) -> Column:
+def field_positions(header: str, names: Sequence[str]) -> list[Column]:
     """For each name its index in a header array: the last if it is doubled, null if it is absent."""
-    indexes = (f"int(size({header}) - nullif(array_position(reverse({header}), '{name}'), 0))" for name in names)
-    return F.expr(f"array({', '.join(indexes)})")
+    return [
+        F.expr(f"int(size({header}) - nullif(array_position(reverse({header}), '{name}'), 0)) AS {name}_position")
+        for name in names
+    ]
 
 
-def named_fields(fields: str, positions: str, names: Sequence[str]) -> list[Column]:
-    """One column per name; null if the header lacks it, the record is short or the field is empty."""
-    return [F.expr(f"nullif(get({fields}, {positions}[{i}]), '') AS {name}") for i, name in enumerate(names)]
+def named_fields(fields: str, names: Sequence[str]) -> list[Column]:
+    """One column per name, picked by its ``field_positions``; null if it has none or the record is too short."""
+    return [F.expr(f"get({fields}, {name}_position) AS {name}") for name in names]

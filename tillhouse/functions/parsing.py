@@ -6,6 +6,8 @@ non-ASCII digits), so a pattern decides what is readable before the cast convert
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from tillhouse.schema import AMOUNT
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _MANTISSA = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_AMOUNT = _MANTISSA + r" *+\z"
-_SCIENTIFIC_AMOUNT = _MANTISSA + r"[eE][+-]?[0-9]++ *+\z"
+_AMOUNT = _MANTISSA + r"(?:[eE][+-]?0*[0-9]{1,3})? *+\z"
+_ANY_EXPONENT = _MANTISSA + r"[eE][+-]?[0-9]++ *+\z"
 
 
 def is_missing(column: str) -> Column:
@@ -32,6 +34,11 @@ def as_text(column: str) -> Column:
     return F.expr(f"coalesce({column}, '')")
 
 
+def loosely(column: str) -> Column:
+    """The text without surrounding spaces and with A to Z in lower case. Other letters stay as they are."""
+    return F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)
+
+
 def as_date(column: str) -> Column:
     """A real day written as year-month-day; month and day need no padding."""
     return F.expr(f"CASE WHEN {column} RLIKE r'{_DATE}' THEN try_cast({column} AS date) END")
@@ -44,12 +51,9 @@ def as_integer(column: str) -> Column:
 
 def as_amount(column: str) -> Column:
     """A decimal number, rounded to six places, with at most twelve digits before the point."""
-    # An exponent such as e-999999999 makes even try_cast fail, so the magnitude is sized up first.
-    magnitude = f"abs(try_cast({column} AS double))"
-    exact = f"try_cast({column} AS {AMOUNT})"
+    # An exponent such as e-999999999 makes even try_cast fail. With so many digits, it means 0 or too large.
     return F.expr(
-        f"""CASE WHEN {column} RLIKE r'{_PLAIN_AMOUNT}' THEN {exact}
-                 WHEN {column} RLIKE r'{_SCIENTIFIC_AMOUNT}' THEN
-                     CASE WHEN {magnitude} < 1e-7 THEN 0 WHEN {magnitude} < 1e13 THEN {exact} END
+        f"""CASE WHEN {column} RLIKE r'{_AMOUNT}' THEN try_cast({column} AS {AMOUNT})
+                 WHEN {column} RLIKE r'{_ANY_EXPONENT}' AND try_cast({column} AS double) = 0 THEN 0
             END"""
     )

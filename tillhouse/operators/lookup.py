@@ -35,6 +35,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def texts_fit_broadcast(rows: DataFrame, column: str) -> bool:
+    """Measure a text column in a pass over the rows, for frames whose estimate says little."""
+    [size] = rows.selectExpr(f"coalesce(sum(octet_length({column}) + 8), 0)").first()
+    return size <= broadcast_limit(rows.sparkSession)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -6,10 +6,12 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.dimension_rows import CUSTOMERS, DimensionSource
 from tillhouse.operators.history import merge_history
 from tillhouse.operators.keys import fill_keys
+from tillhouse.operators.lookup import fits_broadcast, texts_fit_broadcast
 from tillhouse.operators.upsert import latest_rows, upsert
 from tillhouse.schema import DIM_CUSTOMER, SET_ASIDE, Table
 from tillhouse.sources.warehouse import Transaction
@@ -28,7 +30,14 @@ def upsert_dimension(transaction: Transaction, source: DimensionSource, rows: Da
 
 def merge_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
     """Apply the rows of customer files. Returns the history, with a null ``stored_key`` where it is new."""
-    return write_dimension(transaction, DIM_CUSTOMER, merge_history(transaction.customers, CUSTOMERS.usable(rows)))
+    stored, snapshots = transaction.customers, CUSTOMERS.usable(rows)
+    named = rows.select("customer_id")
+    if fits_broadcast(stored) or not texts_fit_broadcast(named, "customer_id"):
+        return write_dimension(transaction, DIM_CUSTOMER, merge_history(stored, snapshots))
+    # Few snapshots meet a large history: the customers that they do not name are copied without a shuffle.
+    touched, untouched = (stored.join(F.broadcast(named), "customer_id", how) for how in ("left_semi", "left_anti"))
+    history = merge_history(touched, snapshots).unionByName(untouched.withColumnRenamed("customer_key", "stored_key"))
+    return write_dimension(transaction, DIM_CUSTOMER, history)
 
 
 def unusable_rows(rows_by_source: Mapping[DimensionSource, DataFrame]) -> DataFrame:

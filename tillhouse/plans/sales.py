@@ -42,11 +42,14 @@ def judge_once(sales: DataFrame, dimensions: Dimensions, scratch: Scratch) -> Da
 
 
 def append_facts(transaction: Transaction, judged: DataFrame, order: LoadOrder, scratch: Scratch) -> DataFrame:
-    """Store the first valid copy of each transaction that the fact table does not hold yet."""
+    """Store the first valid copy of each transaction that the fact table does not hold yet.
+
+    Each part file is written in load order. That keeps days together, so it is smaller and a scan can skip by date.
+    """
     sales = valid(judged).drop("reason")
     unseen = first_unseen(sales, seen_before(transaction, FACT_SALES, sales, scratch))
     numbered = order.number(unseen, FACT_SALES.key, transaction.last_key(FACT_SALES))
-    facts = with_measures(numbered).withColumn("loaded_at", transaction.stamp)
+    facts = with_measures(numbered.sortWithinPartitions(FACT_SALES.key)).withColumn("loaded_at", transaction.stamp)
     return transaction.append(FACT_SALES, facts.select(*FACT_SALES.columns, *LOAD_ORDER))
 
 

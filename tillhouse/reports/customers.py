@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, ratio
-from tillhouse.functions.parsing import is_missing
+from tillhouse.functions.parsing import is_missing, loosely
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dimension_rows import CUSTOMERS
 from tillhouse.operators.history import attribute_changes, build_history, current_versions
@@ -114,7 +112,7 @@ def identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_by_shared_email(people: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each ``customer_id`` the least id of its group and the group's size."""
-    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("email")
+    email = loosely("email").alias("email")
     owners = people.select("customer_id", email).where(f"email != '' AND NOT endswith(email, '{PLACEHOLDER_DOMAIN}')")
     # The owners of an address are each linked to the least of them, not to one another.
     shared = owners.groupBy("email").agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("last"))

@@ -73,9 +73,13 @@ def region_review(spark: SparkSession, warehouse_dir: str, period_days: int = 28
     """Compare each region's latest period with the one before, and flag those whose net sales fell."""
     star = open_warehouse(spark, warehouse_dir)
     recent = f"days_ago < {period_days}"
+    days_ago = F.datediff(last_day(star), "full_date")
+    # This bound reaches the scan of the facts, which can then skip the row groups of earlier days.
+    first_key = star.dates.where(days_ago < 2 * period_days).agg(F.min("date_key")).scalar()
     return (
         store_day_totals(star)
-        .withColumn("days_ago", F.datediff(last_day(star), "full_date"))
+        .where(F.col("date_key") >= first_key)
+        .withColumn("days_ago", days_ago)
         .where(f"days_ago < {2 * period_days}")
         .groupBy("region")
         .agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_parser_primed = threading.Event()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. No result depends on its settings, so an existing session serves as well."""
@@ -50,6 +53,19 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     The call ends only when every job has, so nothing is still writing when an error is raised.
     """
+    if not _parser_primed.is_set():
+        _prime_sql_parser(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def _prime_sql_parser(spark: SparkSession) -> None:
+    """Parse a one-character token at each of the first thousand offsets, from a single thread.
+
+    ANTLR caches the positions of such tokens without a lock. Two threads that meet an offset for the
+    first time together can read a half-written entry and fail with a StringIndexOutOfBoundsException.
+    """
+    ones = f"array({','.join('1' * 500)})"
+    spark.range(0).selectExpr(*(" " * offset + "1" for offset in range(6)), ones, " " + ones)
+    _parser_primed.set()

@@ -48,14 +48,15 @@ class CsvFiles:
     def rows(self, kind: str, names: Sequence[str]) -> DataFrame:
         """One row per data record of one kind: the named fields as text, ``file_name`` and ``line_no``."""
         layouts = self.splits.withColumn("fields", _line_fields("header")).select(
-            *SPLIT, "file_name", "line_offset", "header_line", field_positions("fields", names).alias("positions")
+            *SPLIT, "file_name", "line_offset", "header_line", *field_positions("fields", names)
         )
+        # Catalyst copies a deterministic expression into each filter on it, which would cut a record many times.
+        fields = F.when(F.spark_partition_id() >= 0, _line_fields("text"))
         return (
             _numbered(self.records.where(F.col("kind") == kind), layouts)
             .where(r"line_no > header_line AND text NOT IN ('', '\r')")
-            # Behind a generator, a record is cut once, and not again for each filter on its fields.
-            .withColumn("fields", F.explode(F.array(_line_fields("text"))))
-            .select(*named_fields("fields", "positions", names), "file_name", "line_no")
+            .withColumn("fields", fields)
+            .select(*named_fields("fields", names), "file_name", "line_no")
         )
 
     def _mended(self, scratch: Scratch) -> CsvFiles:

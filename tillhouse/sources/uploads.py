@@ -37,13 +37,14 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """One row per data record: its file's other columns, ``record_no`` from 1 and the sales fields."""
+    """One row per data record: its file's other columns, ``record_no`` from 1 and the sales fields, null if empty."""
     carried = [column for column in uploads.columns if column != "file_text"]
     return (
         split_uploads(uploads)
-        .withColumn("positions", field_positions("header", SALES_FIELDS))
-        .select(*carried, "positions", F.posexplode_outer("records").alias("index", "record"))
+        .select(*carried, "records", *field_positions("header", SALES_FIELDS))
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
         .where("record IS NOT NULL")
         .withColumns({"record_no": F.expr("bigint(index) + 1"), "fields": csv_fields("record")})
-        .select(*carried, "record_no", *named_fields("fields", "positions", SALES_FIELDS))
+        .select(*carried, "record_no", *named_fields("fields", SALES_FIELDS))
+        .replace("", None, SALES_FIELDS)
     )

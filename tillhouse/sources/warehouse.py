@@ -75,6 +75,11 @@ class Snapshot:
             return empty_frame(self.spark, table.columns)
         return self.spark.read.schema(table.ddl.replace(MONEY, self.money)).parquet(*paths)
 
+    def create_views(self) -> None:
+        """Make the tables available to ``spark.sql`` under their own names."""
+        for table in WAREHOUSE_TABLES:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def covered_by(self, summary: Table) -> int:
         """How many writes of the fact table a table derived from it has taken in."""
         return self.marks.get(COVERED + summary.name, 0)

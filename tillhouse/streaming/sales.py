@@ -24,7 +24,7 @@ from tillhouse.streaming.sink import warehouse_sink
 RUNNING_TRENDS = Table(
     "running_sales_trends", {"full_date": "date", "region": "string", "transactions": "bigint", **SALES_TOTALS}
 )
-COUNTED_SALES = Table("counted_transactions", {"transaction_id": "string"})
+COUNTED_SALES = Table("counted_transactions", {"transaction_id": "string", **RUNNING_TRENDS.columns})
 VERDICT_COUNTS = Table("verdict_counts", {"file_name": "string", "reason": "string", "rows": "bigint"})
 
 
@@ -45,14 +45,10 @@ def track_trends(sales: DataFrame, store: Warehouse, dimensions: Dimensions) ->
     """
 
     def step(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        totals = as_totals(with_measures(valid(judge_sales(batch, dimensions))))
-        accepted = scratch.keep(
-            totals.withColumnRenamed("sale_date", "full_date").select(
-                "transaction_id", *RUNNING_TRENDS.columns, *LOAD_ORDER
-            )
-        )
-        unseen = first_unseen(accepted, seen_before(transaction, COUNTED_SALES, accepted, scratch))
-        counted = transaction.append(COUNTED_SALES, unseen.drop(*LOAD_ORDER))
+        accepted = valid(judge_sales(batch, dimensions))
+        unseen = first_unseen(accepted, seen_before(transaction, COUNTED_SALES, batch, scratch))
+        totals = as_totals(with_measures(unseen)).withColumnRenamed("sale_date", "full_date")
+        counted = transaction.append(COUNTED_SALES, totals.select(*COUNTED_SALES.columns))
         all_totals = transaction.read(RUNNING_TRENDS).unionByName(counted.drop("transaction_id"))
         transaction.replace(RUNNING_TRENDS, add_up(all_totals, "full_date", "region"))
 
