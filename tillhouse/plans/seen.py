@@ -65,7 +65,10 @@ def seen_before(snapshot: Snapshot, table: Table, incoming: DataFrame, scratch:
 
 
 def _shared_ids(stored: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
-    blocks = blocks_for(ids.count())
+    count, least, greatest = ids.agg(F.count(_ID), F.min(_ID), F.max(_ID)).first()
+    # Where ids rise over time, this range lets the scan skip the row groups of older loads.
+    stored = stored.where(F.col(_ID).between(F.lit(least), F.lit(greatest)))
+    blocks = blocks_for(count)
     if not fits_broadcast(ids) and blocks * BLOCK_BYTES <= broadcast_limit(scratch.spark):
         incoming = BloomFilter.of(ids, _ID, blocks)
         stored = replace(incoming, table=F.broadcast(incoming.table)).screen(stored, _ID)

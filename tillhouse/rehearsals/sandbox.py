@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.dimension_rows import PRODUCTS, STORES
@@ -15,15 +18,19 @@ from tillhouse.sources.warehouse import Transaction, Warehouse, open_warehouse
 
 
 class Sandbox:
-    """An archived drop, with a warehouse, a drop folder and a mart folder that all start out empty."""
+    """An archived drop, with a warehouse, a drop folder and a mart folder that all start out empty.
+
+    The warehouse and the marts lie in ``results``, which stays. All else lies in ``scratch``.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.archive = DropArchive(spark, tables_dir)
-        self.scratch = Scratch(spark)
-        self.warehouse = Warehouse(spark, self.scratch.path("warehouse"))
-        self.drop_dir = self.scratch.path("drop")
-        self.mart_dir = self.scratch.path("marts")
+    def __init__(self, scratch: Scratch, tables_dir: str):
+        self.spark = scratch.spark
+        self.archive = DropArchive(self.spark, tables_dir)
+        self.scratch = scratch
+        self.drop_dir = scratch.path("drop")
+        self.results = Scratch(self.spark)
+        self.warehouse = Warehouse(self.spark, self.results.path("warehouse"))
+        self.mart_dir = self.results.path("marts")
 
     def adopt(self, *tables: Table) -> Sandbox:
         """Start the warehouse from these stored tables, or from all of them."""
@@ -48,3 +55,10 @@ class Sandbox:
             lambda: upsert_dimension(transaction, STORES, self.archive.rows("stores")),
         )
         return transaction
+
+
+@contextmanager
+def rehearsal(spark: SparkSession, tables_dir: str) -> Iterator[Sandbox]:
+    """A sandbox whose CSV files and intermediate tables are removed at the end of the block."""
+    with Scratch(spark) as scratch:
+        yield Sandbox(scratch, tables_dir)

@@ -11,7 +11,7 @@ from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.validation import judge_sales
 from tillhouse.plans.dimensions import merge_customers, report_set_aside, upsert_dimension
 from tillhouse.plans.sales import append_facts, append_rejections, extend_dates, judge_once, stored_dimensions
-from tillhouse.rehearsals.sandbox import Sandbox
+from tillhouse.rehearsals.sandbox import Sandbox, rehearsal
 from tillhouse.reports.star import with_source_ids
 from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, LEDGER, LOAD_ORDER, REJECTIONS
 from tillhouse.session import run_together
@@ -20,85 +20,95 @@ from tillhouse.sources.warehouse import Transaction
 _NEEDED_TO_JUDGE = (DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER, LEDGER)
 
 
-def _dimension_step(
-    sandbox: Sandbox, source: DimensionSource, step: Callable[[Transaction, DataFrame], DataFrame]
-) -> DataFrame:
-    transaction = sandbox.warehouse.begin()
-    rows = sandbox.archive.rows(source.kind, transaction.ledger)
-    written, _ = run_together(
-        sandbox.spark, lambda: step(transaction, rows), lambda: report_set_aside(transaction, {source: rows})
-    )
-    transaction.commit()
-    return written.drop(source.table.key)
-
-
-def _upserted(spark: SparkSession, tables_dir: str, source: DimensionSource) -> DataFrame:
-    sandbox = Sandbox(spark, tables_dir).adopt(source.table)
-    return _dimension_step(sandbox, source, lambda transaction, rows: upsert_dimension(transaction, source, rows))
-
-
 def store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store dimension after the store file, with each store's stored key and outcome."""
-    return _upserted(spark, tables_dir, STORES)
+    with rehearsal(spark, tables_dir) as sandbox:
+        return _upserted(sandbox.adopt(DIM_STORE), STORES)
 
 
 def product_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product dimension after the product file, with each product's stored key and outcome."""
-    return _upserted(spark, tables_dir, PRODUCTS)
+    with rehearsal(spark, tables_dir) as sandbox:
+        return _upserted(sandbox.adopt(DIM_PRODUCT), PRODUCTS)
 
 
 def history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer history that the drop's snapshots describe on their own."""
-    return _dimension_step(Sandbox(spark, tables_dir), CUSTOMERS, merge_customers).drop("stored_key")
+    with rehearsal(spark, tables_dir) as sandbox:
+        return _dimension_step(sandbox, CUSTOMERS, merge_customers).drop("stored_key")
 
 
 def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored customer history after the pending snapshots; new versions have no stored key."""
-    return _dimension_step(Sandbox(spark, tables_dir).adopt(DIM_CUSTOMER, LEDGER), CUSTOMERS, merge_customers)
-
-
-def _appended_facts(sandbox: Sandbox) -> DataFrame:
-    transaction = sandbox.apply_dimensions()
-    sales = sandbox.archive.rows("sales", transaction.ledger)
-    judged = judge_once(sales, stored_dimensions(transaction), sandbox.scratch)
-    facts = append_facts(transaction, judged, LoadOrder.of(judged), sandbox.scratch)
-    transaction.commit()
-    return facts
+    with rehearsal(spark, tables_dir) as sandbox:
+        return _dimension_step(sandbox.adopt(DIM_CUSTOMER, LEDGER), CUSTOMERS, merge_customers)
 
 
 def fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facts that the drop gives in an empty warehouse, with their keys traced back to source ids."""
-    sandbox = Sandbox(spark, tables_dir)
-    return with_source_ids(_appended_facts(sandbox), sandbox.warehouse.snapshot())
+    with rehearsal(spark, tables_dir) as sandbox:
+        facts = _appended_facts(sandbox)
+    return with_source_ids(facts, sandbox.warehouse.snapshot())
 
 
 def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facts that the pending files add to the stored ones, with their keys traced back to source ids."""
-    sandbox = Sandbox(spark, tables_dir).adopt(*_NEEDED_TO_JUDGE, FACT_SALES)
-    return with_source_ids(_appended_facts(sandbox), sandbox.warehouse.snapshot())
+    with rehearsal(spark, tables_dir) as sandbox:
+        facts = _appended_facts(sandbox.adopt(*_NEEDED_TO_JUDGE, FACT_SALES))
+    return with_source_ids(facts, sandbox.warehouse.snapshot())
 
 
 def fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The surrogate key of each appended fact, with the file and line that it came from."""
-    sandbox = Sandbox(spark, tables_dir).adopt(*_NEEDED_TO_JUDGE, FACT_SALES)
-    return _appended_facts(sandbox).select("transaction_id", *LOAD_ORDER, "sales_key")
+    with rehearsal(spark, tables_dir) as sandbox:
+        facts = _appended_facts(sandbox.adopt(*_NEEDED_TO_JUDGE, FACT_SALES))
+    return facts.select("transaction_id", *LOAD_ORDER, "sales_key")
 
 
 def rejections_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of pending sales files that go to the reject table, each with its reason."""
-    sandbox = Sandbox(spark, tables_dir).adopt(*_NEEDED_TO_JUDGE)
-    transaction = sandbox.apply_dimensions()
-    sales = sandbox.archive.rows("sales", transaction.ledger)
-    rejections = append_rejections(transaction, judge_sales(sales, stored_dimensions(transaction)), LoadOrder.of(sales))
-    transaction.commit()
+    with rehearsal(spark, tables_dir) as sandbox:
+        transaction, sales, order = _ready_for_sales(sandbox.adopt(*_NEEDED_TO_JUDGE))
+        rejections = append_rejections(transaction, judge_sales(sales, stored_dimensions(transaction)), order)
+        transaction.commit()
     return rejections.drop(REJECTIONS.key, "rejected_at")
 
 
 def dates_extend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows that the valid sales of pending files add to the date dimension."""
-    sandbox = Sandbox(spark, tables_dir).adopt(*_NEEDED_TO_JUDGE, DIM_DATE)
-    transaction = sandbox.apply_dimensions()
-    judged = judge_sales(sandbox.archive.rows("sales", transaction.ledger), stored_dimensions(transaction))
-    dates = extend_dates(transaction, judged)
-    transaction.commit()
+    with rehearsal(spark, tables_dir) as sandbox:
+        transaction = sandbox.adopt(*_NEEDED_TO_JUDGE, DIM_DATE).apply_dimensions()
+        judged = judge_sales(sandbox.archive.rows("sales", transaction.ledger), stored_dimensions(transaction))
+        dates = extend_dates(transaction, judged)
+        transaction.commit()
     return dates
+
+
+def _upserted(sandbox: Sandbox, source: DimensionSource) -> DataFrame:
+    return _dimension_step(sandbox, source, lambda transaction, rows: upsert_dimension(transaction, source, rows))
+
+
+def _dimension_step(
+    sandbox: Sandbox, source: DimensionSource, step: Callable[[Transaction, DataFrame], DataFrame]
+) -> DataFrame:
+    transaction = sandbox.warehouse.begin()
+    rows = sandbox.archive.rows(source.kind, transaction.ledger)
+    written, _ = run_together(
+        sandbox.spark, lambda: step(transaction, rows), lambda: report_set_aside(transaction, {source: rows})
+    )
+    transaction.commit()
+    return written.drop(source.table.key)
+
+
+def _ready_for_sales(sandbox: Sandbox) -> tuple[Transaction, DataFrame, LoadOrder]:
+    sales = sandbox.archive.rows("sales", sandbox.warehouse.snapshot().ledger)
+    transaction, order = run_together(sandbox.spark, sandbox.apply_dimensions, lambda: LoadOrder.of(sales))
+    return transaction, sales, order
+
+
+def _appended_facts(sandbox: Sandbox) -> DataFrame:
+    transaction, sales, order = _ready_for_sales(sandbox)
+    judged = judge_once(sales, stored_dimensions(transaction), sandbox.scratch)
+    facts = append_facts(transaction, judged, order, sandbox.scratch)
+    transaction.commit()
+    return facts

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dimension_rows import PRODUCTS
+from tillhouse.operators.validation import Dimensions
 from tillhouse.plans.sales import stored_dimensions
-from tillhouse.rehearsals.sandbox import Sandbox
+from tillhouse.rehearsals.sandbox import Sandbox, rehearsal
 from tillhouse.reports.intake import first_load_dimensions
 from tillhouse.reports.star import with_source_ids
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES
@@ -28,74 +29,72 @@ def _scattered(sandbox: Sandbox, kind: str) -> Replay:
     return Replay(sandbox.archive.rows(kind), in_any_order(), sandbox.scratch.path(f"{kind}_replay"))
 
 
+def _fixed_dimensions(sandbox: Sandbox) -> Dimensions:
+    return first_load_dimensions(sandbox.archive).kept(sandbox.scratch)
+
+
 def sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facts that a stream of sales files appends to the stored warehouse, once its dimensions are merged."""
-    sandbox = Sandbox(spark, tables_dir)
-    transaction, sales = run_together(
-        spark, lambda: sandbox.adopt().apply_dimensions(), lambda: _file_by_file(sandbox, "sales")
-    )
-    transaction.commit()
-    dimensions = stored_dimensions(transaction).kept(sandbox.scratch)
-    sales.play(lambda stream: ingest_sales(stream, sandbox.warehouse, dimensions))
+    with rehearsal(spark, tables_dir) as sandbox:
+        transaction, sales = run_together(
+            spark, lambda: sandbox.adopt().apply_dimensions(), lambda: _file_by_file(sandbox, "sales")
+        )
+        transaction.commit()
+        dimensions = stored_dimensions(transaction).kept(sandbox.scratch)
+        sales.play(lambda stream: ingest_sales(stream, sandbox.warehouse, dimensions))
     loaded = sandbox.warehouse.snapshot()
-    return with_source_ids(loaded.read(FACT_SALES, after=len(transaction.paths(FACT_SALES))), loaded)
+    return with_source_ids(loaded.rows_not_in(transaction, FACT_SALES), loaded)
 
 
 def sales_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running totals per day and region after all sales files have streamed in."""
-    sandbox = Sandbox(spark, tables_dir)
-    dimensions, sales = run_together(
-        spark,
-        lambda: first_load_dimensions(sandbox.archive).kept(sandbox.scratch),
-        lambda: _file_by_file(sandbox, "sales"),
-    )
-    sales.play(lambda stream: track_trends(stream, sandbox.warehouse, dimensions))
+    with rehearsal(spark, tables_dir) as sandbox:
+        known, sales = run_together(spark, lambda: _fixed_dimensions(sandbox), lambda: _file_by_file(sandbox, "sales"))
+        sales.play(lambda stream: track_trends(stream, sandbox.warehouse, known))
     return sandbox.warehouse.snapshot().read(RUNNING_TRENDS).drop("transactions")
 
 
 def reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sales file's reject rate and main reason after its rows have streamed in, in no order."""
-    sandbox = Sandbox(spark, tables_dir)
-    dimensions, sales = run_together(
-        spark,
-        lambda: first_load_dimensions(sandbox.archive).kept(sandbox.scratch),
-        lambda: _scattered(sandbox, "sales"),
-    )
-    sales.play(lambda stream: monitor_rejects(stream, sandbox.warehouse, dimensions))
+    with rehearsal(spark, tables_dir) as sandbox:
+        known, sales = run_together(spark, lambda: _fixed_dimensions(sandbox), lambda: _scattered(sandbox, "sales"))
+        sales.play(lambda stream: monitor_rejects(stream, sandbox.warehouse, known))
     return reject_rates(sandbox.warehouse.snapshot())
 
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer history after all snapshot files have streamed in."""
-    sandbox = Sandbox(spark, tables_dir)
-    _file_by_file(sandbox, "customers").play(lambda stream: maintain_history(stream, sandbox.warehouse))
+    with rehearsal(spark, tables_dir) as sandbox:
+        _file_by_file(sandbox, "customers").play(lambda stream: maintain_history(stream, sandbox.warehouse))
     return sandbox.warehouse.snapshot().customers.drop("customer_key")
 
 
 def product_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product dimension after the rows of the product file have streamed in, in no order."""
-    sandbox = Sandbox(spark, tables_dir).adopt(DIM_PRODUCT)
-    last_stored = sandbox.warehouse.begin().last_key(DIM_PRODUCT)
-    _scattered(sandbox, "products").play(lambda stream: upsert_stream(stream, sandbox.warehouse, PRODUCTS))
+    with rehearsal(spark, tables_dir) as sandbox:
+        last_stored = sandbox.adopt(DIM_PRODUCT).warehouse.begin().last_key(DIM_PRODUCT)
+        _scattered(sandbox, "products").play(lambda stream: upsert_stream(stream, sandbox.warehouse, PRODUCTS))
     stored_key = F.when(F.col("product_key") <= last_stored, F.col("product_key")).alias("stored_key")
     return sandbox.warehouse.snapshot().products.select("product_id", stored_key, *PRODUCTS.attributes)
 
 
 def sales_with_live_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facts after a sales stream and a snapshot stream have run side by side, neither waiting for the other."""
-    sandbox = Sandbox(spark, tables_dir)
-    history = Warehouse(spark, sandbox.scratch.path("history"))
-    fixed = first_load_dimensions(sandbox.archive)
-    stores, products, snapshots, sales = run_together(
-        spark,
-        lambda: sandbox.scratch.keep(fixed.stores),
-        lambda: sandbox.scratch.keep(fixed.products),
-        lambda: _file_by_file(sandbox, "customers"),
-        lambda: _file_by_file(sandbox, "sales"),
-    )
-    live = LiveSales(sandbox.warehouse, history, stores, products)
-    run_together(
-        spark, lambda: snapshots.play(lambda stream: maintain_history(stream, history)), lambda: sales.play(live.writer)
-    )
-    live.settle()
+    with rehearsal(spark, tables_dir) as sandbox:
+        fixed = first_load_dimensions(sandbox.archive)
+        stores, products, snapshots, sales = run_together(
+            spark,
+            lambda: sandbox.scratch.keep(fixed.stores),
+            lambda: sandbox.scratch.keep(fixed.products),
+            lambda: _file_by_file(sandbox, "customers"),
+            lambda: _file_by_file(sandbox, "sales"),
+        )
+        history = Warehouse(spark, sandbox.results.path("history"))
+        live = LiveSales(sandbox.warehouse, history, stores, products)
+        run_together(
+            spark,
+            lambda: snapshots.play(lambda stream: maintain_history(stream, history)),
+            lambda: sales.play(live.writer),
+        )
+        live.settle()
     return live.facts()

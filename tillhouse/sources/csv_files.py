@@ -22,6 +22,9 @@ from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.csv_line_breaks import SPLIT, continued_records
 
+# Each split takes a file name and a few numbers. This many are 128 TB of text; beyond that, the lines are shuffled.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -43,7 +46,10 @@ class CsvFiles:
         scans = (partial(_land_lines, kind, paths, scratch) for kind, paths in paths_by_kind.items() if paths)
         lines = reduce(DataFrame.union, run_together(scratch.spark, *scans))
         landed = cls(lines.drop("path"), scratch.keep(_describe_splits(lines, file_name)))
-        return landed if landed.splits.where("has_line_breaks").isEmpty() else landed._mended(scratch)
+        splits, has_line_breaks = landed.splits.selectExpr("count(*)", "bool_or(has_line_breaks)").first()
+        if has_line_breaks:
+            landed = landed._mended(scratch)
+        return cls(landed.records, F.broadcast(landed.splits)) if splits <= MAX_BROADCAST_SPLITS else landed
 
     def rows(self, kind: str, names: Sequence[str]) -> DataFrame:
         """One row per data record of one kind: the named fields as text, ``file_name`` and ``line_no``."""
