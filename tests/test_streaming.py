@@ -15,7 +15,7 @@ from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.dimensions import maintain_history, upsert_stream
 from tillhouse.streaming.live_sales import WAITING_SALES, LiveSales
 from tillhouse.streaming.replay import Replay
-from tillhouse.streaming.sales import RUNNING_TRENDS, track_trends
+from tillhouse.streaming.sales import COUNTED_SALES, RUNNING_TRENDS, track_trends
 from tillhouse.streaming.sink import drain
 
 
@@ -60,6 +60,14 @@ def test_a_batch_counts_once_wherever_the_stream_dies(spark, tmp_path, store, kn
     assert totals == [(date(2024, 1, 1), 2), (date(2024, 3, 1), 2)]
 
 
+def test_a_stream_merges_its_small_writes_and_still_knows_every_transaction(spark, tmp_path, store, known, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.sink.BATCHES_PER_COMPACTION", 2)
+    batches = [{}], [{"transaction_id": "T2"}], [{}, {"transaction_id": "T2"}, {"transaction_id": "T3"}]
+    deliveries(spark, tmp_path, "sales", *batches).play(lambda stream: track_trends(stream, store, known))
+    assert len(store.snapshot().paths(COUNTED_SALES)) == 2
+    assert rows_of(store.snapshot().read(RUNNING_TRENDS), "transactions") == [(3,)]
+
+
 def test_an_earlier_line_loses_even_after_a_crash_and_the_key_stays(spark, tmp_path, store, monkeypatch):
     rows = source_rows(spark, "products", {"brand": "old"}, {"product_id": "P0"}, {"brand": "new"})
     products = Replay(rows, F.expr("int(line_no < 3)"), str(tmp_path / "products"))

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import rows_of, settings
 from tillhouse import files
-from tillhouse.plans.marts import BY_PRODUCT, read_rollup
+from tillhouse.plans.rollups import BY_PRODUCT, read_rollup
 from tillhouse.plans.seen import refresh_id_summary, seen_before
 from tillhouse.plans.upkeep import compact
 from tillhouse.schema import DIM_PRODUCT, DIM_STORE, FACT_SALES, Table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -130,6 +131,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, function in available_queries().items():
             print(f"{name:40} {_summary(function)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = given.run(build_session(given.master), given)
     except LoadRefused as refusal:

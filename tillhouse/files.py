@@ -19,6 +19,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = locate(spark, path)
+    return file_system.exists(target)
+
+
 def modified_at(spark: SparkSession, path: str) -> datetime:
     file_system, target = locate(spark, path)
     return datetime.fromtimestamp(file_system.getFileStatus(target).getModificationTime() / 1000, timezone.utc)
@@ -72,8 +77,8 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
             raise FileExistsError(path)
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all."""
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
     write_text(spark, draft, text)
-    publish(spark, draft, f"{folder}/{name}")
+    publish(spark, draft, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import ratio
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.marts import add_up, store_day_totals
+from tillhouse.plans.rollups import add_up, store_day_totals
 from tillhouse.reports.star import last_day, sales_with
 from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import open_warehouse

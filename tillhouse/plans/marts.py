@@ -1,9 +1,4 @@
-"""The three marts, and the rollups of the fact table from which they are made.
-
-A rollup sums facts by surrogate keys. Facts and keys never change, so a stored rollup stays right
-and only needs the newer facts added; names and regions are joined on afterwards and are always the
-current ones. Summing before joining also means that a busy store or customer is one row in the join.
-"""
+"""The three marts that dashboards import: sales trends, customer segments and inventory analysis."""
 
 from __future__ import annotations
 
@@ -14,71 +9,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import mean_in_cents, money_sum
-from tillhouse.schema import FACT_SALES, MONEY, MONEY_TOTAL, Table, typed
+from tillhouse.functions.money import mean_in_cents
+from tillhouse.plans.rollups import (
+    BY_PRODUCT,
+    BY_STORE_DAY,
+    BY_VERSION,
+    SALES_TOTALS,
+    add_up,
+    buyer_totals,
+    product_totals,
+    refresh_rollup,
+    store_day_totals,
+)
+from tillhouse.schema import MONEY, MONEY_TOTAL, Table, typed
 from tillhouse.session import run_together
 from tillhouse.sources.csv_export import csv_writer, read_export
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
-SALES_TOTALS = {"units_sold": "bigint", "net_sales": MONEY_TOTAL, "gross_margin": MONEY_TOTAL}
-_ROLLUP_TOTALS = {"transactions": "bigint", **SALES_TOTALS}
-
-BY_STORE_DAY = Table("rollup_store_day", {**typed("bigint", "date_key", "store_key"), **_ROLLUP_TOTALS})
-BY_VERSION = Table("rollup_customer_version", {"customer_key": "bigint", **_ROLLUP_TOTALS})
-BY_PRODUCT = Table("rollup_product", {"product_key": "bigint", **_ROLLUP_TOTALS})
-
-
-def as_totals(facts: DataFrame) -> DataFrame:
-    """Each fact as the total of itself, ready for ``add_up``."""
-    return facts.selectExpr("*", "1L AS transactions", "bigint(quantity) AS units_sold")
-
-
-def add_up(totals: DataFrame, *keys: str) -> DataFrame:
-    """Sum ``transactions``, ``units_sold``, ``net_sales`` and ``gross_margin`` by coarser keys."""
-    return totals.groupBy(*keys).agg(
-        *(F.expr(f"CAST(coalesce(sum({name}), 0) AS {to}) AS {name}") for name, to in _ROLLUP_TOTALS.items())
-    )
-
-
-def read_rollup(star: Snapshot, rollup: Table) -> DataFrame:
-    """The rollup of all facts: what is stored of it, if anything, plus the facts appended since."""
-    if star.is_up_to_date(rollup):
-        return star.read(rollup)
-    covered = star.covered_by(rollup)
-    totals = as_totals(star.read(FACT_SALES, after=covered))
-    if covered:
-        totals = totals.select(*rollup.columns).union(star.read(rollup))
-    return add_up(totals, *(column for column in rollup.columns if column not in _ROLLUP_TOTALS))
-
-
-def store_day_totals(star: Snapshot) -> DataFrame:
-    """Totals per store and day, with ``full_date``, ``store_id`` and ``region``."""
-    dated = read_rollup(star, BY_STORE_DAY).join(star.dates.select("date_key", "full_date"), "date_key")
-    return dated.join(star.stores.select("store_key", "store_id", "region"), "store_key")
-
-
-def version_totals(star: Snapshot) -> DataFrame:
-    """Totals per customer version, with its attributes."""
-    return read_rollup(star, BY_VERSION).join(star.customers, "customer_key")
-
-
-def product_totals(star: Snapshot) -> DataFrame:
-    """Totals per product, with its attributes."""
-    return read_rollup(star, BY_PRODUCT).join(star.products, "product_key")
-
-
-def buyer_totals(star: Snapshot, *attributes: str) -> DataFrame:
-    """Distinct ``customers``, ``transactions`` and ``net_sales`` by attributes at the time of sale."""
-    return (
-        version_totals(star)
-        .groupBy(*attributes)
-        .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("transactions").alias("transactions"),
-            money_sum("net_sales").alias("net_sales"),
-        )
-    )
-
 
 def sales_trends(star: Snapshot) -> DataFrame:
     return add_up(store_day_totals(star), "full_date", "region").drop("transactions")
@@ -148,6 +95,5 @@ def export_marts(warehouse: Warehouse, mart_dir: str) -> None:
 
 
 def _export(transaction: Transaction, mart: Mart, mart_dir: str) -> None:
-    if not transaction.is_up_to_date(mart.rollup):
-        transaction.replace_summary(mart.rollup, read_rollup(transaction, mart.rollup))
+    refresh_rollup(transaction, mart.rollup)
     csv_writer(mart.sort(mart.build(transaction))).mode("overwrite").save(f"{mart_dir}/{mart.table.name}")

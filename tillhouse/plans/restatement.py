@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.marts import SALES_TOTALS, SALES_TRENDS
+from tillhouse.plans.marts import SALES_TRENDS
+from tillhouse.plans.rollups import SALES_TOTALS
 from tillhouse.schema import MONEY_TOTAL, Table
 from tillhouse.sources.warehouse import Warehouse
 

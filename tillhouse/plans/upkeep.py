@@ -9,13 +9,13 @@ from tillhouse.sources.warehouse import COVERED, Transaction, Warehouse
 APPENDED_TABLES = (DIM_DATE, FACT_SALES, LEDGER, REJECTIONS, SET_ASIDE)
 
 
-def compact(warehouse: Warehouse, *tables: Table, small_bytes: int = 2**30) -> None:
+def compact(warehouse: Warehouse, *more_tables: Table, small_bytes: int = 2**30) -> None:
     """Rewrite the latest small appends of each table as one. No row changes, and large writes are not read.
 
     The old folders stay where they are, since readers and adopting warehouses may still be using them.
     """
     transaction = warehouse.begin()
-    for table in tables or APPENDED_TABLES:
+    for table in (*APPENDED_TABLES, *more_tables):
         _merge_small_writes(transaction, table, small_bytes)
     transaction.commit()
 

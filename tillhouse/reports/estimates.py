@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.marts import product_totals
+from tillhouse.plans.rollups import product_totals
 from tillhouse.reports.star import sales_with
 from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, open_warehouse

@@ -8,7 +8,7 @@ from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS
 from tillhouse.operators.history import merge_history
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.upsert import latest_rows
-from tillhouse.plans.marts import BY_PRODUCT, read_rollup
+from tillhouse.plans.rollups import BY_PRODUCT, read_rollup
 from tillhouse.reports.star import sales_with
 from tillhouse.schema import MONEY_TOTAL
 from tillhouse.scratch import Scratch

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, ratio
-from tillhouse.plans.marts import INVENTORY_ANALYSIS, add_up, as_totals, inventory_analysis, product_totals
+from tillhouse.plans.marts import INVENTORY_ANALYSIS, inventory_analysis
+from tillhouse.plans.rollups import add_up, as_totals, product_totals
 from tillhouse.reports.star import last_day, sales_with
 from tillhouse.sources.warehouse import open_warehouse
 

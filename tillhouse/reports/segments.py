@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_in_cents, money_sum, ratio
 from tillhouse.operators.history import current_versions
-from tillhouse.plans.marts import CUSTOMER_SEGMENTS, add_up, buyer_totals, version_totals
+from tillhouse.plans.marts import CUSTOMER_SEGMENTS
+from tillhouse.plans.rollups import add_up, buyer_totals, version_totals
 from tillhouse.sources.warehouse import open_warehouse
 
 

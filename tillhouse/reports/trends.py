@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, ratio
 from tillhouse.plans import marts
-from tillhouse.plans.marts import BY_STORE_DAY, SALES_TRENDS, add_up, read_rollup, store_day_totals
+from tillhouse.plans.marts import SALES_TRENDS
+from tillhouse.plans.rollups import BY_STORE_DAY, add_up, read_rollup, store_day_totals
 from tillhouse.reports.star import last_day
 from tillhouse.sources.warehouse import open_warehouse
 

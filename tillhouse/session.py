@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # A load generates more classes than the default cache of 100 holds, so each batch would compile them anew.
+    # Generated classes are reused only if the cache holds all those of a load and streams share its class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A load is many short jobs, for each of which Spark would write out the whole plan and record call sites.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.operators.lookup import estimated_bytes, lookup
+from tillhouse.operators.lookup import estimated_bytes
 from tillhouse.schema import DAILY_KINDS, LOAD_ORDER, SOURCE_FIELDS, STATIC_KINDS, Table
 from tillhouse.scratch import Scratch
 from tillhouse.session import empty_frame, run_together, small_frame
 from tillhouse.sources.csv_export import csv_writer
-from tillhouse.sources.drop import PARTITION_PREFIX, Drop, DropFolder, daily_kind, source_columns
+from tillhouse.sources.drop import PARTITION_PREFIX, Drop, DropFolder, daily_kind, pending, source_columns
 
 LISTING = Table("drop_listing", {"file_name": "string", "arrived_at": "timestamp"})
 UPLOADS = Table("store_uploads", {"file_path": "string", "file_text": "string"})
@@ -37,12 +37,6 @@ def _all_files(rows: DataFrame, kind: str) -> DataFrame:
     return rows
 
 
-def pending(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows whose file the ledger does not name."""
-    position = [column for column in LOAD_ORDER if column in rows.columns]
-    return lookup(rows, ledger.select("file_name"), "file_name", "left_anti", spread_by=position)
-
-
 @dataclass(frozen=True)
 class DropArchive:
     spark: SparkSession

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.schema import DAILY_KINDS, SOURCE_FIELDS, STATIC_KINDS, typed
+from tillhouse.operators.lookup import lookup
+from tillhouse.schema import DAILY_KINDS, LOAD_ORDER, SOURCE_FIELDS, STATIC_KINDS, typed
 from tillhouse.scratch import Scratch
 from tillhouse.session import empty_frame, small_frame
 from tillhouse.sources.csv_files import CsvFiles
@@ -66,6 +67,12 @@ def daily_kind(file_name: str) -> Column:
     return F.expr(f"CASE WHEN NOT endswith({file_name}, '.csv') THEN NULL {cases} END")
 
 
+def pending(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows whose file the ledger does not name."""
+    position = [column for column in LOAD_ORDER if column in rows.columns]
+    return lookup(rows, ledger.select("file_name"), "file_name", "left_anti", spread_by=position)
+
+
 @dataclass(frozen=True)
 class DropFolder:
     spark: SparkSession

@@ -8,6 +8,7 @@ never shows, and nothing that was committed is ever changed or removed.
 from __future__ import annotations
 
 import json
+import logging
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -29,6 +30,8 @@ from tillhouse.schema import (
 )
 from tillhouse.session import empty_frame
 
+logger = logging.getLogger(__name__)
+
 # An extract is a warehouse dumped from a database: one Parquet table per name, with narrower money.
 EXTRACT_NAMES = {
     DIM_STORE: "wh_stores",
@@ -40,6 +43,7 @@ EXTRACT_NAMES = {
 }
 EXTRACT_MONEY = "decimal(12,2)"
 
+# The prefix of the marks that say how many fact writes a derived table has taken in.
 COVERED = "covered:"
 
 _COMMITS = "_commits"
@@ -146,6 +150,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
+        logger.info("wrote %s/%s", self.root, folder)
         self.folders[table.name] = [*kept, folder]
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
@@ -161,25 +166,29 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         state = json.dumps({"folders": self.folders, "marks": self.marks}, indent=1, sort_keys=True)
         try:
-            files.publish_text(self.spark, f"{self.root}/{_COMMITS}", f"{self.version + 1:012d}.json", state)
+            files.publish_text(self.spark, _commit_file(self.root, self.version + 1), state)
         except FileExistsError as taken:
             raise ConcurrentCommit(f"{self.root} has moved on from version {self.version}") from taken
+        logger.info("committed version %d of %s", self.version + 1, self.root)
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """A folder of tables with one writer at a time and any number of readers. It starts out empty."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        commits = (name for name in files.list_names(spark, f"{root}/{_COMMITS}") if name.endswith(".json"))
+        self._last_seen = max((int(name.removesuffix(".json")) for name in commits), default=0)
 
     def snapshot(self) -> Snapshot:
-        folder = f"{self.root}/{_COMMITS}"
-        commits = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not commits:
-            return Snapshot(self.spark, self.root)
-        state = json.loads(files.read_text(self.spark, f"{folder}/{commits[-1]}"))
-        return Snapshot(self.spark, self.root, int(commits[-1].removesuffix(".json")), **state)
+        """The latest commit. Only newer ones than last time are looked for, so a long stream does not slow down."""
+        version = self._last_seen
+        while files.exists(self.spark, _commit_file(self.root, version + 1)):
+            version += 1
+        self._last_seen = version
+        state = json.loads(files.read_text(self.spark, _commit_file(self.root, version))) if version else {}
+        return Snapshot(self.spark, self.root, version, **state)
 
     def begin(self) -> Transaction:
         return Transaction(**vars(self.snapshot()))
@@ -209,3 +218,7 @@ def open_warehouse(spark: SparkSession, path: str) -> Snapshot:
         return committed
     folders = {table.name: [f"{name}.parquet"] for table, name in EXTRACT_NAMES.items()}
     return Snapshot(spark, path, folders=folders, money=EXTRACT_MONEY)
+
+
+def _commit_file(root: str, version: int) -> str:
+    return f"{root}/{_COMMITS}/{version:012d}.json"

@@ -52,4 +52,4 @@ def maintain_history(snapshots: DataFrame, store: Warehouse) -> DataStreamWriter
         untouched = stored.join(touched, "customer_id", "left_anti")
         write_dimension(transaction, DIM_CUSTOMER, untouched.unionByName(rebuilt))
 
-    return warehouse_sink(snapshots, store, "customer_history", step)
+    return warehouse_sink(snapshots, store, "customer_history", step, SNAPSHOT_LOG)

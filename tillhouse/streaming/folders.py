@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.load import load_drop
-from tillhouse.plans.uploads import load_uploads
+from tillhouse.plans.uploads import UPLOAD_RECEIPTS, load_uploads
 from tillhouse.sources.drop import DropFolder
 from tillhouse.sources.uploads import ANY_FILE_AGE, read_upload_folder
 from tillhouse.sources.warehouse import Warehouse
@@ -39,4 +39,4 @@ def watch_uploads(upload_dir: str, warehouse: Warehouse) -> DataStreamWriter:
         load_uploads(arrived, warehouse)
 
     uploads = read_upload_folder(warehouse.spark, upload_dir, streaming=True)
-    return batch_writer(uploads, warehouse, "upload_folder", load)
+    return batch_writer(uploads, warehouse, "upload_folder", load, UPLOAD_RECEIPTS)

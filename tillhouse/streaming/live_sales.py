@@ -59,7 +59,7 @@ class LiveSales:
         def step(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
             self._apply(transaction, batch, self.patience, scratch)
 
-        return warehouse_sink(sales, self.store, "live_sales", step)
+        return warehouse_sink(sales, self.store, "live_sales", step, ACCEPTED_SALES)
 
     def settle(self) -> None:
         """Close the books while the sales stream is stopped: accept or reject everything that waits."""

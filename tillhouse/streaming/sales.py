@@ -11,13 +11,13 @@ from tillhouse.operators.facts import first_unseen, with_measures
 from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.validation import Dimensions, judge_sales, valid
 from tillhouse.plans.ledger import record_files
-from tillhouse.plans.marts import SALES_TOTALS, add_up, as_totals
+from tillhouse.plans.rollups import SALES_TOTALS, add_up, as_totals
 from tillhouse.plans.sales import append_rejections, load_sales
 from tillhouse.plans.seen import seen_before
 from tillhouse.schema import LOAD_ORDER, Table
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
-from tillhouse.sources.archive import pending
+from tillhouse.sources.drop import pending
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillhouse.streaming.sink import warehouse_sink
 
@@ -52,7 +52,7 @@ def track_trends(sales: DataFrame, store: Warehouse, dimensions: Dimensions) ->
         all_totals = transaction.read(RUNNING_TRENDS).unionByName(counted.drop("transaction_id"))
         transaction.replace(RUNNING_TRENDS, add_up(all_totals, "full_date", "region"))
 
-    return warehouse_sink(sales, store, "sales_trends", step)
+    return warehouse_sink(sales, store, "sales_trends", step, COUNTED_SALES)
 
 
 def monitor_rejects(sales: DataFrame, store: Warehouse, dimensions: Dimensions) -> DataStreamWriter:

@@ -7,9 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.plans.upkeep import compact
+from tillhouse.schema import Table
 from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
+BATCHES_PER_COMPACTION = 25
+
 BatchStep = Callable[[Transaction, DataFrame, Scratch], object]
 
 
@@ -27,21 +31,33 @@ def commit_batch(warehouse: Warehouse, step: BatchStep, batch: DataFrame, stream
     transaction.commit()
 
 
-def warehouse_sink(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep) -> DataStreamWriter:
-    """A writer that applies ``step`` to every batch, each time in a transaction of its own."""
+def warehouse_sink(
+    stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep, *own_tables: Table
+) -> DataStreamWriter:
+    """A ``batch_writer`` that applies ``step`` to every batch, each time in a transaction of its own."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or name
         commit_batch(warehouse, step, batch, stream_id, batch_id)
 
-    return batch_writer(stream, warehouse, name, handle)
+    return batch_writer(stream, warehouse, name, handle, *own_tables)
 
 
 def batch_writer(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None], *own_tables: Table
 ) -> DataStreamWriter:
-    """A writer that still needs a trigger and ``start``. Its progress is saved inside the warehouse."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    """A writer that still needs a trigger and ``start``. Its progress is saved inside the warehouse.
+
+    Now and then it merges the small appends to the usual tables and to the stream's ``own_tables``.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(warehouse, *own_tables)
+
+    progress = f"{warehouse.root}/_streams/{name}"
+    return stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", progress)
 
 
 def drain(writer: DataStreamWriter) -> None:
