@@ -75,6 +75,13 @@ def test_an_adopted_extract_answers_listed_queries(run, odd_dir, capsys):
     assert "|FactSales|900|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize("line", ["marts @typo @marts", "upkeep @typo", "load @typo @new", "adopt @typo @new"])
+def test_a_mistyped_folder_is_reported_and_nothing_is_written(run, tmp_path, capsys, line):
+    assert run(line) == 2
+    assert "typo holds n" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
 def test_sql_sees_the_tables_under_their_warehouse_names(spark, odd_dir, capsys):
     main(["sql", "SELECT count(*) AS n FROM FactSales f LEFT JOIN DimDate d ON f.date_key = d.date_key", odd_dir])
     assert "|900|" in capsys.readouterr().out

@@ -89,6 +89,13 @@ def test_copies_of_a_key_are_thinned_out_before_the_shuffle(spark, pick):
     assert "WindowGroupLimit" in below_the_shuffle
 
 
+def test_copies_of_a_barred_key_are_thinned_out_before_the_shuffle_too(spark):
+    sales = skewed_sales(spark).selectExpr("customer_id", "string(sold) AS file_name", "id AS line_no")
+    with settings(spark, NO_BROADCAST):
+        below_the_last_shuffle = plan_of(first_per(sales, "customer_id", unless_in=sales)).rpartition("Exchange")[2]
+    assert "HashAggregate" in below_the_last_shuffle
+
+
 def test_leaving_out_stored_keys_costs_the_rows_no_second_shuffle(spark):
     sales = skewed_sales(spark).selectExpr("customer_id", "string(sold) AS file_name", "id AS line_no")
     with settings(spark, NO_BROADCAST):

@@ -17,7 +17,7 @@ _SIGNATURES = (["spark", "warehouse_dir"], ["spark", "tables_dir"])
 
 
 def available_queries() -> dict[str, Query]:
-    """Every public function of a session and a folder in those packages, named ``module.function``."""
+    """Every public function from a session and a folder to a DataFrame, named ``module.function``."""
     found = {}
     for package in (reports, models, rehearsals):
         for entry in pkgutil.iter_modules(package.__path__):
@@ -29,4 +29,7 @@ def available_queries() -> dict[str, Query]:
 
 
 def _is_query(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] in _SIGNATURES
+    if not inspect.isfunction(member):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] in _SIGNATURES and signature.return_annotation in (DataFrame, "DataFrame")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -125,7 +126,7 @@ _COMMANDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a strict load was refused."""
+    """Run one command and return the exit status: 1 if a strict load was refused, 2 for a wrong folder."""
     given = _parser().parse_args(arguments)
     if given.command == "queries":
         for name, function in available_queries().items():
@@ -139,6 +140,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(refusal)
         refusal.offending_rows.show(SHOWN_ROWS, truncate=False)
         return 1
+    except FileNotFoundError as missing:
+        print(missing, file=sys.stderr)
+        return 2
     if given.out:
         result.write.parquet(given.out)
     elif result is not None:

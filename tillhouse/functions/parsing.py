@@ -36,7 +36,9 @@ def as_text(column: str) -> Column:
 
 def loosely(column: str) -> Column:
     """The text without surrounding spaces and with A to Z in lower case. Other letters stay as they are."""
-    return F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)
+    text = F.trim(column)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def as_date(column: str) -> Column:

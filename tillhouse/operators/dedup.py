@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.schema import LOAD_ORDER
 
 KEY_HASH = "_key_hash"
@@ -20,7 +21,9 @@ def first_per(rows: DataFrame, *keys: str, unless_in: DataFrame | None = None) -
     """The first row of each key in load order, without the keys of ``unless_in``. Both steps share a shuffle."""
     firsts = _best_per(rows, keys, LOAD_ORDER)
     if unless_in is not None:
-        firsts = firsts.join(with_key_hash(unless_in, keys), [KEY_HASH, *keys], "left_anti")
+        barred = with_key_hash(unless_in, keys).select(KEY_HASH, *keys)
+        barred = F.broadcast(barred) if fits_broadcast(barred) else barred.distinct()
+        firsts = firsts.join(barred, barred.columns, "left_anti")
     return firsts.select(*rows.columns)
 
 

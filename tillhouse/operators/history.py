@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import last_per
+from tillhouse.operators.dedup import KEY_HASH, last_per, with_key_hash
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DIM_CUSTOMER, LOAD_ORDER, OPEN_END, TRACKED_ATTRIBUTES
 from tillhouse.session import empty_frame
@@ -69,9 +69,11 @@ def _without_snapshots_repeating(entries: DataFrame, column: str) -> DataFrame:
 
 def opening_files(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each version, the ``file_name`` of the first snapshot that states it."""
-    statement = [*_DAY, "attributes"]
-    first_stated = _statements(snapshots, "file_name").groupBy(*statement).agg(F.min("file_name").alias("file_name"))
-    return first_stated.join(_starts(versions), statement, "left_semi")
+    statement = [KEY_HASH, *_DAY, *TRACKED_ATTRIBUTES]
+    stated = with_key_hash(snapshots.withColumnRenamed("effective_date", "day"), _DAY)
+    opened = with_key_hash(versions.withColumnRenamed("effective_start_date", "day"), _DAY)
+    first_stated = stated.groupBy(*statement).agg(F.min("file_name").alias("file_name"))
+    return first_stated.join(opened, statement, "left_semi").select("file_name")
 
 
 def conflicting_snapshots(stored: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ MARTS = (SALES_TRENDS, CUSTOMER_SEGMENTS, INVENTORY_ANALYSIS)
 
 def export_marts(warehouse: Warehouse, mart_dir: str) -> None:
     """Bring the rollups up to date and overwrite each mart's folder with sorted CSV part files."""
-    transaction = warehouse.begin()
+    transaction = warehouse.begin(must_exist=True)
     run_together(warehouse.spark, *(partial(_export, transaction, mart, mart_dir) for mart in MARTS))
     transaction.commit()
 

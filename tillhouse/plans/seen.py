@@ -32,7 +32,7 @@ def id_summary(snapshot: Snapshot) -> BloomFilter:
 
 def refresh_id_summary(warehouse: Warehouse) -> BloomFilter:
     """Add the newest facts to the summary. A full one is built anew, with room to grow by half."""
-    transaction = warehouse.begin()
+    transaction = warehouse.begin(must_exist=True)
     recent = transaction.read(FACT_SALES, after=transaction.covered_by(ID_SUMMARY))
     ids = transaction.marks.get(_IDS, 0) + recent.count()
     summary = id_summary(transaction)

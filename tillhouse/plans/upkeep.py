@@ -14,7 +14,7 @@ def compact(warehouse: Warehouse, *more_tables: Table, small_bytes: int = 2**30)
 
     The old folders stay where they are, since readers and adopting warehouses may still be using them.
     """
-    transaction = warehouse.begin()
+    transaction = warehouse.begin(must_exist=True)
     for table in (*APPENDED_TABLES, *more_tables):
         _merge_small_writes(transaction, table, small_bytes)
     transaction.commit()

@@ -41,7 +41,7 @@ def load_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     There may be any number of files: their names stay in DataFrames throughout.
     """
-    transaction = warehouse.begin()
+    transaction = warehouse.begin(must_exist=True)
     with Scratch(warehouse.spark) as scratch:
         files = scratch.keep(pending_uploads(uploads, transaction.ledger))
         records = upload_records(uploads.join(files, "file_path").drop("file_path"))

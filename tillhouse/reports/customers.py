@@ -117,9 +117,10 @@ def group_by_shared_email(people: DataFrame, scratch: Scratch) -> DataFrame:
     # The owners of an address are each linked to the least of them, not to one another.
     shared = owners.groupBy("email").agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("last"))
     hubs = shared.where("a != last").drop("last")
-    links = lookup(owners.distinct(), hubs, "email", spread_by=["customer_id"]).selectExpr("a", "customer_id AS b")
+    spokes = lookup(owners.distinct(), hubs, "email", spread_by=["customer_id"], key_source=owners)
+    links = spokes.selectExpr("a", "customer_id AS b").where("a != b")
 
-    linked = connected_components(links.where("a != b"), scratch).withColumnRenamed("node", "customer_id")
+    linked = connected_components(links, scratch).withColumnRenamed("node", "customer_id")
     groups = linked.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("size"))
     return (
         people.select("customer_id")

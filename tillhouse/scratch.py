@@ -11,7 +11,7 @@ from tillhouse import files
 from tillhouse.session import is_single_process
 
 # A task reads whole row groups. Small ones let the next step share its work out evenly.
-_ROW_GROUP_ROWS = 100_000
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 100_000}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +42,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows once and read them back: lineage is cut, and Catalyst learns their real size."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(path)
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -83,7 +83,7 @@ class DropFolder:
         found = [SourceFile(kind, f"{kind}.csv", f"{self.path}/{kind}.csv") for kind in STATIC_KINDS]
         for static in found:
             if static.name not in names:
-                raise FileNotFoundError(static.path)
+                raise FileNotFoundError(f"{self.path} holds no {static.name}")
         for kind in DAILY_KINDS:
             plain = [name for name in names if fnmatchcase(name, f"{kind}_*.csv")]
             found += [SourceFile(kind, name, f"{self.path}/{name}") for name in plain]

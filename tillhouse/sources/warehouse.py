@@ -190,8 +190,12 @@ class Warehouse:
         state = json.loads(files.read_text(self.spark, _commit_file(self.root, version))) if version else {}
         return Snapshot(self.spark, self.root, version, **state)
 
-    def begin(self) -> Transaction:
-        return Transaction(**vars(self.snapshot()))
+    def begin(self, *, must_exist: bool = False) -> Transaction:
+        """Jobs that depend on stored rows say ``must_exist``, so that a mistyped path fails them."""
+        latest = self.snapshot()
+        if must_exist and not latest.version:
+            raise FileNotFoundError(f"{self.root} holds no warehouse")
+        return Transaction(**vars(latest))
 
     def adopt(self, original: Snapshot, *tables: Table) -> None:
         """Start an empty warehouse as a copy of some or all tables of another, without moving any data.
@@ -216,6 +220,8 @@ def open_warehouse(spark: SparkSession, path: str) -> Snapshot:
     committed = Warehouse(spark, path).snapshot()
     if committed.version:
         return committed
+    if not any(files.exists(spark, f"{path}/{name}.parquet") for name in EXTRACT_NAMES.values()):
+        raise FileNotFoundError(f"{path} holds neither a warehouse nor an extract")
     folders = {table.name: [f"{name}.parquet"] for table, name in EXTRACT_NAMES.items()}
     return Snapshot(spark, path, folders=folders, money=EXTRACT_MONEY)
 

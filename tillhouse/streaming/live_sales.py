@@ -24,7 +24,7 @@ from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.validation import UNKNOWN_CUSTOMER, Dimensions, judge_sales, valid
 from tillhouse.plans.sales import append_rejections
 from tillhouse.plans.seen import seen_before
-from tillhouse.schema import FACT_SALES, LOAD_ORDER, Table, typed
+from tillhouse.schema import FACT_SALES, LOAD_ORDER, SALES_FIELDS, Table, typed
 from tillhouse.scratch import Scratch
 from tillhouse.session import empty_frame, run_together
 from tillhouse.sources.drop import source_columns
@@ -80,18 +80,23 @@ class LiveSales:
 
     def _apply(self, transaction: Transaction, batch: DataFrame, patience: int, scratch: Scratch) -> None:
         rows = transaction.read(WAITING_SALES).unionByName(batch.withColumn("batches_waited", F.lit(0)))
-        judged = scratch.keep(self._judge(rows.withColumn("source_row", F.struct(*rows.columns))))
+        judged = scratch.keep(self._judge(rows))
         undecided = F.expr(f"reason <=> '{UNKNOWN_CUSTOMER}' AND batches_waited < {patience}")
-        contenders = judged.where(F.col("reason").isNull() | undecided).drop("source_row")
+        contenders = judged.where(F.col("reason").isNull() | undecided)
         firsts = scratch.keep(first_unseen(contenders, seen_before(transaction, ACCEPTED_SALES, contenders, scratch)))
 
         blocked = firsts.where(undecided).select("transaction_id")
         held_back = lookup(valid(judged), blocked, "transaction_id", "left_semi", spread_by=LOAD_ORDER)
-        waiting = judged.where(undecided).unionByName(first_per(held_back, "transaction_id")).select("source_row.*")
-        waiting = waiting.withColumn("batches_waited", F.col("batches_waited") + 1)
+        waiting = judged.where(undecided).unionByName(first_per(held_back, "transaction_id"))
         run_together(
             self.store.spark,
             lambda: transaction.append(ACCEPTED_SALES, with_measures(valid(firsts)).select(*ACCEPTED_SALES.columns)),
-            lambda: transaction.replace(WAITING_SALES, waiting),
+            lambda: transaction.replace(WAITING_SALES, _for_next_batch(waiting)),
             lambda: append_rejections(transaction, judged.where(~undecided), LoadOrder.of(judged)),
         )
+
+
+def _for_next_batch(waiting: DataFrame) -> DataFrame:
+    """Turn judged sales back into source rows. All their values were readable, so the text loses nothing."""
+    fields = (f"string({name}) AS {name}" for name in SALES_FIELDS)
+    return waiting.selectExpr(*fields, *LOAD_ORDER, "batches_waited + 1 AS batches_waited")
