@@ -78,8 +78,8 @@ def test_the_as_of_join_finds_the_latest_start_that_holds_the_day(spark, either_
 
 def test_a_very_long_history_is_not_probed_version_by_version(spark):
     versions = [("C1", day(n), day(n), n) for n in range(MAX_PROBED_VERSIONS + 1)]
-    assert Timeline.of_history(small_frame(spark, versions[:-1], HISTORY)).compact
-    assert not Timeline.of_history(small_frame(spark, versions, HISTORY)).compact
+    assert Timeline.of_history(small_frame(spark, versions[:-1], HISTORY)).broadcastable
+    assert not Timeline.of_history(small_frame(spark, versions, HISTORY)).broadcastable
 
 
 @pytest.mark.parametrize("pick", [first_per, last_per])

@@ -82,7 +82,7 @@ def test_lapsed_customers_mostly_score_higher(spark, sample_dir):
 def test_lapse_scores_do_not_see_who_came_back(spark, odd_dir, tmp_path):
     folders = odd_dir, without_latest_facts(tmp_path, 56)
     seeing, blind = ([row[-1] for row in rows_of(shoppers.lapse_prediction(spark, folder))] for folder in folders)
-    assert seeing == pytest.approx(blind, abs=1e-9)
+    assert seeing == blind
     assert seeing and all(0 <= score <= 1 for score in seeing)
 
 

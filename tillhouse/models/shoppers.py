@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,16 +103,11 @@ def lapse_prediction(spark: SparkSession, warehouse_dir: str, horizon_days: int
             _habit(horizon_days, horizon_days).alias("now"), _habit(2 * horizon_days, horizon_days).alias("earlier")
         )
     )
-    training, customers = (
-        habits.select("customer_id", f"{moment}.*").where("visits > 0").withColumn("features", _habit_features())
-        for moment in ("earlier", "now")
-    )
+    training, customers = (habits.select("customer_id", f"{when}.*").where("visits > 0") for when in ("earlier", "now"))
     examples, lapses = training.selectExpr("count(*)", "count_if(lapsed)").first()
     if lapses in (0, examples):
         return customers.select("customer_id", "lapsed", F.lit((lapses + 1) / (examples + 2)).alias("lapse_score"))
-    model = LogisticRegression(regParam=1e-3, maxIter=25).fit(training.withColumn("label", F.expr("double(lapsed)")))
-    lapse_score = vector_to_array("probability")[1].alias("lapse_score")
-    return model.transform(customers).select("customer_id", "lapsed", lapse_score)
+    return customers.select("customer_id", "lapsed", _fitted_lapse_chance(training).alias("lapse_score"))
 
 
 def _habit(days_ago: int, horizon_days: int) -> Column:
@@ -128,7 +123,13 @@ def _habit(days_ago: int, horizon_days: int) -> Column:
     )
 
 
-def _habit_features() -> Column:
+def _fitted_lapse_chance(training: DataFrame) -> Column:
     # The last one is the number of visits missed while idle, at the customer's usual pace.
     measures = ("visits", "recent_visits", "idle_days", "known_days", "idle_days * visits / (known_days + 1)")
-    return array_to_vector(F.expr(f"array({', '.join(f'log1p({measure})' for measure in measures)})"))
+    features = [F.log1p(F.expr(measure)) for measure in measures]
+    examples = training.select(array_to_vector(F.array(features)).alias("features"), F.expr("double(lapsed) AS label"))
+    model = LogisticRegression(regParam=1e-3, maxIter=25).fit(examples)
+    # The last digits of the weights depend on the order in which tasks finish. Without them, scores repeat.
+    intercept, *weights = (round(float(weight), 4) for weight in (model.intercept, *model.coefficients.toArray()))
+    log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))

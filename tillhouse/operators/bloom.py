@@ -18,6 +18,7 @@ BLOCK_BYTES = 8 * (1 + len(WORDS))
 
 
 def blocks_for(capacity: int) -> int:
+    """How many blocks a filter needs to hold so many values."""
     return capacity // VALUES_PER_BLOCK + 1
 
 
@@ -31,6 +32,8 @@ def _bit(word: int) -> str:
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """``table`` has a row for each of the ``blocks`` in which some bit is set."""
+
     table: DataFrame
     blocks: int
 

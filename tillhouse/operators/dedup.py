@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.schema import LOAD_ORDER
 
 KEY_HASH = "_key_hash"
@@ -21,13 +20,14 @@ def first_per(rows: DataFrame, *keys: str, unless_in: DataFrame | None = None) -
     """The first row of each key in load order, without the keys of ``unless_in``. Both steps share a shuffle."""
     firsts = _best_per(rows, keys, LOAD_ORDER)
     if unless_in is not None:
-        barred = with_key_hash(unless_in, keys).select(KEY_HASH, *keys)
-        barred = F.broadcast(barred) if fits_broadcast(barred) else barred.distinct()
-        firsts = firsts.join(barred, barred.columns, "left_anti")
+        barred = with_key_hash(unless_in, keys).select(KEY_HASH, *keys).distinct()
+        # The rows are already partitioned and sorted for this join, so a broadcast would save nothing.
+        firsts = firsts.join(barred.hint("merge"), barred.columns, "left_anti")
     return firsts.select(*rows.columns)
 
 
 def last_per(rows: DataFrame, *keys: str, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """The row of each key that is greatest by ``order``."""
     return _best_per(rows, keys, [f"{column} DESC" for column in order]).drop(KEY_HASH)
 
 

@@ -22,18 +22,18 @@ class Timeline:
     """Ranges of days per customer that never overlap, with the values that hold during each.
 
     ``ranges`` has ``customer_id``, ``valid_from`` and ``valid_to`` (both inclusive) and the values.
-    ``compact`` says that they have been found small and short enough to broadcast.
+    ``broadcastable`` says that they have been found small and short enough to broadcast.
     """
 
     ranges: DataFrame
-    compact: bool = False
+    broadcastable: bool = False
 
     @classmethod
     def of_history(cls, history: DataFrame, *values: str) -> Timeline:
         """The timeline of a type 2 history. Its values are ``customer_start`` and the given columns."""
         # A range begins only where a version starts or ends, so the size of the versions bounds theirs.
         versions = history.select("customer_id", "effective_start_date", "effective_end_date", *values)
-        return cls(winning_ranges(history, *values), is_compact(versions))
+        return cls(winning_ranges(history, *values), is_broadcastable(versions))
 
     @classmethod
     def of_first_days(cls, snapshots: DataFrame) -> Timeline:
@@ -51,7 +51,7 @@ class Timeline:
         ``spread_by`` and ``key_source`` are as in ``lookup``.
         """
         values = ["valid_from", *(column for column in self.ranges.columns if column not in _BOUNDS)]
-        if self.compact:
+        if self.broadcastable:
             ranges = F.broadcast(self.ranges.withColumnRenamed("customer_id", "_customer"))
             holds = F.expr(f"customer_id = _customer AND {day} >= valid_from AND {day} <= valid_to")
             return rows.join(ranges, holds, "left").drop("_customer", "valid_to")
@@ -74,7 +74,7 @@ class Timeline:
         )
 
 
-def is_compact(versions: DataFrame) -> bool:
+def is_broadcastable(versions: DataFrame) -> bool:
     """Whether rows per customer are small enough to broadcast and few enough to probe one by one."""
     too_long = versions.groupBy("customer_id").count().where(f"count > {MAX_PROBED_VERSIONS}")
     return fits_broadcast(versions) and too_long.isEmpty()

@@ -110,8 +110,10 @@ def judge_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def valid(judged: DataFrame) -> DataFrame:
+    """The judged sales that break no rule, repeats included."""
     return judged.where("reason IS NULL")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
+    """Where each of the other sales stands, with its transaction id and reason."""
     return judged.where("reason IS NOT NULL").select(*LOAD_ORDER, "transaction_id", "reason")

@@ -28,19 +28,24 @@ from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
 def sales_trends(star: Snapshot) -> DataFrame:
+    """Units, net sales and margin per day and region. A store that changes region takes its past along."""
     return add_up(store_day_totals(star), "full_date", "region").drop("transactions")
 
 
 def customer_segments(star: Snapshot) -> DataFrame:
+    """Distinct buyers, net sales and the average sale per segment and tier at the time of sale."""
     groups = buyer_totals(star, "segment", "loyalty_tier")
     return groups.withColumn("avg_transaction_value", mean_in_cents("net_sales", "transactions")).drop("transactions")
 
 
 def inventory_analysis(star: Snapshot) -> DataFrame:
+    """Units, net sales and margin per category and product name. Products that share both are merged."""
     return add_up(product_totals(star), "category", "product_name").drop("transactions")
 
 
 class Mart(NamedTuple):
+    """An export: its columns, the rollup that it is built from, and the order of its rows."""
+
     table: Table
     rollup: Table
     build: Callable[[Snapshot], DataFrame]

@@ -34,6 +34,7 @@ def trend_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def apply_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
+    """The mart after the inserts, updates and deletes of ``trend_changes``."""
     untouched = mart.join(changes, _KEYS, "left_anti")
     return untouched.unionByName(changes.where("action != 'delete'").select(*mart.columns))
 

@@ -46,6 +46,7 @@ def read_rollup(star: Snapshot, rollup: Table) -> DataFrame:
 
 
 def refresh_rollup(transaction: Transaction, rollup: Table) -> None:
+    """Store a rollup anew if facts have been appended since it was last stored."""
     if not transaction.is_up_to_date(rollup):
         transaction.replace_summary(rollup, read_rollup(transaction, rollup))
 

@@ -33,6 +33,7 @@ class LoadedSales(NamedTuple):
 
 
 def stored_dimensions(snapshot: Snapshot) -> Dimensions:
+    """The warehouse's stores, products and customer versions, ready for checking sales against."""
     return Dimensions.of_tables(snapshot.stores, snapshot.products, snapshot.customers)
 
 
@@ -54,6 +55,7 @@ def append_facts(transaction: Transaction, judged: DataFrame, order: LoadOrder,
 
 
 def append_rejections(transaction: Transaction, judged: DataFrame, order: LoadOrder) -> DataFrame:
+    """Store every sale that breaks a rule, with an id that rises in load order."""
     numbered = order.number(rejected(judged), REJECTIONS.key, transaction.last_key(REJECTIONS))
     return transaction.append(REJECTIONS, numbered.withColumn("rejected_at", transaction.stamp))
 
@@ -64,6 +66,7 @@ def extend_dates(transaction: Transaction, judged: DataFrame) -> DataFrame:
 
 
 def load_sales(transaction: Transaction, sales: DataFrame, dimensions: Dimensions, scratch: Scratch) -> LoadedSales:
+    """Judge source rows, and append the facts, rejections and dates that they give."""
     judged = judge_once(sales, dimensions, scratch)
     order = LoadOrder.of(judged)
     facts, rejections, _ = run_together(

@@ -1,5 +1,6 @@
 """Dry runs of the jobs that write: what would this drop do to this warehouse?
 
-Each function takes a folder with an archived drop and a warehouse extract, runs the real job on a
-copy in scratch storage, and returns what the job wrote. The folder itself is only read.
+Each function takes a capture, which is a folder with an archived drop and a warehouse or an extract.
+It runs the real job on a copy in scratch storage, and returns what the job wrote. The folder
+itself is only read.
 """

@@ -39,6 +39,8 @@ def _all_files(rows: DataFrame, kind: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DropArchive:
+    """The archive in one folder. A load can read it directly, or restore it as CSV files first."""
+
     spark: SparkSession
     path: str
 

@@ -47,6 +47,8 @@ class Drop:
 
 
 class DropSource(Protocol):
+    """Anything that a load can take its rows from."""
+
     def read(self, scratch: Scratch, ledger: DataFrame | None = None) -> Drop:
         """Read the drop, skipping the customer and sales files that the ledger names."""
 
@@ -58,6 +60,7 @@ class SourceFile(NamedTuple):
 
 
 def source_columns(kind: str) -> dict[str, str]:
+    """The columns and types in which the rows of one kind of file are read."""
     return {**typed("string", *SOURCE_FIELDS[kind], "file_name"), "line_no": "bigint"}
 
 
@@ -75,6 +78,8 @@ def pending(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DropFolder:
+    """A folder of CSV files. Those that the ledger names are never opened."""
+
     spark: SparkSession
     path: str
 
