@@ -60,11 +60,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. An existing file is never replaced."""
     file_system, target = locate(spark, path)
     with closing(file_system.create(target, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 VALUES_PER_BLOCK = 32
 WORDS = tuple(f"word_{i}" for i in range(8))
 BLOCK_BYTES = 8 * (1 + len(WORDS))
+# A broadcast filter never outgrows this. With more values than it has room for, it just passes more rows.
+_BROADCAST_BLOCKS = (64 << 20) // BLOCK_BYTES
 
 
 def blocks_for(capacity: int) -> int:
@@ -30,6 +32,9 @@ def _bit(word: int) -> str:
     return f"shiftleft(1L, int(shiftrightunsigned(_bits, {6 * word}) & 63))"
 
 
+_ALL_BITS_SET = " AND ".join(f"({word} & {_bit(i)}) != 0" for i, word in enumerate(WORDS))
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """``table`` has a row for each of the ``blocks`` in which some bit is set."""
@@ -42,6 +47,12 @@ class BloomFilter:
         words = [F.expr(f"bit_or({_bit(i)}) AS {word}") for i, word in enumerate(WORDS)]
         return cls(rows.withColumns(_hashes(column, blocks)).groupBy("block").agg(*words), blocks)
 
+    @classmethod
+    def broadcast(cls, rows: DataFrame, column: str) -> BloomFilter:
+        """A filter of at most 64 MB, which screens other rows where they lie, without a shuffle."""
+        blocks = min(blocks_for(rows.count()), _BROADCAST_BLOCKS)
+        return cls(F.broadcast(cls.of(rows, column, blocks).table), blocks)
+
     def extended(self, rows: DataFrame, column: str) -> BloomFilter:
         """The filter with more values in it."""
         both = self.table.unionByName(BloomFilter.of(rows, column, self.blocks).table)
@@ -49,6 +60,10 @@ class BloomFilter:
 
     def screen(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose value may be in the filter. Every row whose value is in it is among them."""
-        all_set = " AND ".join(f"({word} & {_bit(i)}) != 0" for i, word in enumerate(WORDS))
         probes = rows.withColumns(_hashes(column, self.blocks))
-        return probes.join(self.table, "block").where(all_set).select(*rows.columns)
+        return probes.join(self.table, "block").where(_ALL_BITS_SET).select(*rows.columns)
+
+    def clear(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that ``screen`` leaves out. None of their values is in the filter."""
+        probes = rows.withColumns(_hashes(column, self.blocks))
+        return probes.join(self.table, "block", "left").where(f"({_ALL_BITS_SET}) IS NOT TRUE").select(*rows.columns)
