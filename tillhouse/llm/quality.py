@@ -47,18 +47,21 @@ def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
     both = ", ".join(f"sequence(triples[{i}].start, triples[{i}].start + 2)" for i in ("i - 1", "i"))
     covered = F.expr(f"flatten(transform(filter(triples.start, i -> {as_before}), i -> concat({both})))")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
+    # The little that is left without plain letters and white space is quick to go through three times.
+    unusual = F.regexp_replace("text", r"[a-z \t\n\x0B\f\r]+", "")
+    parts = F.struct(lines.alias("lines"), F.expr(triples).alias("triples"), unusual.alias("unusual"))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("unusual", F.lit(r"[^\p{L}\p{M}]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(covered)),
     }
     return (
-        counted.select("*", once(F.struct(lines.alias("lines"), F.expr(triples).alias("triples"))).alias("parts"))
+        counted.select("*", once(parts).alias("parts"))
         .select(*counted.columns, "parts.*")
         .select(*keep, *(count.cast("long").alias(name) for name, count in counts.items()))
     )
