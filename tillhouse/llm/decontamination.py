@@ -2,8 +2,11 @@
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case, so punctuation
 and layout cannot hide a passage. A *window* is any ``width`` consecutive words of a benchmark item, or
-all the words of a shorter item. The hashes of all windows are broadcast, each stretch of the corpus is
-held against them where it lies, and only the hits go on to be verified word for word.
+all the words of a shorter item.
+
+The corpus is scanned where it lies, against a broadcast set of n-gram hashes, and only the hits go on to
+be verified word for word. Five consecutive windows of ten words all contain the same six, their *core*.
+So the set holds every such n-gram of the benchmark, and one probe rules out five windows, missing none.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from tillhouse.llm.corpus import identity, once, whole_text, with_findings, with
 from tillhouse.scratch import Scratch
 
 WIDTH = 10
-# Some 400 MB as a hash table. With more windows, the stretches of the corpus are shuffled to them instead.
+# Some 400 MB as a hash table. With more windows, the segments of the corpus are shuffled to them instead.
 BROADCAST_WINDOWS = 16_000_000
 
 _WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 _GAP = r"[^0-9A-Za-z\x80-\x{10FFFF}]*"
-# Texts are scanned in overlapping segments, so that a row stays small however long its text is.
-_SEGMENT_WORDS = 256
+# For windows of a given length: how many of them one probe stands for, and the words in their core.
+_STRIDE = "shiftright(length + 1, 1)"
+_CORE = f"(length - {_STRIDE} + 1)"
 
 
 def contamination(
@@ -69,33 +73,35 @@ def cut_contaminated(
 
 
 def _words() -> Column:
-    """``lower`` is much quicker than ``translate``, and does the same to a text that is all ASCII."""
-    text = whole_text()
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
-    return once(F.regexp_extract_all(lowered, F.lit(_WORD), 0)).alias("words")
-
-
-def _stretches(texts: DataFrame, key: str) -> DataFrame:
-    """For rows with ``words`` and a ``length``, each stretch of so many: its ``start``, and ``place`` in a segment."""
-    segments = (
-        f"transform(sequence(1, size(words) - length + 1, {_SEGMENT_WORDS}),"
-        f" first -> slice(words, first, {_SEGMENT_WORDS} + length - 1))"
-    )
-    return (
-        texts.where("length BETWEEN 1 AND size(words)")
-        .selectExpr(key, "length", f"posexplode({segments}) AS (segment, words)")
-        .selectExpr("*", "explode(sequence(0, size(words) - length)) AS place")
-        .withColumn("start", F.expr(f"segment * {_SEGMENT_WORDS} + place"))
-    )
+    """``lower`` is much quicker than ``translate``, and does the same to a text that is all ASCII.
+
+    Inside a lambda, this work stays out of the generated method of the scan, which would grow too large to compile.
+    """
 
+    def split(text: Column) -> Column:
+        translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+        lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+        return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
-def _hash(width: int) -> Column:
-    return F.xxhash64(*(F.expr(f"if({ahead} < length, words[place + {ahead}], NULL)") for ahead in range(width)))
+    return F.explode(F.transform(F.array(whole_text()), split)).alias("words")
 
 
-def _spelled() -> Column:
-    return F.expr("array_join(slice(words, place + 1, length), ' ') AS window")
+def _windows(texts: DataFrame) -> DataFrame:
+    """For rows with ``words`` and a ``length``, each run of so many ``words`` and its ``place`` among them."""
+    places = texts.withColumn("place", F.expr("explode(sequence(0, size(words) - length))"))
+    return places.withColumn("words", F.expr("slice(words, place + 1, length)"))
+
+
+def _segments(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """The ``words`` of each few windows with a common ``core``, and the number of the ``first`` of them."""
+    return (
+        docs.select(identity(), _words())
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .where("length <= size(words)")
+        .withColumn("first", F.expr(f"explode(sequence(0, size(words) - length, {_STRIDE}))"))
+        .withColumn("core", F.expr(f"xxhash64(slice(words, first + {_STRIDE}, {_CORE}))"))
+        .withColumn("words", F.expr(f"slice(words, first + 1, length + {_STRIDE} - 1)"))
+    )
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_windows: int) -> DataFrame:
@@ -104,20 +110,21 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_windows:
         raise ValueError("a window must have at least one word")
     spark = docs.sparkSession
     items = benchmark.select("item_id", _words()).withColumn("length", F.least(F.size("words"), F.lit(width)))
+    spelled = F.array_join("words", " ").alias("window")
     with Scratch(spark) as scratch:
         windows = scratch.keep(
-            _stretches(items, "item_id")
-            .groupBy(_spelled(), _hash(width).alias("hash"), "length")
+            _windows(items.where("length > 0"))
+            .groupBy(spelled, "length")
             .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
         )
         per_length = dict(windows.groupBy("length").count().collect())
-        lengths = F.lit(sorted(per_length)).cast("array<int>")
-        stretches = _stretches(docs.select(identity(), _words()).withColumn("length", F.explode(lengths)), "identity")
-        if sum(per_length.values()) <= broadcast_windows:
-            hashes = F.broadcast(windows.select("hash"))
-            stretches = stretches.join(hashes, _hash(width) == F.col("hash"), "left_semi")
-        suspects = stretches.select("identity", "start", _spelled())
-        return Scratch(spark).keep(_summarise(suspects.join(windows, "window")))
+        cores = windows.selectExpr("*", f"explode(sequence(1, {_STRIDE})) AS first").selectExpr(
+            f"xxhash64(slice(split(window, ' '), first, {_CORE})) AS core"
+        )
+        cores = F.broadcast(cores.distinct()) if sum(per_length.values()) <= broadcast_windows else cores.distinct()
+        suspects = scratch.keep(_segments(docs, sorted(per_length)).join(cores, "core"))
+        candidates = _windows(suspects).select("identity", F.expr("first + place AS start"), spelled)
+        return Scratch(spark).keep(_summarise(candidates.join(windows, "window")))
 
 
 def _summarise(verified: DataFrame) -> DataFrame:
