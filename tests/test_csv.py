@@ -11,11 +11,10 @@ import pytest
 from tests.support import in_order, rows_of, settings, write_source_file
 from tillhouse.schema import SOURCE_FIELDS
 from tillhouse.session import small_frame
-from tillhouse.sources import csv_line_breaks
 from tillhouse.sources.archive import UPLOADS, DropArchive
 from tillhouse.sources.csv_export import csv_writer, read_export
 from tillhouse.sources.drop import DropFolder
-from tillhouse.sources.uploads import upload_records
+from tillhouse.sources.uploads import read_upload_folder, upload_records
 
 VALUES = ["", "plain", " padded ", "a,b", '"', '""', 'x"y', "\\", '\\"', "\n", "a\n\nb", '",\n"', "a\r\nb", "é😀", "#"]
 
@@ -33,7 +32,7 @@ def random_file(kind: str, seed: int) -> str:
     rng = random.Random(seed)
     names = rng.sample(SOURCE_FIELDS[kind], len(SOURCE_FIELDS[kind]) - 1)
     header = [*names, names[0], "free\ntext"]
-    line_end = rng.choice(["\n", "\r\n"])
+    line_end = ["\n", "\r\n", "\r"][seed % 3]
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(header)
@@ -104,11 +103,30 @@ def test_a_byte_order_mark_is_not_part_of_the_header(spark, scratch, drop):
     assert rows_of(DropFolder(spark, str(drop)).read(scratch).sales, "transaction_id") == [("T1",)]
 
 
-def test_a_quote_that_never_closes_fails_the_read(spark, scratch, drop, monkeypatch):
-    monkeypatch.setattr(csv_line_breaks, "MAX_RECORD_LINES", 5)
-    (drop / "sales_1.csv").write_text('transaction_id\nT1\n"T2\n' + "T3\n" * 20)
-    with pytest.raises(Exception, match="unclosed quote in sales_1.csv at line 3"):
-        DropFolder(spark, str(drop)).read(scratch)
+def test_a_stray_quote_costs_its_own_record_however_many_lines_follow(spark, scratch, drop):
+    endings = {"sales_short.csv": (10, ""), "sales_long.csv": (200_000, ""), "sales_quoted.csv": (10, '"T\n4"\n')}
+    for name, (lines, last) in endings.items():
+        (drop / name).write_text('transaction_id\nT1\n"T2\n' + "T3\n" * lines + last)
+    sales = DropFolder(spark, str(drop)).read(scratch).sales
+    counted = sales.groupBy("file_name", "transaction_id").count()
+    expected = [(name, *pair) for name, (lines, _) in endings.items() for pair in [("T1", 1), (None, 1), ("T3", lines)]]
+    assert rows_of(counted) == in_order([*expected, ("sales_quoted.csv", "T\n4", 1)])
+    assert rows_of(sales.where("transaction_id IS NULL"), "line_no") == [(3,)] * 3
+
+
+def test_a_file_may_end_its_lines_in_any_way(spark, scratch, drop):
+    (drop / "sales_1.csv").write_bytes(b"transaction_id\rT1\rT2\r\nT3\n\rT4\r")
+    read = DropFolder(spark, str(drop)).read(scratch)
+    assert rows_of(read.sales, "line_no", "transaction_id") == [(2, "T1"), (3, "T2"), (4, "T3"), (6, "T4")]
+
+
+def test_an_upload_folder_gives_empty_files_and_those_in_hidden_folders(spark, tmp_path):
+    texts = {"a/sales_u.csv": "", "b/sales_u.csv": "x\n", "_s9/sales_h.csv": "y\r\n", "a/.old [1]/sales_o.csv": "z"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    expected = {f"file:{tmp_path}/{name}": text for name, text in texts.items()}
+    assert rows_of(read_upload_folder(spark, str(tmp_path))) == sorted(expected.items())
 
 
 def test_a_drop_needs_its_store_and_product_files(spark, scratch, tmp_path):

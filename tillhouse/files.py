@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from datetime import datetime, timezone
 
@@ -41,6 +43,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def literal(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many levels below the root of its file system a location lies."""
     return locate(spark, qualified(spark, path))[1].depth()
@@ -54,6 +61,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(target))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The absolute location and the size of every file below a folder, hidden and empty ones too."""
+    file_system, target = locate(spark, folder)
+    for entry in file_system.listStatus(target):
+        if entry.isDirectory():
+            yield from walk(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toString(), entry.getLen()
+
+
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    file_system, target = locate(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, target = locate(spark, path)
     with closing(file_system.open(target)) as stream:

@@ -48,6 +48,11 @@ def ends_inside_quotes(line: str, *, starts_inside: bool = False) -> Column:
     return F.expr(rf"""contains({text}, '"') AND {text} RLIKE r'^(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z'""")
 
 
+def cannot_continue_quotes(line: str) -> Column:
+    """Whether a quoted field that ran into this line would be closed in the middle of a value."""
+    return F.expr(f"""{line} RLIKE r'^{_QUOTED_TEXT}"[^,]'""")
+
+
 def field_positions(header: str, names: Sequence[str]) -> list[Column]:
     """For each name its index in a header array: the last if it is doubled, null if it is absent."""
     return [

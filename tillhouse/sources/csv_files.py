@@ -5,25 +5,29 @@ whole file to one task if fields may hold line breaks. Here files are scanned as
 split. The lines are landed once in scratch storage, since a second scan could split the files
 differently or find them changed. A table with one row per split then tells each line its number and
 its file's header.
+
+A line ends in LF, CRLF or CR. A record whose quote is never closed is its first line alone, and has
+no values, so a load rejects it or sets it aside under that line number. The lines after it are read as usual.
 """
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import files
 from tillhouse.functions.csv_text import csv_fields, ends_inside_quotes, field_positions, named_fields
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.csv_line_breaks import SPLIT, continued_records
 
-# Each split takes a file name and a few numbers. This many are 128 TB of text; beyond that, the lines are shuffled.
-MAX_BROADCAST_SPLITS = 1_000_000
+_SNIFFED_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,23 +49,23 @@ class CsvFiles:
         """
         scans = (partial(_land_lines, kind, paths, scratch) for kind, paths in paths_by_kind.items() if paths)
         lines = reduce(DataFrame.union, run_together(scratch.spark, *scans))
-        landed = cls(lines.drop("path"), scratch.keep(_describe_splits(lines, file_name)))
-        splits, has_line_breaks = landed.splits.selectExpr("count(*)", "bool_or(has_line_breaks)").first()
-        if has_line_breaks:
-            landed = landed._mended(scratch)
-        return cls(landed.records, F.broadcast(landed.splits)) if splits <= MAX_BROADCAST_SPLITS else landed
+        splits = scratch.keep(_describe_splits(lines, file_name))
+        with_breaks = splits.where("has_line_breaks AND split_start = 0")
+        if not (parts := with_breaks.select("kind", "path").collect()):
+            return cls(lines.drop("path"), splits.drop("kind", "path"))
+        lines = lines.join(with_breaks, "part", "left_anti").unionByName(_land_with_line_ends(parts, scratch))
+        splits = scratch.keep(_describe_splits(lines, file_name))
+        return cls(lines.drop("path"), splits.drop("kind", "path"))._mended(scratch)
 
     def rows(self, kind: str, names: Sequence[str]) -> DataFrame:
         """One row per data record of one kind: the named fields as text, ``file_name`` and ``line_no``."""
-        layouts = self.splits.withColumn("fields", _line_fields("header")).select(
+        layouts = self.splits.withColumn("fields", csv_fields("header")).select(
             *SPLIT, "file_name", "line_offset", "header_line", *field_positions("fields", names)
         )
-        # Catalyst copies a deterministic expression into each filter on it, which would cut a record many times.
-        fields = F.when(F.spark_partition_id() >= 0, _line_fields("text"))
         return (
             _numbered(self.records.where(F.col("kind") == kind), layouts)
-            .where(r"line_no > header_line AND text NOT IN ('', '\r')")
-            .withColumn("fields", fields)
+            .where("line_no > header_line AND text != ''")
+            .withColumn("fields", F.when(~ends_inside_quotes("text"), csv_fields("text")))
             .select(*named_fields("fields", names), "file_name", "line_no")
         )
 
@@ -69,27 +73,48 @@ class CsvFiles:
         """Put each record that holds line breaks in the place of its lines. It may be a header."""
         whole = continued_records(_numbered(self.records, self.splits.where("has_line_breaks")), scratch)
         pieces = whole.select("part", F.explode("positions").alias("position"))
-        records = self.records.join(pieces, pieces.columns, "left_anti")
+        records = self.records.drop("line_end").join(pieces, pieces.columns, "left_anti")
         records = records.unionByName(whole.select(*records.columns))
         headers = whole.where("line_no = header_line").select("part", "text")
         splits = self.splits.join(headers, "part", "left").withColumn("header", F.coalesce("text", "header"))
         return CsvFiles(records, scratch.keep(splits.drop("text")))
 
 
-def _land_lines(kind: str, paths: Sequence[str], scratch: Scratch) -> DataFrame:
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    lines = scratch.spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+def _scan(paths: Sequence[str], scratch: Scratch, separator: str | None = None) -> DataFrame:
+    literal_paths = list(map(files.literal, paths))
+    return scratch.spark.read.text(literal_paths, lineSep=separator, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "xxhash64(_metadata.file_path) AS part",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
         "value AS text",
     )
-    return scratch.keep(lines).withColumn("kind", F.lit(kind))
+
+
+def _land_lines(kind: str, paths: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Spark takes any line end here, but does not say which it was."""
+    lines = _scan(paths, scratch).withColumn("position", F.monotonically_increasing_id())
+    return scratch.keep(lines).selectExpr("*", f"'{kind}' AS kind", "'' AS line_end")
+
+
+def _land_with_line_ends(parts: Sequence[tuple[str, str]], scratch: Scratch) -> DataFrame:
+    """Read part files again whose line ends may belong to values. Each is split at its most common one."""
+    paths = defaultdict(list)
+    for kind, uri in parts:
+        start = files.read_start(scratch.spark, unquote(uri), _SNIFFED_BYTES)
+        paths[kind, "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"].append(unquote(uri))
+
+    def land(kind: str, separator: str) -> DataFrame:
+        ended = F.regexp_extract_all(F.concat("text", F.lit(separator)), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
+        lines = _scan(paths[kind, separator], scratch, separator).select("path", *SPLIT, F.explode(ended).alias("line"))
+        text = r"trim(TRAILING '\r\n' FROM line) AS text", "substr(line, length(text) + 1) AS line_end"
+        numbered = lines.selectExpr("path", *SPLIT, *text, "monotonically_increasing_id() AS position")
+        return scratch.keep(numbered).withColumn("kind", F.lit(kind))
+
+    return reduce(DataFrame.union, run_together(scratch.spark, *(partial(land, *group) for group in paths)))
 
 
 def _describe_splits(lines: DataFrame, file_name: Column) -> DataFrame:
-    splits = lines.groupBy(*SPLIT, "path").agg(
+    splits = lines.groupBy(*SPLIT, "kind", "path").agg(
         F.expr("min(position) AS first_position"),
         F.expr("count(*) AS lines"),
         F.expr("min_by(CASE WHEN split_start = 0 THEN text END, position) AS header"),
@@ -101,10 +126,11 @@ def _describe_splits(lines: DataFrame, file_name: Column) -> DataFrame:
     in_part = "OVER (PARTITION BY file_name, part)"
     return splits.withColumn("file_name", file_name).withColumn("lines_so_far", F.expr(lines_so_far)).selectExpr(
         *SPLIT,
+        "kind",
+        "path",
         "file_name",
         "lines_so_far - lines + 1 - first_position AS line_offset",
         f"min(lines_so_far - lines + 1) {in_part} AS header_line",
-        f"max(lines_so_far) {in_part} AS last_line",
         f"max(header) {in_part} AS header",
         f"max(has_line_breaks) {in_part} AS has_line_breaks",
     )
@@ -112,7 +138,3 @@ def _describe_splits(lines: DataFrame, file_name: Column) -> DataFrame:
 
 def _numbered(records: DataFrame, splits: DataFrame) -> DataFrame:
     return records.join(splits, SPLIT).withColumn("line_no", F.expr("position + line_offset"))
-
-
-def _line_fields(line: str) -> Column:
-    return csv_fields(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")

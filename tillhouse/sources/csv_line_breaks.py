@@ -11,15 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import ends_inside_quotes
+from tillhouse.functions.csv_text import cannot_continue_quotes, ends_inside_quotes
 from tillhouse.scratch import Scratch
 
 # A split is the range of bytes that one task reads from one part file.
 SPLIT = ["part", "split_start"]
 
-# A quote that is never closed would swallow the rest of its file. Beyond this, the read fails instead.
-MAX_RECORD_LINES = 100_000
-
 
 def continued_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The first line of each such record, with the whole ``text`` and the ``positions`` of all its lines."""
@@ -28,7 +25,7 @@ def continued_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(
         lines.join(members, ["part", "line_no"])
         .groupBy("kind", "part", "header_line", "opens_at")
-        .agg(F.expr("sort_array(collect_list(struct(line_no, split_start, position, text))) AS lines"))
+        .agg(F.expr("sort_array(collect_list(struct(line_no, split_start, position, text, line_end))) AS lines"))
         .selectExpr(
             "kind",
             "part",
@@ -37,18 +34,22 @@ def continued_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
             "lines[0].split_start AS split_start",
             "lines[0].position AS position",
             "lines.position AS positions",
-            r"array_join(lines.text, '\n') AS text",
+            "concat_ws('', transform(lines, (line, i) -> concat_ws('', get(lines, i - 1).line_end, line.text))) AS text",
         )
     )
 
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Tell for each line whether it ``starts_inside`` and ``ends_inside`` a quoted field."""
+    """Tell for each line whether it ``starts_inside`` and ``ends_inside`` a quoted field.
+
+    A line that cannot go on with a quoted field shows that its quote was a stray one, and starts afresh.
+    """
     in_split = Window.partitionBy(*SPLIT).orderBy("line_no")
     in_part = Window.partitionBy("part").orderBy("split_start")
-    lines = lines.withColumns(
-        {"if_outside": ends_inside_quotes("text"), "if_inside": ends_inside_quotes("text", starts_inside=True)}
-    ).transform(_chain_states, in_split)
+    afresh, if_outside = cannot_continue_quotes("text"), ends_inside_quotes("text")
+    if_inside = F.when(afresh, if_outside).otherwise(ends_inside_quotes("text", starts_inside=True))
+    lines = lines.withColumns({"afresh": afresh, "if_outside": if_outside, "if_inside": if_inside})
+    lines = _chain_states(lines, in_split)
     splits = (
         lines.groupBy(*SPLIT)
         .agg(*(F.max_by(state, "line_no").alias(state) for state in ("if_outside", "if_inside")))
@@ -58,7 +59,7 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     return (
         lines.join(splits, SPLIT)
         .withColumn("ends_inside", F.expr("if(split_inside, if_inside, if_outside)"))
-        .withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(in_split), "split_inside"))
+        .withColumn("starts_inside", ~F.col("afresh") & F.coalesce(F.lag("ends_inside").over(in_split), "split_inside"))
     )
 
 
@@ -83,22 +84,18 @@ def _chain_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _record_spans(lines: DataFrame) -> DataFrame:
-    """Pair each line that opens a record with the next that closes one, or with the end of its part.
-
-    They meet in blocks of lines: a closing line is sent to its own block and to the one before.
-    """
-    block = f"line_no DIV {MAX_RECORD_LINES}"
-    next_edge = "lead(line_no) OVER (PARTITION BY part, block ORDER BY line_no)"
+    """Pair each line that opens a record with the line that closes it. A quote that nothing closes has no span."""
+    edges = lines.where("starts_inside != ends_inside").selectExpr(
+        *SPLIT, "line_no", "struct(line_no, starts_inside AS closes) AS edge"
+    )
+    beyond_split = (
+        edges.groupBy(*SPLIT)
+        .agg(F.min("edge").alias("edge"))
+        .selectExpr(*SPLIT, "lead(edge) OVER (PARTITION BY part ORDER BY split_start) AS beyond")
+    )
     return (
-        lines.where("starts_inside != ends_inside")
-        .withColumn("block", F.expr(f"explode(sequence({block} - int(starts_inside), {block}))"))
-        .withColumn("closes_at", F.expr(f"coalesce({next_edge}, last_line)"))
-        .where("ends_inside")
-        .selectExpr(
-            "part",
-            "line_no AS opens_at",
-            f"""CASE WHEN closes_at - line_no < {MAX_RECORD_LINES} THEN closes_at
-                     ELSE raise_error(concat('unclosed quote in ', file_name, ' at line ', line_no))
-                END AS closes_at""",
-        )
+        edges.join(beyond_split, SPLIT)
+        .withColumn("next", F.expr("nvl(lead(edge) OVER (PARTITION BY part, split_start ORDER BY line_no), beyond)"))
+        .where("NOT edge.closes AND next.closes")
+        .selectExpr("part", "line_no AS opens_at", "next.line_no AS closes_at")
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import partial
 from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
@@ -22,7 +23,7 @@ from tillhouse import files
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DAILY_KINDS, LOAD_ORDER, SOURCE_FIELDS, STATIC_KINDS, typed
 from tillhouse.scratch import Scratch
-from tillhouse.session import empty_frame, small_frame
+from tillhouse.session import empty_frame, run_together, small_frame
 from tillhouse.sources.csv_files import CsvFiles
 
 PARTITION_PREFIX = "file_name="
@@ -111,10 +112,13 @@ class DropFolder:
         pending = [file for file in found if file.kind in STATIC_KINDS or file.name not in skipped]
         paths = {kind: [file.path for file in pending if file.kind == kind] for kind in SOURCE_FIELDS}
         landed = CsvFiles.land(paths, self._file_name(), scratch)
-        rows = {
-            kind: landed.rows(kind, fields) if paths[kind] else empty_frame(self.spark, source_columns(kind))
-            for kind, fields in SOURCE_FIELDS.items()
-        }
+
+        def parse(kind: str) -> DataFrame:
+            if not paths[kind]:
+                return empty_frame(self.spark, source_columns(kind))
+            return scratch.keep(landed.rows(kind, SOURCE_FIELDS[kind]))
+
+        rows = dict(zip(paths, run_together(self.spark, *(partial(parse, kind) for kind in paths))))
         listing = [(name, name in skipped) for name in names]
         settled = frozenset(kind for kind in DAILY_KINDS if not paths[kind])
         return Drop(small_frame(self.spark, listing, "file_name string, skipped boolean"), **rows, settled=settled)

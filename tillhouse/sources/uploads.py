@@ -5,21 +5,44 @@ There are many of them and each has its own header. They are parsed where they l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse import files
 from tillhouse.functions.csv_text import csv_fields, csv_records, field_positions, named_fields
 from tillhouse.schema import SALES_FIELDS
+from tillhouse.session import small_frame
 
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
 
-def read_upload_folder(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """Every file with content anywhere below a folder; with ``streaming``, each as it appears."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if streaming else spark.read
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path", "value AS file_text")
+def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every file anywhere below a folder, unless its own name starts with a dot or an underscore."""
+    return _whole_files(spark.read, path).union(overlooked_uploads(spark, path))
+
+
+def upload_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the files below a folder as they appear, without the ``overlooked_uploads``."""
+    return _whole_files(spark.readStream.option("maxFileAge", ANY_FILE_AGE), path)
+
+
+def overlooked_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark's scan of a folder passes over: empty ones, and those in folders that it takes as hidden."""
+    root = files.qualified(spark, path)
+    sizes = {file: size for file, size in files.walk(spark, root) if not re.search("/[._][^/]*$", file)}
+    empty = [(file, "") for file, size in sizes.items() if not size]
+    hidden = [files.literal(file) for file, size in sizes.items() if size and re.search("/[._]", file[len(root) :])]
+    found = small_frame(spark, empty, "file_path string, file_text string")
+    return found.union(_whole_files(spark.read, hidden)) if hidden else found
+
+
+def _whole_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    texts = reader.text(paths, wholetext=True, recursiveFileLookup=True)
+    return texts.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path", "value AS file_text")
 
 
 def split_uploads(uploads: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.plans.load import load_drop
 from tillhouse.plans.uploads import UPLOAD_RECEIPTS, load_uploads
 from tillhouse.sources.drop import DropFolder
-from tillhouse.sources.uploads import ANY_FILE_AGE, read_upload_folder
+from tillhouse.sources.uploads import ANY_FILE_AGE, overlooked_uploads, upload_arrivals
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sink import batch_writer
 
@@ -33,10 +33,13 @@ def watch_drop(drop_dir: str, warehouse: Warehouse, mart_dir: str | None = None)
 
 
 def watch_uploads(upload_dir: str, warehouse: Warehouse) -> DataStreamWriter:
-    """Load store uploads as they arrive. Of files that share a base name, the first to arrive counts."""
+    """Load store uploads as they arrive. Of files that share a base name, the first to arrive counts.
+
+    Empty files and those in hidden folders start no batch. They are taken in with the next one.
+    """
 
     def load(arrived: DataFrame, batch_id: int) -> None:
-        load_uploads(arrived, warehouse)
+        load_uploads(arrived.union(overlooked_uploads(arrived.sparkSession, upload_dir)), warehouse)
 
-    uploads = read_upload_folder(warehouse.spark, upload_dir, streaming=True)
+    uploads = upload_arrivals(warehouse.spark, upload_dir)
     return batch_writer(uploads, warehouse, "upload_folder", load, UPLOAD_RECEIPTS)
