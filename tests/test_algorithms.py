@@ -60,6 +60,12 @@ def test_frequent_item_sets_are_exact(spark, scratch, monkeypatch, tree_depth):
     assert rows_of(found) == sorted((list(subset), count) for subset, count in counts.items() if count >= 4)
 
 
+def test_long_baskets_do_not_make_the_subsets_of_others_candidates(spark, scratch):
+    baskets = [(list(range(size)),) for size in (501, 501)] + [([0, 1, 2, *range(1000, 1037)],)]
+    found = itemsets.frequent_itemsets(small_frame(spark, baskets, "items array<int>"), 3, scratch)
+    assert rows_of(found) == [([0, 1], 3), ([0, 1, 2], 3), ([0, 2], 3), ([1, 2], 3)]
+
+
 def test_scores_follow_the_share_of_lower_values(spark):
     rng = random.Random(4)
     values = [rng.choice([Decimal(7), Decimal(rng.randint(-500_000, 900_000)).scaleb(-2)]) for _ in range(203)]

@@ -6,53 +6,53 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.history import current_versions
+from tillhouse.operators.lookup import lookup
 from tillhouse.reports.star import last_day, sales_with
 from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, open_warehouse
 
-# Feature vectors have a place for each category up to this many; any further ones share places by hash.
-MAX_CATEGORY_FEATURES = 256
-
 # The upper ends of the classes into which the quantity of a sale falls.
 _QUANTITY_CLASSES = (1, 2, 3, 5, 8)
 _SEED = 7
 
 
-def _category_place(star: Snapshot) -> tuple[Column, int]:
-    """The place of ``category`` in a feature vector, and the number of places."""
-    sizes = star.products.groupBy("category").count()
-    names = sorted(row.category for row in sizes.orderBy(F.desc("count"), "category").take(MAX_CATEGORY_FEATURES))
-    places = max(len(names), 1)
-    own = F.nullif(F.array_position(F.lit(names).cast("array<string>"), F.col("category")), F.lit(0)) - 1
-    return F.coalesce(own, F.pmod(F.xxhash64("category"), F.lit(places))), places
+def sales_by_category(star: Snapshot, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Sales with their customer and the ``place`` of their category in a feature vector, and the number of places."""
+    categories = star.products.selectExpr("nvl(category, '') AS category").distinct()
+    places = scratch.keep(categories.selectExpr("category", "row_number() OVER (ORDER BY category) - 1 AS place"))
+    sales = sales_with(star, product=["nvl(category, '') AS category"], version=["customer_id"])
+    return lookup(sales, places, "category", spread_by=["sales_key"]), places.count()
 
 
-def _count_vectors(events: DataFrame, places: int) -> DataFrame:
-    """For each customer, an array that ``counts`` their events at each ``place``."""
-    counts = f"transform(sequence(0L, {places - 1}L), place -> double(coalesce(seen[place], 0)))"
+def _count_events(events: DataFrame) -> DataFrame:
+    """For each customer, their number of ``events`` and the ``counts`` at each ``place`` where they have any."""
     return (
         events.groupBy("customer_id", "place")
         .count()
         .groupBy("customer_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(place, count))) AS seen"), F.sum("count").alias("events"))
-        .withColumn("counts", F.expr(counts))
-        .drop("seen")
+        .agg(F.expr("sort_array(collect_list(struct(place, count))) AS counts"), F.sum("count").alias("events"))
     )
 
 
+def _sparse_vector(places: int, values: str) -> Column:
+    """SQL has no constructor for sparse vectors, but reads them from their stored form."""
+    stored = f"struct(0 AS type, {places} AS size, counts.place AS indices, {values} AS values) AS vector"
+    return F.from_json(F.to_json(F.struct(F.expr(stored))), StructType().add("vector", VectorUDT())).vector
+
+
 def customer_clusters(spark: SparkSession, warehouse_dir: str, clusters: int = 5) -> DataFrame:
     """Group buyers with k-means on the share of their purchases that falls to each category."""
-    star = open_warehouse(spark, warehouse_dir)
-    place, places = _category_place(star)
-    sales = sales_with(star, product=["category"], version=["customer_id"])
-    profiles = _count_vectors(sales.withColumn("place", place), places).selectExpr(
-        "customer_id", "events AS transactions", "transform(counts, count -> count / events) AS shares"
-    )
-    profiles = Scratch(spark).keep(profiles).withColumn("features", array_to_vector("shares"))
+    with Scratch(spark) as scratch:
+        sales, places = sales_by_category(open_warehouse(spark, warehouse_dir), scratch)
+        shares = _sparse_vector(places, "transform(counts.count, count -> count / events)").alias("features")
+        profiles = _count_events(sales).select("customer_id", F.col("events").alias("transactions"), shares)
+        profiles = Scratch(spark).keep(profiles)
     if profiles.isEmpty():
         return profiles.selectExpr("customer_id", "transactions", "0 AS cluster")
     # The block solver fails when there are fewer distinct profiles than clusters.
@@ -66,19 +66,20 @@ def segment_prediction(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     Customers whose id ends in 1 or 6 are held out as a 'test'. For the 'unlabeled' it is a proposal.
     """
     star = open_warehouse(spark, warehouse_dir)
-    place, places = _category_place(star)
-    quantity_place = F.expr(" + ".join([f"{places}L", *(f"int(quantity > {end})" for end in _QUANTITY_CLASSES)]))
-    sales = sales_with(star, product=["category"], version=["customer_id"])
-    events = sales.withColumn("place", F.explode(F.array(place, quantity_place)))
     role = """CASE WHEN segment = '' THEN 'unlabeled'
                    WHEN right(customer_id, 1) IN ('1', '6') THEN 'test'
                    ELSE 'train' END"""
-    customers = (
-        current_versions(star.customers, "segment")
-        .selectExpr("customer_id", "segment", f"{role} AS role")
-        .join(_count_vectors(events, places + len(_QUANTITY_CLASSES) + 1), "customer_id")
-    )
-    customers = Scratch(spark).keep(customers).withColumn("features", array_to_vector("counts"))
+    with Scratch(spark) as scratch:
+        sales, places = sales_by_category(star, scratch)
+        quantity_place = F.expr(" + ".join([str(places), *(f"int(quantity > {end})" for end in _QUANTITY_CLASSES)]))
+        events = sales.withColumn("place", F.explode(F.array("place", quantity_place)))
+        customers = Scratch(spark).keep(
+            current_versions(star.customers, "segment")
+            .selectExpr("customer_id", "segment", f"{role} AS role")
+            .join(_count_events(events), "customer_id")
+            .withColumn("features", _sparse_vector(places + len(_QUANTITY_CLASSES) + 1, "counts.count"))
+            .drop("counts")
+        )
 
     training = customers.where("role = 'train'")
     indexer = StringIndexer(inputCol="segment", outputCol="label", stringOrderType="alphabetAsc").fit(training)

@@ -1,4 +1,4 @@
-"""Frequent item sets with parallel FP-growth, which never lists the pairs within a basket."""
+"""Frequent item sets with parallel FP-growth."""
 
 from __future__ import annotations
 
@@ -17,33 +17,35 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, scratch: Scratch) -> D
     """The sets of two or more items in at least ``min_count`` baskets, as sorted ``items`` and ``freq``.
 
     ``baskets`` has an array of distinct ``items`` and is read several times. The result is exact.
-    A few outsized baskets are kept out of the tree and counted by a join. That works while they are
-    too few to make a set frequent on their own; beyond that they are mined with the rest.
+    Where a basket is too long for a tree, the same sets are grown one item at a time by aggregates instead.
     """
     baskets = baskets.where("size(items) > 1")
-    is_outsized = f"size(items) > {MAX_TREE_DEPTH}"
-    total, outsized = baskets.selectExpr("count(*)", f"count_if({is_outsized})").first()
-    if not outsized:
-        return _mine(baskets, total, min_count)
-
-    numbered = baskets.where(is_outsized).withColumn("basket", F.monotonically_increasing_id())
-    outsized_items = scratch.keep(numbered.select("basket", F.explode("items").alias("item")))
-    most_help = outsized_items.groupBy("item").count().agg(F.max("count")).first()[0]
-    if most_help >= min_count:
-        return _mine(baskets, total, min_count)
-
-    ordinary = baskets.where(f"NOT {is_outsized}")
-    candidates = scratch.keep(_mine(ordinary, total - outsized, min_count - most_help))
-    members = candidates.select("items", F.explode("items").alias("item"))
-    contained = (
-        lookup(members, outsized_items, "item", spread_by=["items"])
-        .groupBy("items", "basket")
-        .count()
-        .where("count = size(items)")
-        .selectExpr("items", "1L AS freq")
-    )
-    counted = candidates.unionByName(contained).groupBy("items").agg(F.sum("freq").alias("freq"))
-    return counted.where(F.col("freq") >= min_count)
+    total, longest = baskets.selectExpr("count(*)", "nvl(max(size(items)), 0)").first()
+    return _mine(baskets, total, min_count) if longest <= MAX_TREE_DEPTH else _grow(baskets, min_count, scratch)
+
+
+def _grow(baskets: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
+    """A set is tried in a basket only if it is frequent without its last item and without the one before."""
+    numbered = scratch.keep(baskets.selectExpr("monotonically_increasing_id() AS basket", "items"))
+    tried = numbered.selectExpr("basket", "explode(transform(items, item -> array(item))) AS items")
+    found = baskets.selectExpr("items", "0L AS freq").limit(0)
+    while True:
+        counted = tried.groupBy("items").agg(F.count("*").alias("freq"))
+        frequent = scratch.keep(counted.where(F.col("freq") >= min_count))
+        if frequent.isEmpty():
+            return found.where("size(items) > 1")
+        found = found.union(frequent)
+        stems = scratch.keep(
+            lookup(tried, frequent, "items", "left_semi", spread_by=["basket"])
+            .groupBy("basket", F.expr("slice(items, 1, size(items) - 1) AS stem"))
+            .agg(F.expr("sort_array(collect_list(element_at(items, -1))) AS ends"))
+            .where("size(ends) > 1")
+        )
+        tried = (
+            stems.selectExpr("*", "posexplode(ends) AS (place, first)")
+            .selectExpr("*", "explode(slice(ends, place + 2, size(ends))) AS second")
+            .selectExpr("basket", "concat(stem, array(first, second)) AS items")
+        )
 
 
 def _mine(baskets: DataFrame, total: int, min_count: int) -> DataFrame:
