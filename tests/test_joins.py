@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import OPEN_END
 from tests.support import NO_BROADCAST, in_order, plan_of, rows_of, settings
-from tillhouse.operators import keys
 from tillhouse.operators.dedup import first_per, last_per
 from tillhouse.operators.keys import LoadOrder, fill_keys
 from tillhouse.operators.lookup import lookup
@@ -103,15 +102,16 @@ def test_leaving_out_stored_keys_costs_the_rows_no_second_shuffle(spark):
         assert plan_of(first_per(sales, "customer_id", unless_in=stored)).count("Exchange") == 2
 
 
-@pytest.mark.parametrize(("max_files", "last_line"), [(100, 900), (2, 900), (100, 2**62)])
-def test_keys_rise_in_load_order(spark, scratch, monkeypatch, max_files, last_line):
-    monkeypatch.setattr(keys, "MAX_FILES", max_files)
-    places = [(name, line) for name in ("b", "a", "é", "B", "") for line in (last_line, 7, -3, 8)]
+@pytest.mark.parametrize(("more_files", "last_line"), [(0, 900), (25_000, 900), (0, 2**62)])
+def test_keys_rise_in_load_order(spark, scratch, more_files, last_line):
+    names = ["b", "a", "é", "B", "", *map(str, range(more_files))]
+    places = [(name, line) for name in names for line in (last_line, 7, -3, 8)]
     rows = small_frame(spark, places, "file_name string, line_no bigint").repartition(4)
     numbered = rows_of(scratch.keep(LoadOrder.of(rows).number(rows, "key", 2**40)), "file_name", "line_no", "key")
     given = [key for *_, key in numbered]
     assert given == sorted(set(given))
     assert len(given) == len(places) and given[0] > 2**40
+    assert given[-1] <= 2**40 + 1000 * len(names)
 
 
 def test_fresh_keys_are_unique_and_stored_ones_stay(spark):

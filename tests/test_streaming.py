@@ -7,15 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.corner_shop import FIRST_DAY, deliver
 from tests.support import rows_of, source_rows
+from tillhouse import load_folder
 from tillhouse.operators.dimension_rows import PRODUCTS
 from tillhouse.operators.validation import UNKNOWN_CUSTOMER, Dimensions
-from tillhouse.schema import REJECTIONS
+from tillhouse.plans.sales import stored_dimensions
+from tillhouse.schema import DIM_CUSTOMER, REJECTIONS
 from tillhouse.sources.warehouse import Transaction, Warehouse
-from tillhouse.streaming.dimensions import maintain_history, upsert_stream
+from tillhouse.streaming.dimensions import SNAPSHOT_LOG, maintain_history, upsert_stream
 from tillhouse.streaming.live_sales import WAITING_SALES, LiveSales
 from tillhouse.streaming.replay import Replay
-from tillhouse.streaming.sales import COUNTED_SALES, RUNNING_TRENDS, track_trends
+from tillhouse.streaming.sales import COUNTED_SALES, RUNNING_TRENDS, ingest_sales, monitor_rejects, track_trends
 from tillhouse.streaming.sink import drain
 
 
@@ -110,3 +113,47 @@ def test_a_sale_waits_for_its_customer_and_holds_back_later_copies(spark, tmp_pa
     assert rows_of(live.facts(), "transaction_id", "customer_id") == [("T1", "C2")]
     assert rows_of(store.snapshot().read(REJECTIONS), "transaction_id", "reason") == [("T2", UNKNOWN_CUSTOMER)]
     assert store.snapshot().read(WAITING_SALES).isEmpty()
+
+
+def test_a_sale_outwaits_any_number_of_batches(spark, tmp_path, store, known):
+    history = Warehouse(spark, str(tmp_path / "history"))
+    live = LiveSales(store, history, known.stores, known.products)
+    sales = deliveries(spark, tmp_path, "sales", *([{"transaction_id": f"T{n}"}] for n in range(3)))
+    waiting = []
+    while sales.deliver():
+        drain(live.writer(sales.stream))
+        waiting.append(rows_of(store.snapshot().read(WAITING_SALES))[0])
+    # A batch leaves a waiting sale exactly as it was, so further batches cannot wear it out either.
+    assert len(set(waiting)) == 1
+    deliveries(spark, tmp_path, "customers", [{}]).play(lambda stream: maintain_history(stream, history))
+    live.settle()
+    assert rows_of(live.facts(), "transaction_id") == [("T0",), ("T1",), ("T2",)]
+
+
+def test_a_batch_of_one_customer_rewrites_one_part(spark, tmp_path, store):
+    everyone = [{"customer_id": f"C{n}"} for n in range(40)]
+    snapshots = deliveries(spark, tmp_path, "customers", everyone, [{"effective_date": "2024-05-01", "city": "Brook"}])
+    snapshots.play(lambda stream: maintain_history(stream, store))
+    first, second = store.as_of(1), store.snapshot()
+    for table in (DIM_CUSTOMER, SNAPSHOT_LOG):
+        assert len(set(second.paths(table)) - set(first.paths(table))) == 1 < len(second.paths(table))
+    assert len(set(rows_of(second.customers, "customer_key"))) == second.customers.count() == 41
+
+
+def test_ingested_files_reach_the_ledger_the_dates_and_the_rejections(spark, tmp_path, store):
+    load_folder(spark, deliver(tmp_path / "drop", FIRST_DAY), store.root)
+    new, free = {"transaction_id": "T8", "sale_date": "2024-03-05"}, {"transaction_id": "T9", "quantity": "0"}
+    sales = deliveries(spark, tmp_path, "sales", [new, free], [{**new, "sale_date": "2024-03-06"}])
+    sales.play(lambda stream: ingest_sales(stream, store, stored_dimensions(store.snapshot())))
+    star = store.snapshot()
+    assert rows_of(star.ledger, "file_name", "rows_loaded", "rows_rejected")[:2] == [("0", 1, 1), ("1", 0, 0)]
+    assert rows_of(star.dates, "date_key") == [(20240301,), (20240305,), (20240306,)]
+    rejections = rows_of(star.read(REJECTIONS), "transaction_id", "reason")
+    assert rejections[1:] == [("T9", "Quantity must be greater than zero")]
+
+
+def test_the_monitor_writes_each_rejection(spark, tmp_path, store, known):
+    sales = deliveries(spark, tmp_path, "sales", [{}, {"store_id": "S7"}], [{"product_id": "P7"}])
+    sales.play(lambda stream: monitor_rejects(stream, store, known))
+    rejections = rows_of(store.snapshot().read(REJECTIONS), "file_name", "line_no", "reason")
+    assert rejections == [("0", 2, "Unknown store_id"), ("1", 3, "Unknown product_id")]

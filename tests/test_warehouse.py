@@ -5,11 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of, settings
+from tests.support import NO_BROADCAST, plan_of, rows_of, settings
 from tillhouse import files
 from tillhouse.plans.rollups import BY_PRODUCT, read_rollup
-from tillhouse.plans.seen import refresh_id_summary, seen_before
-from tillhouse.plans.upkeep import compact
+from tillhouse.plans.seen import ID_INDEX, refresh_id_summary, seen_before, shared_ids
+from tillhouse.plans.upkeep import compact, obsolete_folders
 from tillhouse.schema import DIM_PRODUCT, DIM_STORE, FACT_SALES, Table
 from tillhouse.scratch import Scratch, shared_folder
 from tillhouse.sources.warehouse import ConcurrentCommit, Warehouse, open_warehouse
@@ -105,10 +105,32 @@ def test_exactly_the_repeats_are_found_among_many_stored_ids(spark, warehouse, s
     commit_facts(warehouse, 110_000, 120_000)
     incoming = scratch.keep(spark.range(0, 200_000, 100).selectExpr("md5(string(id)) AS transaction_id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        repeats = rows_of(seen_before(warehouse.snapshot(), FACT_SALES, incoming, scratch))
+        repeats = rows_of(seen_before(warehouse.begin(), FACT_SALES, incoming, scratch))
     assert repeats == rows_of(spark.range(0, 120_000, 100).selectExpr("md5(string(id)) AS transaction_id"))
 
 
+def test_a_load_indexes_a_large_fact_table_and_shuffles_only_ids_that_pass_a_screen(spark, warehouse, scratch):
+    commit_facts(warehouse, 0, 50_000)
+    incoming = scratch.keep(spark.range(49_990, 51_000).selectExpr("md5(string(id)) AS transaction_id"))
+    with settings(spark, NO_BROADCAST):
+        for _ in range(2):
+            transaction = warehouse.begin()
+            assert seen_before(transaction, FACT_SALES, incoming, scratch).count() == 10
+            transaction.commit()
+        plan = plan_of(shared_ids(transaction.read(ID_INDEX).select("transaction_id"), incoming))
+    assert len(warehouse.snapshot().paths(ID_INDEX)) == 1
+    assert "BroadcastHashJoin" in plan.partition("FileScan")[0].rpartition("Exchange")[2]
+
+
+def test_only_own_folders_that_no_retained_commit_lists_are_obsolete(spark, warehouse, odd_dir):
+    warehouse.adopt(open_warehouse(spark, odd_dir), DIM_STORE)
+    for _ in range(3):
+        transaction = warehouse.begin()
+        transaction.replace(DIM_STORE, transaction.stores)
+        transaction.commit()
+    assert [folder for [folder] in rows_of(obsolete_folders(warehouse, 2))] == warehouse.as_of(2).paths(DIM_STORE)
+
+
 def test_a_scratch_folder_removes_only_itself(spark):
     with Scratch(spark) as outer:
         kept = outer.keep(spark.range(3))

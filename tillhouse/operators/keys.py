@@ -7,12 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schema import LOAD_ORDER
-from tillhouse.session import small_frame
+from tillhouse.scratch import Scratch
 
-# Within these limits a load's keys follow from line numbers. A bigint lasts for half a million such loads.
-MAX_FILES = 20_000
-MAX_LINES = 2**44
+# A file is measured in stretches of about a million line numbers, so that gaps between them use up no keys.
+_STRETCH = "shiftright(line_no, 20) AS stretch"
 
 
 def fresh_key(above: int) -> Column:
@@ -33,27 +31,21 @@ def fill_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
 class LoadOrder:
     """Gives the rows of one load keys that rise with file name and line.
 
-    Each file gets a range of keys as long as its range of lines, so a key is an addition: it needs no
-    shuffle and comes out the same if a task runs again. Without ``offsets``, the rows are sorted.
+    Each stretch of a file gets a range of keys as long as its range of lines, so a key is an addition: it
+    needs no sort of the rows and comes out the same if a task runs again.
     """
 
-    offsets: DataFrame | None = None
+    offsets: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame) -> LoadOrder:
-        """Measure the files of these rows, unless they are too many or their line numbers too sparse."""
-        extents = rows.groupBy("file_name").agg(F.min("line_no"), F.max("line_no"))
-        offsets, lines = [], 0
-        for file_name, first_line, last_line in extents.orderBy("file_name").take(MAX_FILES + 1):
-            offsets.append((file_name, first_line, lines))
-            lines += last_line - first_line + 1
-        if len(offsets) > MAX_FILES or lines > MAX_LINES:
-            return cls()
-        return cls(small_frame(rows.sparkSession, offsets, "file_name string, first_line bigint, lines_before bigint"))
+    def of(cls, rows: DataFrame, scratch: Scratch) -> LoadOrder:
+        extents = rows.groupBy("file_name", F.expr(_STRETCH)).agg(
+            F.expr("min(line_no) AS first_line"), F.expr("max(line_no) - min(line_no) + 1 AS lines")
+        )
+        before = "sum(lines) OVER (ORDER BY file_name, stretch) - lines AS lines_before"
+        return cls(scratch.keep(extents.selectExpr("file_name", "stretch", "first_line", before)))
 
     def number(self, rows: DataFrame, key: str, above: int) -> DataFrame:
         """Put a key that exceeds ``above`` in front of some or all rows of the load."""
-        if self.offsets is None:
-            return rows.orderBy(*LOAD_ORDER).select(fresh_key(above).alias(key), "*")
-        located = rows.join(F.broadcast(self.offsets), "file_name", "left")
+        located = rows.selectExpr("*", _STRETCH).join(self.offsets, ["file_name", "stretch"], "left")
         return located.selectExpr(f"{above}L + 1 + lines_before + (line_no - first_line) AS {key}", *rows.columns)

@@ -23,8 +23,13 @@ def write_dimension(transaction: Transaction, table: Table, rows: DataFrame) ->
 
 
 def upsert_dimension(transaction: Transaction, source: DimensionSource, rows: DataFrame) -> DataFrame:
-    """Apply the rows of the store or product file. Returns the dimension with each id's ``outcome``."""
+    """Apply the rows of the store or product file. Returns the dimension with each id's ``outcome``.
+
+    A file that changes nothing writes nothing.
+    """
     upserted = upsert(source, transaction.read(source.table), latest_rows(source, rows))
+    if transaction.paths(source.table) and upserted.where("outcome != 'unchanged'").isEmpty():
+        return upserted.withColumn(source.table.key, F.col("stored_key"))
     return write_dimension(transaction, source.table, upserted)
 
 

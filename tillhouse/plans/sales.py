@@ -10,11 +10,22 @@ from tillhouse.operators.facts import first_unseen, missing_dates, with_measures
 from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.validation import Dimensions, judge_sales, rejected, valid
 from tillhouse.plans.seen import seen_before
-from tillhouse.schema import DIM_DATE, FACT_SALES, LOAD_ORDER, REJECTIONS
+from tillhouse.schema import DIM_DATE, FACT_SALES, REJECTIONS, Table, typed
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Snapshot, Transaction
 
+# The fact table as loads write it: each row also says where it came from. Adopted facts have nulls there.
+LOADED_FACTS = Table(
+    FACT_SALES.name,
+    {
+        **FACT_SALES.columns,
+        **typed("string", "store_id", "product_id", "customer_id", "file_name"),
+        "customer_start": "date",
+        "line_no": "bigint",
+    },
+)
+
 
 class LoadedSales(NamedTuple):
     """All rows read, and the facts and rejections written for them, each with its file and line."""
@@ -39,7 +50,7 @@ def stored_dimensions(snapshot: Snapshot) -> Dimensions:
 
 def judge_once(sales: DataFrame, dimensions: Dimensions, scratch: Scratch) -> DataFrame:
     """Judge sales and keep what the later steps need, so that none of them repeats the lookups."""
-    return scratch.keep(judge_sales(sales, dimensions).drop("store_id", "product_id", "customer_id", "customer_start"))
+    return scratch.keep(judge_sales(sales, dimensions))
 
 
 def append_facts(transaction: Transaction, judged: DataFrame, order: LoadOrder, scratch: Scratch) -> DataFrame:
@@ -51,7 +62,7 @@ def append_facts(transaction: Transaction, judged: DataFrame, order: LoadOrder,
     unseen = first_unseen(sales, seen_before(transaction, FACT_SALES, sales, scratch))
     numbered = order.number(unseen, FACT_SALES.key, transaction.last_key(FACT_SALES))
     facts = with_measures(numbered.sortWithinPartitions(FACT_SALES.key)).withColumn("loaded_at", transaction.stamp)
-    return transaction.append(FACT_SALES, facts.select(*FACT_SALES.columns, *LOAD_ORDER))
+    return transaction.append(FACT_SALES, facts.select(*LOADED_FACTS.columns))
 
 
 def append_rejections(transaction: Transaction, judged: DataFrame, order: LoadOrder) -> DataFrame:
@@ -68,7 +79,7 @@ def extend_dates(transaction: Transaction, judged: DataFrame) -> DataFrame:
 def load_sales(transaction: Transaction, sales: DataFrame, dimensions: Dimensions, scratch: Scratch) -> LoadedSales:
     """Judge source rows, and append the facts, rejections and dates that they give."""
     judged = judge_once(sales, dimensions, scratch)
-    order = LoadOrder.of(judged)
+    order = LoadOrder.of(judged, scratch)
     facts, rejections, _ = run_together(
         transaction.spark,
         lambda: append_facts(transaction, judged, order, scratch),

@@ -1,28 +1,30 @@
 """Finding the incoming transactions that were loaded before, without shuffling the fact table.
 
-Stored ids outnumber those of one load by far. So the incoming ids become a Bloom filter that is
-broadcast to the scan of the stored ones, and only what passes is shuffled for the exact check. A
-load too large for that is first thinned out by a stored summary of the fact table.
+Stored ids outnumber those of one load by far. So a large fact table has a Bloom filter of its ids, the
+summary, and a copy of them in order of a hash, the index. Loads keep both up in their own commits. The
+summary clears nearly all incoming ids, and only the shards of the index that could hold the others are
+read. Stored ids are screened where they lie, and only those that pass are shuffled for the exact check.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.operators.bloom import BLOCK_BYTES, WORDS, BloomFilter, blocks_for
-from tillhouse.operators.lookup import broadcast_limit, estimated_bytes, fits_broadcast
+from tillhouse.operators.bloom import WORDS, BloomFilter, blocks_for
+from tillhouse.operators.lookup import estimated_bytes, fits_broadcast
 from tillhouse.schema import FACT_SALES, Table, typed
 from tillhouse.scratch import Scratch
-from tillhouse.sources.warehouse import Snapshot, Warehouse
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 ID_SUMMARY = Table("transaction_id_summary", typed("bigint", "block", *WORDS))
+ID_INDEX = Table("transaction_id_index", {"shard": "int", "transaction_id": "string"})
 
 _ID = "transaction_id"
+_SHARD = f"int(pmod(xxhash64({_ID}), 16384)) AS shard"
 _BLOCKS = f"blocks:{ID_SUMMARY.name}"
-_IDS = f"ids:{ID_SUMMARY.name}"
+_IDS = f"ids:{ID_INDEX.name}"
+# Facts are indexed once they are this part of the indexed ones, so the summary is rewritten ever more rarely.
+_UNINDEXED_SHARE = 1 / 16
 
 
 def id_summary(snapshot: Snapshot) -> BloomFilter:
@@ -31,45 +33,52 @@ def id_summary(snapshot: Snapshot) -> BloomFilter:
 
 
 def refresh_id_summary(warehouse: Warehouse) -> BloomFilter:
-    """Add the newest facts to the summary. A full one is built anew, with room to grow by half."""
+    """Bring the summary and the index up to date, between loads."""
     transaction = warehouse.begin(must_exist=True)
-    recent = transaction.read(FACT_SALES, after=transaction.covered_by(ID_SUMMARY))
-    ids = transaction.marks.get(_IDS, 0) + recent.count()
-    summary = id_summary(transaction)
-    if blocks_for(ids) <= summary.blocks:
-        summary = summary.extended(recent, _ID)
-    else:
-        summary = BloomFilter.of(transaction.sales, _ID, blocks_for(ids * 3 // 2))
-    transaction.replace_summary(ID_SUMMARY, summary.table)
-    transaction.marks.update({_BLOCKS: summary.blocks, _IDS: ids})
+    _index_recent_facts(transaction)
     transaction.commit()
     return id_summary(transaction)
 
 
-def seen_before(snapshot: Snapshot, table: Table, incoming: DataFrame, scratch: Scratch) -> DataFrame:
+def seen_before(transaction: Transaction, table: Table, incoming: DataFrame, scratch: Scratch) -> DataFrame:
     """Transaction ids of a stored table, among them all that also occur in ``incoming``.
 
     Ids that weigh no more than the incoming rows are cheaper to shuffle along with those than to screen.
     """
-    stored = snapshot.read(table).select(_ID)
+    stored = transaction.read(table).select(_ID)
     if fits_broadcast(stored) or estimated_bytes(stored) <= estimated_bytes(incoming):
         return stored
-    ids = incoming.select(_ID).distinct()
-    covered = snapshot.covered_by(ID_SUMMARY) if table is FACT_SALES else 0
-    if not covered:
-        return _shared_ids(stored, scratch.keep(ids), scratch)
-    ids = scratch.keep(ids)
-    suspects = scratch.keep(id_summary(snapshot).screen(ids, _ID))
-    in_older = _shared_ids(snapshot.read(table, upto=covered).select(_ID), suspects, scratch)
-    return in_older.union(_shared_ids(snapshot.read(table, after=covered).select(_ID), ids, scratch))
-
-
-def _shared_ids(stored: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
-    count, least, greatest = ids.agg(F.count(_ID), F.min(_ID), F.max(_ID)).first()
-    # Where ids rise over time, this range lets the scan skip the row groups of older loads.
-    stored = stored.where(F.col(_ID).between(F.lit(least), F.lit(greatest)))
-    blocks = blocks_for(count)
-    if not fits_broadcast(ids) and blocks * BLOCK_BYTES <= broadcast_limit(scratch.spark):
-        incoming = BloomFilter.of(ids, _ID, blocks)
-        stored = replace(incoming, table=F.broadcast(incoming.table)).screen(stored, _ID)
-    return scratch.keep(stored.join(ids, _ID, "left_semi"))
+    ids = scratch.keep(incoming.select(_ID).distinct())
+    if table is not FACT_SALES:
+        return scratch.keep(shared_ids(stored, ids))
+    if estimated_bytes(_unindexed(transaction)) > _UNINDEXED_SHARE * estimated_bytes(stored):
+        _index_recent_facts(transaction)
+    suspects = scratch.keep(id_summary(transaction).screen(ids, _ID))
+    shards = ", ".join(str(row.shard) for row in suspects.selectExpr(_SHARD).distinct().collect())
+    indexed = transaction.read(ID_INDEX).where(f"shard IN ({shards or 'NULL'})").select(_ID)
+    return scratch.keep(shared_ids(indexed, suspects).union(shared_ids(_unindexed(transaction), ids)))
+
+
+def shared_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored ids that are among some distinct others. A semi join would be moved ahead of the screen."""
+    if not fits_broadcast(ids):
+        stored = BloomFilter.broadcast(ids, _ID).screen(stored, _ID)
+    return stored.join(ids, _ID)
+
+
+def _unindexed(snapshot: Snapshot) -> DataFrame:
+    covered = snapshot.covered_by(ID_SUMMARY) if snapshot.paths(ID_INDEX) else 0
+    return snapshot.read(FACT_SALES, after=covered).select(_ID)
+
+
+def _index_recent_facts(transaction: Transaction) -> None:
+    """A summary that is full is built anew, with room to grow by half."""
+    recent = transaction.append(ID_INDEX, _unindexed(transaction).selectExpr(_SHARD, _ID).orderBy("shard"))
+    ids = transaction.marks.get(_IDS, 0) + recent.count()
+    summary = id_summary(transaction)
+    if blocks_for(ids) <= summary.blocks:
+        summary = summary.extended(recent, _ID)
+    else:
+        summary = BloomFilter.of(transaction.read(ID_INDEX), _ID, blocks_for(ids * 3 // 2))
+    transaction.replace_summary(ID_SUMMARY, summary.table)
+    transaction.marks.update({_BLOCKS: summary.blocks, _IDS: ids})

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tillhouse import files
 from tillhouse.schema import DIM_DATE, FACT_SALES, LEDGER, REJECTIONS, SET_ASIDE, Table
+from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import COVERED, Transaction, Warehouse
 
 APPENDED_TABLES = (DIM_DATE, FACT_SALES, LEDGER, REJECTIONS, SET_ASIDE)
@@ -20,6 +23,24 @@ def compact(warehouse: Warehouse, *more_tables: Table, small_bytes: int = 2**30)
     transaction.commit()
 
 
+def obsolete_folders(warehouse: Warehouse, retained: int = 30) -> DataFrame:
+    """Each ``folder`` of the warehouse's own that older commits list, but none of the latest ``retained`` ones.
+
+    Nothing is removed here. Whoever runs the storage may do so, once no capture that old is in use.
+    """
+    latest = warehouse.snapshot().version
+    last_listed = {
+        folder: version
+        for version in range(1, latest + 1)
+        for folders in warehouse.as_of(version).folders.values()
+        for folder in folders
+        if ":" not in folder
+    }
+    old = (f"{warehouse.root}/{folder}" for folder, version in last_listed.items() if version <= latest - retained)
+    present = [(path,) for path in old if files.exists(warehouse.spark, path)]
+    return small_frame(warehouse.spark, present, "folder string")
+
+
 def _merge_small_writes(transaction: Transaction, table: Table, small_bytes: int) -> None:
     paths = transaction.paths(table)
     # Rollups and the id summary count the fact writes that they cover, so no merge may span such a count.

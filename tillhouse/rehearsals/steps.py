@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS, STORES, DimensionSource
+from tillhouse.operators.facts import NATURAL_FACT_COLUMNS
 from tillhouse.operators.keys import LoadOrder
 from tillhouse.operators.validation import judge_sales
 from tillhouse.plans.dimensions import merge_customers, report_set_aside, upsert_dimension
 from tillhouse.plans.sales import append_facts, append_rejections, extend_dates, judge_once, stored_dimensions
 from tillhouse.rehearsals.sandbox import Sandbox, rehearsal
-from tillhouse.reports.star import with_source_ids
 from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, LEDGER, LOAD_ORDER, REJECTIONS
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Transaction
@@ -45,17 +45,17 @@ def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The facts that the drop gives in an empty warehouse, with their keys traced back to source ids."""
+    """The facts that the drop gives in an empty warehouse, by the ids of the source systems."""
     with rehearsal(spark, tables_dir) as sandbox:
         facts = _appended_facts(sandbox)
-    return with_source_ids(facts, sandbox.warehouse.snapshot())
+    return facts.select(*NATURAL_FACT_COLUMNS)
 
 
 def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The facts that the pending files add to the stored ones, with their keys traced back to source ids."""
+    """The facts that the pending files add to the stored ones, by the ids of the source systems."""
     with rehearsal(spark, tables_dir) as sandbox:
         facts = _appended_facts(sandbox.adopt(*_NEEDED_TO_JUDGE, FACT_SALES))
-    return with_source_ids(facts, sandbox.warehouse.snapshot())
+    return facts.select(*NATURAL_FACT_COLUMNS)
 
 
 def fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,9 @@ def _dimension_step(
 
 def _ready_for_sales(sandbox: Sandbox) -> tuple[Transaction, DataFrame, LoadOrder]:
     sales = sandbox.archive.rows("sales", sandbox.warehouse.snapshot().ledger)
-    transaction, order = run_together(sandbox.spark, sandbox.apply_dimensions, lambda: LoadOrder.of(sales))
+    transaction, order = run_together(
+        sandbox.spark, sandbox.apply_dimensions, lambda: LoadOrder.of(sales, sandbox.scratch)
+    )
     return transaction, sales, order
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dimension_rows import PRODUCTS
+from tillhouse.operators.facts import NATURAL_FACT_COLUMNS
 from tillhouse.operators.validation import Dimensions
-from tillhouse.plans.sales import stored_dimensions
+from tillhouse.plans.sales import LOADED_FACTS, stored_dimensions
 from tillhouse.rehearsals.sandbox import Sandbox, rehearsal
 from tillhouse.reports.intake import first_load_dimensions
-from tillhouse.reports.star import with_source_ids
-from tillhouse.schema import DIM_PRODUCT, FACT_SALES
+from tillhouse.schema import DIM_PRODUCT
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.dimensions import maintain_history, upsert_stream
@@ -42,8 +42,7 @@ def sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         transaction.commit()
         dimensions = stored_dimensions(transaction).kept(sandbox.scratch)
         sales.play(lambda stream: ingest_sales(stream, sandbox.warehouse, dimensions))
-    loaded = sandbox.warehouse.snapshot()
-    return with_source_ids(loaded.rows_not_in(transaction, FACT_SALES), loaded)
+    return sandbox.warehouse.snapshot().rows_not_in(transaction, LOADED_FACTS).select(*NATURAL_FACT_COLUMNS)
 
 
 def sales_trends(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.facts import NATURAL_FACT_COLUMNS
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
 from tillhouse.sources.warehouse import Snapshot
@@ -40,13 +39,6 @@ def sales_with(
     return joined
 
 
-def with_source_ids(facts: DataFrame, star: Snapshot) -> DataFrame:
-    """Facts with the ids of the source systems in place of their surrogate keys."""
-    version = ["customer_id", "effective_start_date AS customer_start"]
-    described = sales_with(star, facts, store=["store_id"], product=["product_id"], version=version)
-    return described.select(*NATURAL_FACT_COLUMNS)
-
-
 def last_day(star: Snapshot) -> Column:
     """The latest date in the date dimension. Reports count back from it, not from today."""
     return star.dates.agg(F.max("full_date")).scalar()

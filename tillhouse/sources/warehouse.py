@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import time
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +48,9 @@ EXTRACT_MONEY = "decimal(12,2)"
 # The prefix of the marks that say how many fact writes a derived table has taken in.
 COVERED = "covered:"
 
+# A table that changes in a few rows at a time is stored in so many parts, by a hash of its id.
+PARTS = 16
+
 _COMMITS = "_commits"
 
 
@@ -79,6 +84,11 @@ class Snapshot:
             return empty_frame(self.spark, table.columns)
         return self.spark.read.schema(table.ddl.replace(MONEY, self.money)).parquet(*paths)
 
+    def read_parts(self, table: Table, parts: Collection[int]) -> DataFrame:
+        """The rows of some parts. A table that is not yet stored in parts is read whole."""
+        folders = [folder for folder in self.folders.get(table.name, []) if _may_hold(folder, parts)]
+        return Snapshot(self.spark, self.root, folders={table.name: folders}, money=self.money).read(table)
+
     def create_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their own names."""
         for table in WAREHOUSE_TABLES:
@@ -142,13 +152,28 @@ class Transaction(Snapshot):
         """Like ``append``, but the rows take the place of the whole table, or of all but its first writes."""
         return self._write(table, rows, self.folders.get(table.name, [])[:after])
 
+    def replace_parts(self, table: Table, rows: DataFrame, id_column: str, parts: Collection[int]) -> None:
+        """Put rows in the place of what ``read_parts`` gives. The other parts stay where they are."""
+        folder = self._new_folder(table)
+        parted = rows.withColumn("part", part_of(id_column)).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        written = [name for name in files.list_names(self.spark, f"{self.root}/{folder}") if name.startswith("part=")]
+        kept = [old for old in self.folders.get(table.name, []) if not _may_hold(old, parts)]
+        if table.key:
+            keys = self.spark.read.schema(f"{table.key} bigint").parquet(f"{self.root}/{folder}")
+            self.marks[f"reserved:{table.key}"] = max(self.last_key(table), keys.agg(F.max(table.key)).first()[0] or 0)
+        self.folders[table.name] = [*kept, *(f"{folder}/{name}" for name in written)]
+
     def replace_summary(self, table: Table, rows: DataFrame) -> None:
         """Replace a table that is derived from all facts so far, and note how far that is."""
         self.replace(table, rows)
         self.marks[COVERED + table.name] = len(self.paths(FACT_SALES))
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
+
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
+        folder = self._new_folder(table)
         rows.write.parquet(f"{self.root}/{folder}")
         logger.info("wrote %s/%s", self.root, folder)
         self.folders[table.name] = [*kept, folder]
@@ -187,6 +212,9 @@ class Warehouse:
         while files.exists(self.spark, _commit_file(self.root, version + 1)):
             version += 1
         self._last_seen = version
+        return self.as_of(version)
+
+    def as_of(self, version: int) -> Snapshot:
         state = json.loads(files.read_text(self.spark, _commit_file(self.root, version))) if version else {}
         return Snapshot(self.spark, self.root, version, **state)
 
@@ -226,5 +254,18 @@ def open_warehouse(spark: SparkSession, path: str) -> Snapshot:
     return Snapshot(spark, path, folders=folders, money=EXTRACT_MONEY)
 
 
+def part_of(id_column: str) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(PARTS))
+
+
+def parts_named(rows: DataFrame, id_column: str) -> set[int]:
+    return {part for [part] in rows.select(part_of(id_column)).distinct().collect()}
+
+
+def _may_hold(folder: str, parts: Collection[int]) -> bool:
+    named = re.search(r"/part=(\d+)$", folder)
+    return not named or int(named[1]) in parts
+
+
 def _commit_file(root: str, version: int) -> str:
     return f"{root}/{_COMMITS}/{version:012d}.json"

@@ -1,4 +1,4 @@
-"""Streams that maintain a dimension."""
+"""Streams that maintain a dimension. A batch reads and rewrites only the parts that hold the ids it names."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.dedup import last_per
 from tillhouse.operators.dimension_rows import CUSTOMERS, DimensionSource
 from tillhouse.operators.history import build_history
+from tillhouse.operators.keys import fill_keys
 from tillhouse.operators.upsert import upsert
-from tillhouse.plans.dimensions import write_dimension
 from tillhouse.schema import DIM_CUSTOMER, LOAD_ORDER, Table
 from tillhouse.scratch import Scratch
+from tillhouse.session import run_together
 from tillhouse.sources.drop import source_columns
-from tillhouse.sources.warehouse import Transaction, Warehouse
+from tillhouse.sources.warehouse import Transaction, Warehouse, parts_named
 from tillhouse.streaming.sink import warehouse_sink
 
 SNAPSHOT_LOG = Table("customer_snapshot_log", {**source_columns("customers"), "effective_date": "date"})
@@ -27,8 +28,10 @@ def upsert_stream(rows: DataFrame, warehouse: Warehouse, source: DimensionSource
     """
 
     def step(transaction: Transaction, winners: DataFrame, scratch: Scratch) -> None:
-        upserted = upsert(source, transaction.read(source.table), scratch.keep(winners))
-        write_dimension(transaction, source.table, upserted)
+        winners = scratch.keep(winners)
+        if parts := parts_named(winners, source.natural_key):
+            upserted = upsert(source, transaction.read_parts(source.table, parts), winners)
+            _write_parts(transaction, source, upserted, parts, scratch)
 
     latest = F.max_by(F.struct(*source.attributes), F.struct(*LOAD_ORDER)).alias("latest")
     winners = source.usable(rows).groupBy(source.natural_key).agg(latest).select(source.natural_key, "latest.*")
@@ -43,13 +46,29 @@ def maintain_history(snapshots: DataFrame, store: Warehouse) -> DataStreamWriter
     """
 
     def step(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        arrived = transaction.append(SNAPSHOT_LOG, last_per(CUSTOMERS.usable(batch), "customer_id", "effective_date"))
+        arrived = scratch.keep(last_per(CUSTOMERS.usable(batch), "customer_id", "effective_date"))
+        if not (parts := parts_named(arrived, "customer_id")):
+            return
         touched = arrived.select("customer_id")
-        stored = transaction.customers.withColumnRenamed("customer_key", "stored_key")
+        logged = transaction.read_parts(SNAPSHOT_LOG, parts).unionByName(arrived)
+        stored = transaction.read_parts(DIM_CUSTOMER, parts).withColumnRenamed("customer_key", "stored_key")
         version = ["customer_id", "effective_start_date"]
-        rebuilt = build_history(transaction.read(SNAPSHOT_LOG).join(touched, "customer_id", "left_semi"))
+        rebuilt = build_history(logged.join(touched, "customer_id", "left_semi"))
         rebuilt = rebuilt.join(stored.select(*version, "stored_key"), version, "left")
         untouched = stored.join(touched, "customer_id", "left_anti")
-        write_dimension(transaction, DIM_CUSTOMER, untouched.unionByName(rebuilt))
+        run_together(
+            store.spark,
+            lambda: transaction.replace_parts(SNAPSHOT_LOG, logged, "customer_id", parts),
+            lambda: _write_parts(transaction, CUSTOMERS, untouched.unionByName(rebuilt), parts, scratch),
+        )
 
-    return warehouse_sink(snapshots, store, "customer_history", step, SNAPSHOT_LOG)
+    return warehouse_sink(snapshots, store, "customer_history", step)
+
+
+def _write_parts(
+    transaction: Transaction, source: DimensionSource, rows: DataFrame, parts: set[int], scratch: Scratch
+) -> None:
+    """New keys are fixed by a write of their own before the rows are dealt out to their parts."""
+    table = source.table
+    keyed = scratch.keep(fill_keys(rows, table.key, transaction.last_key(table)).select(*table.columns))
+    transaction.replace_parts(table, keyed, source.natural_key, parts)

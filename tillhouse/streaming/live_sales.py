@@ -39,33 +39,29 @@ ACCEPTED_SALES = Table(
         **{name: FACT_SALES.columns[name] for name in ("date_key", *MEASURES)},
     },
 )
-WAITING_SALES = Table("waiting_sales", {**source_columns("sales"), "batches_waited": "int"})
+WAITING_SALES = Table("waiting_sales", source_columns("sales"))
 
 
 @dataclass(frozen=True)
 class LiveSales:
     """``store`` holds this stream's tables; ``customers`` is where ``maintain_history`` writes.
 
-    A sale is rejected once it has waited for its customer through ``patience`` further batches.
+    A sale waits for its customer through any number of batches. Only ``settle`` gives up on it.
     """
 
     store: Warehouse
     customers: Warehouse
     stores: DataFrame
     products: DataFrame
-    patience: int = 60
 
     def writer(self, sales: DataFrame) -> DataStreamWriter:
-        def step(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-            self._apply(transaction, batch, self.patience, scratch)
-
-        return warehouse_sink(sales, self.store, "live_sales", step, ACCEPTED_SALES)
+        return warehouse_sink(sales, self.store, "live_sales", self._apply, ACCEPTED_SALES)
 
     def settle(self) -> None:
         """Close the books while the sales stream is stopped: accept or reject everything that waits."""
         transaction = self.store.begin()
         with Scratch(self.store.spark) as scratch:
-            self._apply(transaction, empty_frame(self.store.spark, source_columns("sales")), 0, scratch)
+            self._apply(transaction, empty_frame(self.store.spark, source_columns("sales")), scratch, final=True)
         transaction.commit()
 
     def facts(self) -> DataFrame:
@@ -78,10 +74,10 @@ class LiveSales:
         starts = self.customers.snapshot().customers.withColumnRenamed("effective_start_date", "effective_date")
         return judge_sales(rows, Dimensions(self.stores, self.products, Timeline.of_first_days(starts)))
 
-    def _apply(self, transaction: Transaction, batch: DataFrame, patience: int, scratch: Scratch) -> None:
-        rows = transaction.read(WAITING_SALES).unionByName(batch.withColumn("batches_waited", F.lit(0)))
+    def _apply(self, transaction: Transaction, batch: DataFrame, scratch: Scratch, *, final: bool = False) -> None:
+        rows = transaction.read(WAITING_SALES).unionByName(batch)
         judged = scratch.keep(self._judge(rows))
-        undecided = F.expr(f"reason <=> '{UNKNOWN_CUSTOMER}' AND batches_waited < {patience}")
+        undecided = F.expr(f"reason <=> '{UNKNOWN_CUSTOMER}' AND NOT {final}")
         contenders = judged.where(F.col("reason").isNull() | undecided)
         firsts = scratch.keep(first_unseen(contenders, seen_before(transaction, ACCEPTED_SALES, contenders, scratch)))
 
@@ -92,11 +88,11 @@ class LiveSales:
             self.store.spark,
             lambda: transaction.append(ACCEPTED_SALES, with_measures(valid(firsts)).select(*ACCEPTED_SALES.columns)),
             lambda: transaction.replace(WAITING_SALES, _for_next_batch(waiting)),
-            lambda: append_rejections(transaction, judged.where(~undecided), LoadOrder.of(judged)),
+            lambda: append_rejections(transaction, judged.where(~undecided), LoadOrder.of(judged, scratch)),
         )
 
 
 def _for_next_batch(waiting: DataFrame) -> DataFrame:
     """Turn judged sales back into source rows. All their values were readable, so the text loses nothing."""
     fields = (f"string({name}) AS {name}" for name in SALES_FIELDS)
-    return waiting.selectExpr(*fields, *LOAD_ORDER, "batches_waited + 1 AS batches_waited")
+    return waiting.selectExpr(*fields, *LOAD_ORDER)

@@ -64,7 +64,7 @@ def monitor_rejects(sales: DataFrame, store: Warehouse, dimensions: Dimensions)
         counts = counts.groupBy("file_name", "reason").agg(F.sum("rows").alias("rows"))
         run_together(
             store.spark,
-            lambda: append_rejections(transaction, judged, LoadOrder.of(judged)),
+            lambda: append_rejections(transaction, judged, LoadOrder.of(judged, scratch)),
             lambda: transaction.replace(VERDICT_COUNTS, counts),
         )
 
