@@ -27,6 +27,8 @@ def test_a_drop_is_loaded_refused_rehearsed_and_followed(spark, run, tmp_path, c
     deliver(tmp_path / "drop", SECOND_DAY)
     assert run("load @drop @warehouse --strict") == 1
     assert "unreadable value" in capsys.readouterr().out
+    assert run("load @drop @warehouse --strict --out @offenders") == 1
+    assert rows_of(spark.read.parquet(str(tmp_path / "offenders"))) == [("customers_03_02.csv", 5, "unreadable value")]
 
     run("capture @drop @warehouse @capture")
     run("query steps.fact_append @capture --out @result")
@@ -44,7 +46,9 @@ def test_uploads_load_once_whether_in_a_batch_or_a_stream(spark, run, tmp_path):
         write_source_file(tmp_path / "uploads" / path, "sales", {"transaction_id": transaction})
 
     deliver(tmp_path / "drop", FIRST_DAY)
-    run("load @drop @warehouse")
+    run("load @drop @warehouse --out @summary")
+    summary = spark.read.parquet(str(tmp_path / "summary")).collect()
+    assert summary == [("customers_03_01.csv", False, 2, 0), ("sales_03_01.csv", False, 2, 1)]
     upload("east/sales_a+b c.csv", "U1")
     run("uploads @uploads @warehouse")
     upload("west/sales_a+b c.csv", "same name")

@@ -16,8 +16,9 @@ from tillhouse.plans.load import LoadRefused, load_folder
 from tillhouse.plans.marts import export_marts
 from tillhouse.plans.seen import refresh_id_summary
 from tillhouse.plans.staging import refresh_staging
-from tillhouse.plans.upkeep import compact
+from tillhouse.plans.upkeep import compact, obsolete_folders
 from tillhouse.plans.uploads import load_uploads
+from tillhouse.reports.estimates import refresh_buyer_sketches
 from tillhouse.scratch import Scratch
 from tillhouse.session import build_session
 from tillhouse.sources.archive import DropArchive
@@ -92,11 +93,13 @@ def capture(spark: SparkSession, given: Namespace) -> None:
     Warehouse(spark, given.capture).adopt(Warehouse(spark, given.warehouse).snapshot())
 
 
-def upkeep(spark: SparkSession, given: Namespace) -> None:
-    """Refresh the summary of transaction ids and merge small writes."""
+def upkeep(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Refresh the stored summaries, merge small writes, and list the folders that are no longer needed."""
     warehouse = Warehouse(spark, given.warehouse)
     refresh_id_summary(warehouse)
+    refresh_buyer_sketches(warehouse)
     compact(warehouse)
+    return obsolete_folders(warehouse)
 
 
 def query(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -111,15 +114,15 @@ def sql(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    load: ("drop", "warehouse", "--marts", "--strict"),
-    uploads: ("uploads", "warehouse"),
+    load: ("drop", "warehouse", "--marts", "--strict", "--out"),
+    uploads: ("uploads", "warehouse", "--out"),
     follow_drop: ("drop", "warehouse", "--marts", "--every"),
     follow_uploads: ("uploads", "warehouse", "--every"),
     marts: ("warehouse", "marts"),
     stage: ("drop",),
     adopt: ("extract", "warehouse"),
     capture: ("drop", "warehouse", "capture", "--uploads"),
-    upkeep: ("warehouse",),
+    upkeep: ("warehouse", "--out"),
     query: ("name", "folder", "--out"),
     sql: ("statement", "folder", "--out"),
 }
@@ -138,18 +141,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = given.run(build_session(given.master), given)
     except LoadRefused as refusal:
         print(refusal)
-        refusal.offending_rows.show(SHOWN_ROWS, truncate=False)
+        _present(refusal.offending_rows, given.out)
         return 1
     except FileNotFoundError as missing:
         print(missing, file=sys.stderr)
         return 2
-    if given.out:
-        result.write.parquet(given.out)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+    if result is not None:
+        _present(result, given.out)
     return 0
 
 
+def _present(rows: DataFrame, out: str | None) -> None:
+    if out:
+        rows.write.parquet(out)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit or the Spark defaults name one")

@@ -55,7 +55,7 @@ def as_amount(column: str) -> Column:
     """A decimal number, rounded to six places, with at most twelve digits before the point."""
     # An exponent such as e-999999999 makes even try_cast fail. With so many digits, it means 0 or too large.
     return F.expr(
-        f"""CASE WHEN {column} RLIKE r'{_AMOUNT}' THEN try_cast({column} AS {AMOUNT})
-                 WHEN {column} RLIKE r'{_ANY_EXPONENT}' AND try_cast({column} AS double) = 0 THEN 0
-            END"""
+        f"""coalesce(
+            CASE WHEN {column} RLIKE r'{_AMOUNT}' THEN try_cast({column} AS {AMOUNT}) END,
+            CASE WHEN {column} RLIKE r'{_ANY_EXPONENT}' AND try_cast({column} AS double) = 0 THEN 0 END)"""
     )

@@ -17,7 +17,7 @@ from tillhouse.plans.dimensions import merge_customers, report_set_aside, unusab
 from tillhouse.plans.ledger import record_files
 from tillhouse.plans.marts import export_marts
 from tillhouse.plans.sales import load_sales, stored_dimensions
-from tillhouse.schema import LEDGER
+from tillhouse.schema import LEDGER, LOAD_ORDER
 from tillhouse.scratch import Scratch
 from tillhouse.session import empty_frame, run_together
 from tillhouse.sources.drop import Drop, DropFolder, DropSource
@@ -52,34 +52,34 @@ def load_drop(
     Faulty dimension rows are set aside, or with ``strict`` they raise ``LoadRefused``. Bad sales are
     rejected either way. ``before_commit`` is shown the warehouse as it is about to become, and stops
     the load by raising. Returns ``file_name``, ``skipped``, ``rows_loaded`` and ``rows_rejected`` for
-    each customer and sales file.
+    each customer and sales file, in load order.
     """
     transaction = warehouse.begin()
     with Scratch(warehouse.spark) as scratch:
         drop = source.read(scratch, transaction.ledger)
         if strict:
-            _refuse_faulty_dimensions(drop, transaction)
+            _refuse_faulty_dimensions(drop, transaction, scratch)
         entries = _write_tables(transaction, drop, scratch)
     if before_commit:
         before_commit(transaction)
     transaction.commit()
     if mart_dir:
         export_marts(warehouse, mart_dir)
-    return drop.files.join(entries.drop("loaded_at"), "file_name", "left").fillna(0)
+    return drop.files.join(entries.drop("loaded_at"), "file_name", "left").fillna(0).orderBy("file_name")
 
 
 def _dimension_rows(drop: Drop) -> dict[DimensionSource, DataFrame]:
     return {STORES: drop.stores, PRODUCTS: drop.products, CUSTOMERS: drop.customers}
 
 
-def _refuse_faulty_dimensions(drop: Drop, stored: Snapshot) -> None:
+def _refuse_faulty_dimensions(drop: Drop, stored: Snapshot, scratch: Scratch) -> None:
     conflicts = conflicting_snapshots(stored.customers, CUSTOMERS.usable(drop.customers))
     conflicts = conflicts.withColumn("problem", F.lit("conflicting version"))
     unusable = unusable_rows(_dimension_rows(drop)).drop("record")
-    # The list has a scratch folder of its own, since it must outlive that of the load.
-    offending = Scratch(stored.spark).keep(unusable.union(conflicts))
+    offending = scratch.keep(unusable.union(conflicts))
     if not offending.isEmpty():
-        raise LoadRefused(offending)
+        # The list has a scratch folder of its own, since it must outlive that of the load.
+        raise LoadRefused(Scratch(stored.spark).keep(offending).orderBy(*LOAD_ORDER))
 
 
 def _write_tables(transaction: Transaction, drop: Drop, scratch: Scratch) -> DataFrame:

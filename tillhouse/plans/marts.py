@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -9,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import files
 from tillhouse.functions.money import mean_in_cents
 from tillhouse.plans.rollups import (
     BY_PRODUCT,
@@ -93,12 +95,21 @@ MARTS = (SALES_TRENDS, CUSTOMER_SEGMENTS, INVENTORY_ANALYSIS)
 
 
 def export_marts(warehouse: Warehouse, mart_dir: str) -> None:
-    """Bring the rollups up to date and overwrite each mart's folder with sorted CSV part files."""
+    """Bring the rollups up to date and replace each mart's folder by one of sorted CSV part files.
+
+    All marts are written aside before any takes its place, so a failed export leaves the old ones
+    as they are. Those end up below ``_exports``.
+    """
+    spark, aside = warehouse.spark, f"{mart_dir}/_exports/{uuid.uuid4().hex}"
     transaction = warehouse.begin(must_exist=True)
-    run_together(warehouse.spark, *(partial(_export, transaction, mart, mart_dir) for mart in MARTS))
+    run_together(spark, *(partial(_export, transaction, mart, aside) for mart in MARTS))
     transaction.commit()
+    for name in (mart.table.name for mart in MARTS):
+        if files.exists(spark, f"{mart_dir}/{name}"):
+            files.publish(spark, f"{mart_dir}/{name}", f"{aside}/{name}.replaced")
+        files.publish(spark, f"{aside}/{name}", f"{mart_dir}/{name}")
 
 
-def _export(transaction: Transaction, mart: Mart, mart_dir: str) -> None:
+def _export(transaction: Transaction, mart: Mart, folder: str) -> None:
     refresh_rollup(transaction, mart.rollup)
-    csv_writer(mart.sort(mart.build(transaction))).mode("overwrite").save(f"{mart_dir}/{mart.table.name}")
+    csv_writer(mart.sort(mart.build(transaction))).save(f"{folder}/{mart.table.name}")

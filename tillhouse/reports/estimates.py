@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.rollups import product_totals
 from tillhouse.reports.star import sales_with
+from tillhouse.schema import FACT_SALES, Table, typed
 from tillhouse.scratch import Scratch
-from tillhouse.sources.warehouse import Snapshot, open_warehouse
+from tillhouse.sources.warehouse import Snapshot, Warehouse, open_warehouse
+
+_SKETCHED = ("month", "segment", "loyalty_tier")
+BUYER_SKETCHES = Table("monthly_buyer_sketches", {**typed("string", *_SKETCHED), "buyers": "binary"})
 
 # 2**14 registers: 8 kB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -27,15 +31,30 @@ def distinct_buyers() -> Column:
 
 
 def monthly_buyer_sketches(star: Snapshot) -> DataFrame:
-    """A sketch of the buyers for each month, segment and tier. Written out, they answer any span of months."""
+    """A sketch of the buyers for each month, segment and tier: those stored, plus the facts appended since."""
+    if star.is_up_to_date(BUYER_SKETCHES):
+        return star.read(BUYER_SKETCHES)
+    recent = star.read(FACT_SALES, after=star.covered_by(BUYER_SKETCHES))
     month = "date_format(full_date, 'yyyy-MM') AS month"
-    sales = sales_with(star, day=[month], version=["customer_id", "segment", "loyalty_tier"])
-    return sales.groupBy("month", "segment", "loyalty_tier").agg(_buyer_sketch())
+    sales = sales_with(star, recent, day=[month], version=["customer_id", "segment", "loyalty_tier"])
+    sketches = sales.groupBy(*_SKETCHED).agg(_buyer_sketch()).union(star.read(BUYER_SKETCHES))
+    return sketches.groupBy(*_SKETCHED).agg(F.hll_union_agg("buyers").alias("buyers"))
+
+
+def refresh_buyer_sketches(warehouse: Warehouse) -> None:
+    """Store the monthly sketches, so that any span of months can be answered without reading facts."""
+    transaction = warehouse.begin(must_exist=True)
+    if not transaction.is_up_to_date(BUYER_SKETCHES):
+        transaction.replace_summary(BUYER_SKETCHES, monthly_buyer_sketches(transaction))
+        transaction.commit()
 
 
 def segment_buyers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Estimated distinct buyers by segment and tier, for each month and for 'all' months together."""
-    sketches = Scratch(spark).keep(monthly_buyer_sketches(open_warehouse(spark, warehouse_dir)))
+    star = open_warehouse(spark, warehouse_dir)
+    sketches = monthly_buyer_sketches(star)
+    if not star.is_up_to_date(BUYER_SKETCHES):
+        sketches = Scratch(spark).keep(sketches)
     return (
         sketches.withColumn("period", F.expr("explode(array(month, 'all'))"))
         .groupBy("period", "segment", "loyalty_tier")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS
 from tillhouse.operators.history import merge_history
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.upsert import latest_rows
 from tillhouse.plans.rollups import BY_PRODUCT, read_rollup
-from tillhouse.reports.star import sales_with
 from tillhouse.schema import MONEY_TOTAL
 from tillhouse.scratch import Scratch
 from tillhouse.sources.archive import DropArchive
@@ -23,14 +23,22 @@ def facts_on_outdated_version(spark: SparkSession, tables_dir: str) -> DataFrame
     merged = merge_history(star.customers, snapshots).selectExpr(
         "customer_id", "effective_start_date", "effective_end_date", "segment AS new_segment"
     )
-    timeline = Timeline.of_history(Scratch(spark).keep(merged), "new_segment")
-    own_version = ["customer_id", "effective_start_date AS old_start", "segment AS old_segment"]
-    facts = sales_with(star, day=["full_date"], version=own_version)
-    return (
-        timeline.as_of(facts, "full_date", spread_by=["sales_key"])
-        .withColumnRenamed("customer_start", "new_start")
-        .where("new_start != old_start")
-        .select("sales_key", "customer_id", "old_start", "new_start", "old_segment", "new_segment", "net_sales")
+    own_version = "customer_key", "customer_id", "effective_start_date AS old_start", "segment AS old_segment"
+    version_day = "struct(customer_key, date_key) AS version_day"
+    with Scratch(spark) as scratch:
+        timeline = Timeline.of_history(scratch.keep(merged), "new_segment")
+        # All facts of one version and day move together, so only those two keys go through the joins.
+        days = star.sales.select("customer_key", "date_key").distinct()
+        days = days.join(star.dates.select("date_key", "full_date"), "date_key")
+        days = scratch.keep(days.join(star.customers.selectExpr(*own_version), "customer_key"))
+        moved = Scratch(spark).keep(
+            timeline.as_of(days, "full_date", spread_by=["date_key"])
+            .where("customer_start != old_start")
+            .selectExpr("*", version_day, "customer_start AS new_start")
+        )
+    facts = star.sales.selectExpr(version_day, "sales_key", "net_sales")
+    return lookup(facts, moved, "version_day", spread_by=["sales_key"]).select(
+        "sales_key", "customer_id", "old_start", "new_start", "old_segment", "new_segment", "net_sales"
     )
 
 

@@ -24,6 +24,8 @@ CONSTRAINT_BREACHES = " UNION ALL ".join(
             for table, name in EXTRACT_NAMES.items()
             for key in map(", ".join, UNIQUE_KEYS[table])
         ),
+        # An extract has no rejections.
+        *(f"SELECT 'etl_rejections', '{rule}', 0" for rule in ("not null", "unique rejection_id")),
     ]
 )
 
