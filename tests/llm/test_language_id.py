@@ -63,6 +63,11 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, models)
     assert rows_of(keep_known_languages(docs, models), "doc_id", "lang") == [(5, "south")]
 
 
+def test_a_long_quotation_in_another_known_language_is_no_reason_to_reject(spark, models):
+    verdict = identify_languages(documents(spark, [prose(300, 1) + prose(200, 2, "east")]), models).first()
+    assert (verdict.language, verdict.rejected) == ("north", False)
+
+
 def test_one_document_is_enough_to_learn_a_language(spark):
     docs = corpus(spark, [(n, prose(200, n, lang), lang, "web") for n, lang in enumerate(LEARNED)])
     assert rows_of(identify_languages(docs, train_languages(docs)), "doc_id", "language") == list(enumerate(LEARNED))

@@ -1,8 +1,9 @@
 """The language of each text: the one whose character model spends the fewest bits per character on it.
 
 Models see letters in lower case, and one space for whatever stands between words. A text is *rejected*
-if even the best model fits it as badly as a foreign language would. That boundary is calibrated on texts
+if even the best models fit it as badly as a foreign language would. That boundary is calibrated on texts
 which the models have not seen, scored once in their own language and once as if it were unknown.
+For this, each stretch of a text may take its own best model, so a long quotation does not get it rejected.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ UNDETERMINED = "und"
 _LETTER_OR_MARK = r"[\p{L}\p{M}]"
 # One in so many sampled texts is kept from the models that the calibration uses.
 _CALIBRATION_FOLDS = 4
+_STRETCH_CHARACTERS = 128
 # A text of this many characters is half as much evidence as a very long one.
 _HALF_EVIDENCE = 20
 # Without examples, a text is taken for foreign once context makes its characters dearer, not cheaper.
@@ -50,9 +52,9 @@ class LanguageModels:
         if not self.models:
             unknown = pa.repeat(UNDETERMINED, len(texts))
             return arrays.records(language=unknown, score=np.zeros(len(texts)), rejected=~has_letter)
-        entropies, lengths = cross_entropies(self.models, self.order, texts)
+        entropies, mixed, lengths = cross_entropies(self.models, self.order, texts)
         best, least = entropies.argmin(axis=0), entropies.min(axis=0)
-        evidence = _evidence(least - _character_entropies(self.models)[best], lengths)
+        evidence = _evidence(mixed - _character_entropies(self.models)[best], lengths)
         known = sigmoid(evidence @ self.calibration + math.log((1 - foreign_share) / foreign_share))
         # Neighbouring characters are not independent, so a text counts as one observation per n-gram's length.
         among_known = 1 / np.exp2((least - entropies) * lengths / self.order).sum(axis=0)
@@ -111,15 +113,17 @@ def keep_known_languages(docs: DataFrame, models: LanguageModels, foreign_share:
     return kept.select(F.col("row").withField("lang", language).alias("row")).select("row.*")
 
 
-def cross_entropies(models: Mapping[str, CharacterModel], order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bits per character of each text under each model, and the number of characters that count."""
+def cross_entropies(
+    models: Mapping[str, CharacterModel], order: int, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's bits per character under each model, under the best for each stretch, and its length."""
     grams, codes, lengths = _grams(texts, order)
-    filled = np.flatnonzero(lengths)
-    starts = arrays.offsets(lengths)[filled]
-    entropies = np.zeros((len(models), len(texts)))
-    for own, bits in zip(entropies, -np.log2(chances(list(models.values()), grams))):
-        own[filled] = np.add.reduceat(bits[codes], starts) / lengths[filled]
-    return entropies, lengths
+    text, stretch = arrays.unroll(-(-lengths // _STRETCH_CHARACTERS))
+    starts = arrays.offsets(lengths)[text] + stretch * _STRETCH_CHARACTERS
+    costs = [np.add.reduceat(bits[codes], starts) for bits in -np.log2(chances(list(models.values()), grams))]
+    totals = np.array([np.bincount(text, cost, len(texts)) for cost in (*costs, np.min(costs, axis=0))])
+    entropies = totals / np.maximum(lengths, 1)
+    return entropies[:-1], entropies[-1], lengths
 
 
 def _verdict(docs: DataFrame, models: LanguageModels, foreign_share: float) -> Column:
@@ -177,7 +181,7 @@ def _trials(
     plain = _character_entropies(models)
     for part in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
         own = pc.index_in(part["lang"], pa.array(list(models))).to_numpy(), np.arange(len(part))
-        entropies, lengths = cross_entropies(models, order, part["text"])
+        entropies, _, lengths = cross_entropies(models, order, part["text"])
         native = entropies[own] - plain[own[0]]
         entropies[own] = cross_entropies(models, order, pc.utf8_reverse(part["text"]))[0][own]
         foreign = entropies.min(axis=0) - plain[entropies.argmin(axis=0)]
