@@ -87,15 +87,14 @@ def test_the_marts_survive_a_failed_export(chain, copy, monkeypatch):
     ("report", "expected"),
     [
         (trends.daily_net_and_margin, [(date(2024, 3, day), 25, 15, 0.6) for day in (1, 2)]),
-        (trends.region_units, [("North", 2, 10), ("South", 2, 10)]),
-        (segments.segment_ranking, [("Family", 5), ("Value", 45)]),
-        (segments.tier_customers, [("Bronze", 6)]),
-        (inventory.category_pricing, [("Pantry",)]),
+        (trends.region_units, [("North", 2, 10, 0.5), ("South", 2, 10, 0.5)]),
+        (segments.segment_ranking, [("Family", 5, 0.1, 2), ("Value", 45, 0.9, 1)]),
+        (segments.tier_customers, [("Bronze", 6, 9, Decimal("5.56"))]),
+        (inventory.category_pricing, [("Pantry", 6, 20, 50, 30, 0.6, 0.0, 0)]),
     ],
 )
 def test_dashboard_figures(spark, chain, report, expected):
-    rows = rows_of(report(spark, str(chain / "warehouse")))
-    assert [row[: len(expected[0])] for row in rows] == expected
+    assert rows_of(report(spark, str(chain / "warehouse"))) == expected
 
 
 def test_the_audit_finds_a_planted_breach_of_every_rule(spark, copy):

@@ -107,7 +107,8 @@ def test_keys_rise_in_load_order(spark, scratch, more_files, last_line):
     names = ["b", "a", "é", "B", "", *map(str, range(more_files))]
     places = [(name, line) for name in names for line in (last_line, 7, -3, 8)]
     rows = small_frame(spark, places, "file_name string, line_no bigint").repartition(4)
-    numbered = rows_of(scratch.keep(LoadOrder.of(rows).number(rows, "key", 2**40)), "file_name", "line_no", "key")
+    order = LoadOrder.of(rows, scratch)
+    numbered = rows_of(scratch.keep(order.number(rows, "key", 2**40)), "file_name", "line_no", "key")
     given = [key for *_, key in numbered]
     assert given == sorted(set(given))
     assert len(given) == len(places) and given[0] > 2**40
