@@ -34,7 +34,7 @@ def continued_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
             "lines[0].split_start AS split_start",
             "lines[0].position AS position",
             "lines.position AS positions",
-            "concat_ws('', transform(lines, (line, i) -> concat_ws('', get(lines, i - 1).line_end, line.text))) AS text",
+            "concat_ws('', transform(lines, (own, i) -> concat_ws('', get(lines, i - 1).line_end, own.text))) AS text",
         )
     )
 
