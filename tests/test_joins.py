@@ -12,7 +12,7 @@ from tests.odd_tables import OPEN_END
 from tests.support import NO_BROADCAST, in_order, plan_of, rows_of, settings
 from tillhouse.operators.dedup import first_per, last_per
 from tillhouse.operators.keys import LoadOrder, fill_keys
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.operators.timeline import MAX_PROBED_VERSIONS, Timeline
 from tillhouse.session import small_frame
 
@@ -49,6 +49,13 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
         assert largest_task_share(lookup(sales, customers, "customer_id", spread_by=["id"])) < 1 / 8
 
 
+def test_the_hot_keys_of_several_columns_are_told_apart(spark):
+    sales = skewed_sales(spark).withColumn("product_id", F.expr("if(id % 2 = 0, -1, id)"))
+    hot_keys = HotKeys(sales, ["customer_id", "id", "product_id"])
+    hashes = spark.sql("SELECT xxhash64('hot'), xxhash64(-1L)").first()
+    assert [rows_of(hot_keys.of(key), "_hash") for key in hot_keys.keys] == [[hashes[:1]], [], [hashes[1:]]]
+
+
 def test_the_as_of_join_spreads_a_hot_customer_over_the_tasks(spark):
     with settings(spark, SIXTEEN_TASKS):
         timeline = Timeline.of_history(small_frame(spark, [("hot", day(0), OPEN_END, 1)], HISTORY), "customer_key")

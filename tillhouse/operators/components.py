@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.scratch import Scratch
 
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, scratch: Scratch, batches_in_memory:
         links = scratch.keep(_contract(links, merges[-1]))
     final = merges.pop()
     for earlier in reversed(merges):
-        final = scratch.keep(_follow(earlier, "leader", final, earlier))
+        final = scratch.keep(_follow(earlier, "leader", final))
     return final.withColumnRenamed("leader", "component")
 
 
@@ -60,12 +60,13 @@ def _choose_leaders(links: DataFrame, seed: int, batches_in_memory: int) -> Data
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = _follow(_follow(links, "a", merge, links), "b", merge, links)
+    hubs = HotKeys(links, ["a", "b"])
+    moved = _follow(_follow(links, "a", merge, hubs), "b", merge, hubs)
     return moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame, key_source: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merge: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     leaders = merge.selectExpr(f"node AS {column}", "leader AS _leader")
-    joined = lookup(rows, leaders, column, "left", spread_by=rows.columns, key_source=key_source)
+    joined = lookup(rows, leaders, column, "left", spread_by=rows.columns, hot_keys=hot_keys)
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)

@@ -7,8 +7,10 @@ both sides are shuffled, and every key too large for one task is salted over sev
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import small_frame
@@ -41,6 +43,32 @@ def texts_fit_broadcast(rows: DataFrame, column: str) -> bool:
     return size <= broadcast_limit(rows.sparkSession)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of some columns that are too frequent for one task. One pass finds all, once a join needs them.
+
+    Fewer values of a column than there are shares can exceed one, which bounds the result. Sizes are
+    estimated: they decide only where rows are joined, never which.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    def of(self, key: str) -> DataFrame:
+        """The hash of each hot value of one column, and how many shares of the rows it needs."""
+        own = [(value_hash, shares) for place, value_hash, shares in self._found if self.keys[place] == key]
+        return small_frame(self.rows.sparkSession, own, "_hash long, _shares long")
+
+    @cached_property
+    def _found(self) -> list[Row]:
+        all_shares = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION
+        hashes = F.posexplode(F.array(*map(F.xxhash64, self.keys))).alias("place", "hash")
+        counts = self.rows.sample(_PROBED_SHARE, seed=0).select(hashes).groupBy("place", "hash").count()
+        probed = counts.agg(F.sum("count") / len(self.keys)).scalar()
+        shares = F.ceil(F.col("count") / probed * all_shares).alias("shares")
+        return counts.select("place", "hash", shares).where("shares > 1").collect()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -48,28 +76,28 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    key_source: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join that no hot key of ``rows`` can hold up.
 
-    ``spread_by`` names columns that tell the rows of one key apart. ``key_source`` is a cheaper frame
-    with the same keys as ``rows``, such as the rows before earlier joins, on which to count them.
+    ``spread_by`` names columns that tell the rows of one key apart. A chain of joins passes the same
+    ``hot_keys``, of the rows before the first, to each.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    rows, table = salt_hot_keys(rows, table, key, spread_by, key_source)
+    rows, table = salt_hot_keys(rows, table, key, spread_by, hot_keys)
     return rows.join(table, [SALT, key], how).drop(SALT)
 
 
 def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], key_source: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], hot_keys: HotKeys | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add a salt to both sides: hot rows get one of several values, and their table rows get each.
 
     The salt is a hash of the row, not a random number, so a task that is run again sends every row
     to the same place as before. It includes the key's hash, which makes it the quicker one to sort by.
     """
-    hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, key))
+    hot = F.broadcast((hot_keys or HotKeys(rows, [key])).of(key))
 
     def salted(side: DataFrame, share: str) -> DataFrame:
         return (
@@ -83,16 +111,3 @@ def salt_hot_keys(
         salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), _shares)"),
         salted(table, "explode(sequence(0, _shares - 1))"),
     )
-
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The hashes of the keys that are too large for one share of the rows, and how many shares each needs.
-
-    Fewer keys than there are shares can exceed one, which bounds the result. Sizes are estimated: they
-    decide only where rows are joined, never which.
-    """
-    spark = rows.sparkSession
-    all_shares = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION
-    counts = rows.selectExpr(f"xxhash64({key}) AS _hash").sample(_PROBED_SHARE, seed=0).groupBy("_hash").count()
-    shares = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_shares).alias("_shares")
-    return small_frame(spark, counts.select("_hash", shares).where("_shares > 1").collect(), "_hash long, _shares long")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import SALT, fits_broadcast, salt_hot_keys
+from tillhouse.operators.lookup import SALT, HotKeys, fits_broadcast, salt_hot_keys
 from tillhouse.schema import OPEN_END
 
 # A broadcast join tries each of a customer's ranges in turn. Longer histories are swept instead.
@@ -44,11 +44,11 @@ class Timeline:
         return cls(ranges, fits_broadcast(ranges))
 
     def as_of(
-        self, rows: DataFrame, day: str, *, spread_by: Sequence[str], key_source: DataFrame | None = None
+        self, rows: DataFrame, day: str, *, spread_by: Sequence[str], hot_keys: HotKeys | None = None
     ) -> DataFrame:
         """Add the values that hold on each row's ``day``, and ``valid_from``; nulls if no range does.
 
-        ``spread_by`` and ``key_source`` are as in ``lookup``.
+        ``spread_by`` and ``hot_keys`` are as in ``lookup``.
         """
         values = ["valid_from", *(column for column in self.ranges.columns if column not in _BOUNDS)]
         if self.broadcastable:
@@ -57,7 +57,7 @@ class Timeline:
             return rows.join(ranges, holds, "left").drop("_customer", "valid_to")
 
         # Rows and ranges are sorted together, and each row takes the last range that began before it.
-        salted_rows, ranges = salt_hot_keys(rows, self.ranges, "customer_id", spread_by, key_source)
+        salted_rows, ranges = salt_hot_keys(rows, self.ranges, "customer_id", spread_by, hot_keys)
         starts = ranges.selectExpr(
             "customer_id", SALT, f"valid_from AS {day}", f"struct(valid_to, {', '.join(values)}) AS _range"
         )

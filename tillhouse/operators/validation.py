@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import as_amount, as_date, as_integer, null_if_missing
 from tillhouse.operators.dedup import last_per
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS, STORES
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.upsert import latest_rows
 from tillhouse.schema import LOAD_ORDER, SALES_FIELDS
@@ -87,7 +87,7 @@ def type_sales(sales: DataFrame) -> DataFrame:
 
 def attach_dimensions(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Look up the store, product and customer of typed sales. No sale is lost or doubled."""
-    spreading = {"spread_by": LOAD_ORDER, "key_source": sales}
+    spreading = {"spread_by": LOAD_ORDER, "hot_keys": HotKeys(sales, ["store_id", "product_id", "customer_id"])}
     stores = dimensions.stores.withColumn("known_store", F.lit(True))
     products = dimensions.products.withColumn("known_product", F.lit(True))
     with_store = lookup(sales, stores, "store_id", "left", **spreading)

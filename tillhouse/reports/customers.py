@@ -10,7 +10,7 @@ from tillhouse.functions.parsing import is_missing, loosely
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dimension_rows import CUSTOMERS
 from tillhouse.operators.history import attribute_changes, build_history, current_versions
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.operators.scores import with_quantile_scores
 from tillhouse.operators.timeline import winning_ranges
 from tillhouse.reports.star import last_day, sales_with
@@ -117,7 +117,7 @@ def group_by_shared_email(people: DataFrame, scratch: Scratch) -> DataFrame:
     # The owners of an address are each linked to the least of them, not to one another.
     shared = owners.groupBy("email").agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("last"))
     hubs = shared.where("a != last").drop("last")
-    spokes = lookup(owners.distinct(), hubs, "email", spread_by=["customer_id"], key_source=owners)
+    spokes = lookup(owners.distinct(), hubs, "email", spread_by=["customer_id"], hot_keys=HotKeys(owners, ["email"]))
     links = spokes.selectExpr("a", "customer_id AS b").where("a != b")
 
     linked = connected_components(links, scratch).withColumnRenamed("node", "customer_id")

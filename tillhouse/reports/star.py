@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
 from tillhouse.sources.warehouse import Snapshot
 
@@ -32,10 +32,11 @@ def sales_with(
         (DIM_PRODUCT, "product_key", product),
         (DIM_CUSTOMER, "customer_key", version),
     ]
+    hot_keys = HotKeys(facts, [key for _, key, columns in wanted if columns])
     for table, key, columns in wanted:
         if columns:
             dimension = star.read(table).selectExpr(key, *columns)
-            joined = lookup(joined, dimension, key, spread_by=["sales_key"], key_source=facts)
+            joined = lookup(joined, dimension, key, spread_by=["sales_key"], hot_keys=hot_keys)
     return joined
 
 
