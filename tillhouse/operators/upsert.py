@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import last_per
 from tillhouse.operators.dimension_rows import DimensionSource
+from tillhouse.schema import LOAD_ORDER
 
 
 def latest_rows(source: DimensionSource, rows: DataFrame) -> DataFrame:
@@ -13,15 +15,24 @@ def latest_rows(source: DimensionSource, rows: DataFrame) -> DataFrame:
     return last_per(source.usable(rows), source.natural_key)
 
 
-def upsert(source: DimensionSource, stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The dimension after applying one row per id. Stored ids without such a row stay as they are.
+def upsert(source: DimensionSource, stored: DataFrame, usable: DataFrame) -> DataFrame:
+    """The dimension after applying the last usable row of each id. Stored ids without a row stay as they are.
 
     ``stored_key`` is null for a new id, and ``outcome`` is 'inserted', 'updated' or 'unchanged'.
+    Stored and new rows meet in one aggregate, to which each task sends at most one row per id.
+    Rows that are already one per id need no file name and line.
     """
     key, attributes = source.natural_key, ", ".join(source.attributes)
-    before = stored.selectExpr(key, f"{source.table.key} AS stored_key", f"struct({attributes}) AS before")
-    after = latest.selectExpr(key, f"struct({attributes}) AS after")
-    return before.join(after, key, "full").selectExpr(
+    before = stored.selectExpr(key, f"struct({source.table.key} AS stored_key, struct({attributes}) AS before) AS old")
+    position = F.struct(key, *(column for column in LOAD_ORDER if column in usable.columns)).alias("position")
+    after = usable.select(key, F.struct(*source.attributes).alias("after"), position)
+    met = (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.collect_list("old").alias("old"), F.max_by("after", "position").alias("after"))
+        .select(key, F.inline_outer("old"), "after")
+    )
+    return met.selectExpr(
         key,
         "stored_key",
         *(f"coalesce(after.{name}, before.{name}) AS {name}" for name in source.attributes),

@@ -12,7 +12,7 @@ from tillhouse.operators.dimension_rows import CUSTOMERS, DimensionSource
 from tillhouse.operators.history import merge_history
 from tillhouse.operators.keys import fill_keys
 from tillhouse.operators.lookup import fits_broadcast, texts_fit_broadcast
-from tillhouse.operators.upsert import latest_rows, upsert
+from tillhouse.operators.upsert import upsert
 from tillhouse.schema import DIM_CUSTOMER, SET_ASIDE, Table
 from tillhouse.sources.warehouse import Transaction
 
@@ -27,7 +27,7 @@ def upsert_dimension(transaction: Transaction, source: DimensionSource, rows: Da
 
     A file that changes nothing writes nothing.
     """
-    upserted = upsert(source, transaction.read(source.table), latest_rows(source, rows))
+    upserted = upsert(source, transaction.read(source.table), source.usable(rows))
     if transaction.paths(source.table) and upserted.where("outcome != 'unchanged'").isEmpty():
         return upserted.withColumn(source.table.key, F.col("stored_key"))
     return write_dimension(transaction, source.table, upserted)
