@@ -8,7 +8,7 @@ import pytest
 from tests.support import NO_BROADCAST, plan_of, rows_of, settings
 from tillhouse import files
 from tillhouse.plans.rollups import BY_PRODUCT, read_rollup
-from tillhouse.plans.seen import ID_INDEX, refresh_id_summary, seen_before, shared_ids
+from tillhouse.plans.seen import ID_INDEX, id_summary, refresh_id_summary, seen_before, shared_ids
 from tillhouse.plans.upkeep import compact, obsolete_folders
 from tillhouse.schema import DIM_PRODUCT, DIM_STORE, FACT_SALES, Table
 from tillhouse.scratch import Scratch, shared_folder
@@ -22,10 +22,10 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def commit_facts(warehouse, start, end):
+def commit_facts(warehouse, start, end, table=FACT_SALES):
     columns = "id AS sales_key", "md5(string(id)) AS transaction_id", "1L AS product_key", "1 AS quantity"
     transaction = warehouse.begin()
-    transaction.append(FACT_SALES, warehouse.spark.range(start, end, 1, 2).selectExpr(*columns))
+    transaction.append(table, warehouse.spark.range(start, end, 1, 2).selectExpr(*columns))
     transaction.commit()
 
 
@@ -122,6 +122,29 @@ def test_a_load_indexes_a_large_fact_table_and_shuffles_only_ids_that_pass_a_scr
     assert "BroadcastHashJoin" in plan.partition("FileScan")[0].rpartition("Exchange")[2]
 
 
+def test_a_reader_finds_repeats_in_a_large_fact_table_that_has_no_index(spark, warehouse, scratch):
+    commit_facts(warehouse, 0, 50_000)
+    incoming = scratch.keep(spark.range(49_990, 51_000).selectExpr("md5(string(id)) AS transaction_id"))
+    with settings(spark, NO_BROADCAST):
+        assert seen_before(warehouse.snapshot(), FACT_SALES, incoming, scratch).count() == 10
+    assert not files.exists(spark, f"{warehouse.root}/{ID_INDEX.name}")
+
+
+def test_any_table_of_transactions_gets_an_index_that_stays_right_after_compaction(spark, warehouse, scratch):
+    counted = Table("counted", {"transaction_id": "string"})
+    incoming = scratch.keep(spark.range(0, 60_000, 100).selectExpr("md5(string(id)) AS transaction_id"))
+    commit_facts(warehouse, 0, 25_000, counted)
+    commit_facts(warehouse, 25_000, 50_000, counted)
+    with settings(spark, NO_BROADCAST):
+        transaction = warehouse.begin()
+        assert seen_before(transaction, counted, incoming, scratch).count() == 500
+        transaction.commit()
+        compact(warehouse, counted)
+        commit_facts(warehouse, 50_000, 51_000, counted)
+        assert seen_before(warehouse.begin(), counted, incoming, scratch).count() == 510
+    assert 500 <= id_summary(warehouse.snapshot(), counted).screen(incoming, "transaction_id").count() < 505
+
+
 def test_only_own_folders_that_no_retained_commit_lists_are_obsolete(spark, warehouse, odd_dir):
     warehouse.adopt(open_warehouse(spark, odd_dir), DIM_STORE)
     for _ in range(3):

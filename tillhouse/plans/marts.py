@@ -20,13 +20,13 @@ from tillhouse.plans.rollups import (
     add_up,
     buyer_totals,
     product_totals,
-    refresh_rollup,
+    refresh_rollups,
     store_day_totals,
 )
 from tillhouse.schema import MONEY, MONEY_TOTAL, Table, typed
 from tillhouse.session import run_together
 from tillhouse.sources.csv_export import csv_writer, read_export
-from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillhouse.sources.warehouse import Snapshot, Warehouse
 
 
 def sales_trends(star: Snapshot) -> DataFrame:
@@ -102,6 +102,7 @@ def export_marts(warehouse: Warehouse, mart_dir: str) -> None:
     """
     spark, aside = warehouse.spark, f"{mart_dir}/_exports/{uuid.uuid4().hex}"
     transaction = warehouse.begin(must_exist=True)
+    refresh_rollups(transaction, *(mart.rollup for mart in MARTS))
     run_together(spark, *(partial(_export, transaction, mart, aside) for mart in MARTS))
     transaction.commit()
     for name in (mart.table.name for mart in MARTS):
@@ -110,6 +111,5 @@ def export_marts(warehouse: Warehouse, mart_dir: str) -> None:
         files.publish(spark, f"{aside}/{name}", f"{mart_dir}/{name}")
 
 
-def _export(transaction: Transaction, mart: Mart, folder: str) -> None:
-    refresh_rollup(transaction, mart.rollup)
-    csv_writer(mart.sort(mart.build(transaction))).save(f"{folder}/{mart.table.name}")
+def _export(star: Snapshot, mart: Mart, folder: str) -> None:
+    csv_writer(mart.sort(mart.build(star))).save(f"{folder}/{mart.table.name}")

@@ -42,13 +42,30 @@ def read_rollup(star: Snapshot, rollup: Table) -> DataFrame:
     totals = as_totals(star.read(FACT_SALES, after=covered))
     if covered:
         totals = totals.select(*rollup.columns).union(star.read(rollup))
-    return add_up(totals, *(column for column in rollup.columns if column not in _ROLLUP_TOTALS))
+    return add_up(totals, *_keys(rollup))
+
+
+def refresh_rollups(transaction: Transaction, *rollups: Table) -> None:
+    """Store anew the rollups that lack some facts. Those that lack the same ones share a single scan of them."""
+    stale = [rollup for rollup in rollups if not transaction.is_up_to_date(rollup)]
+    for covered in {transaction.covered_by(rollup) for rollup in stale}:
+        together = [rollup for rollup in stale if transaction.covered_by(rollup) == covered]
+        keys = list(dict.fromkeys(key for rollup in together for key in _keys(rollup)))
+        copies = ", ".join(
+            ", ".join([f"'{rollup.name}'", *(key if key in rollup.columns else "NULL" for key in keys)])
+            for rollup in together
+        )
+        totals = as_totals(transaction.read(FACT_SALES, after=covered)).selectExpr(
+            f"stack({len(together)}, {copies}) AS (table_name, {', '.join(keys)})", *_ROLLUP_TOTALS
+        )
+        for rollup in together:
+            stored = transaction.read(rollup).withColumn("table_name", F.lit(rollup.name))
+            totals = totals.unionByName(stored, allowMissingColumns=True)
+        transaction.replace_summaries(together, add_up(totals, "table_name", *keys))
 
 
-def refresh_rollup(transaction: Transaction, rollup: Table) -> None:
-    """Store a rollup anew if facts have been appended since it was last stored."""
-    if not transaction.is_up_to_date(rollup):
-        transaction.replace_summary(rollup, read_rollup(transaction, rollup))
+def _keys(rollup: Table) -> list[str]:
+    return [column for column in rollup.columns if column not in _ROLLUP_TOTALS]
 
 
 def store_day_totals(star: Snapshot) -> DataFrame:

@@ -1,13 +1,15 @@
 """Finding the incoming transactions that were loaded before, without shuffling the fact table.
 
-Stored ids outnumber those of one load by far. So a large fact table has a Bloom filter of its ids, the
-summary, and a copy of them in order of a hash, the index. Loads keep both up in their own commits. The
-summary clears nearly all incoming ids, and only the shards of the index that could hold the others are
-read. Stored ids are screened where they lie, and only those that pass are shuffled for the exact check.
+Stored ids outnumber those of one load by far. So a large table of transactions has a Bloom filter of its
+ids, the summary, and a copy of them in order of a hash, the index. Loads and streams keep both up in their
+own commits. The summary clears nearly all incoming ids, and only the shards of the index that could hold the
+others are read. Stored ids are screened where they lie, and only those that pass are shuffled for the exact check.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.bloom import WORDS, BloomFilter, blocks_for
@@ -21,42 +23,41 @@ ID_INDEX = Table("transaction_id_index", {"shard": "int", "transaction_id": "str
 
 _ID = "transaction_id"
 _SHARD = f"int(pmod(xxhash64({_ID}), 16384)) AS shard"
-_BLOCKS = f"blocks:{ID_SUMMARY.name}"
-_IDS = f"ids:{ID_INDEX.name}"
-# Facts are indexed once they are this part of the indexed ones, so the summary is rewritten ever more rarely.
+# Rows are indexed once they are this part of the indexed ones, so the summary is rewritten ever more rarely.
 _UNINDEXED_SHARE = 1 / 16
 
 
-def id_summary(snapshot: Snapshot) -> BloomFilter:
-    """The ids of the facts that were stored when the summary was last refreshed."""
-    return BloomFilter(snapshot.read(ID_SUMMARY), snapshot.marks.get(_BLOCKS, 1))
+def id_summary(snapshot: Snapshot, table: Table = FACT_SALES) -> BloomFilter:
+    """The ids that the table held when its summary was last refreshed."""
+    summary = _own(ID_SUMMARY, table)
+    return BloomFilter(snapshot.read(summary), snapshot.marks.get(f"blocks:{summary.name}", 1))
 
 
 def refresh_id_summary(warehouse: Warehouse) -> BloomFilter:
     """Bring the summary and the index up to date, between loads."""
     transaction = warehouse.begin(must_exist=True)
-    _index_recent_facts(transaction)
+    _index_recent_rows(transaction, FACT_SALES)
     transaction.commit()
     return id_summary(transaction)
 
 
-def seen_before(transaction: Transaction, table: Table, incoming: DataFrame, scratch: Scratch) -> DataFrame:
+def seen_before(snapshot: Snapshot, table: Table, incoming: DataFrame, scratch: Scratch) -> DataFrame:
     """Transaction ids of a stored table, among them all that also occur in ``incoming``.
 
     Ids that weigh no more than the incoming rows are cheaper to shuffle along with those than to screen.
+    A transaction brings the index up to date when that is due. A reader takes it as it is.
     """
-    stored = transaction.read(table).select(_ID)
+    stored = snapshot.read(table).select(_ID)
     if fits_broadcast(stored) or estimated_bytes(stored) <= estimated_bytes(incoming):
         return stored
     ids = scratch.keep(incoming.select(_ID).distinct())
-    if table is not FACT_SALES:
-        return scratch.keep(shared_ids(stored, ids))
-    if estimated_bytes(_unindexed(transaction)) > _UNINDEXED_SHARE * estimated_bytes(stored):
-        _index_recent_facts(transaction)
-    suspects = scratch.keep(id_summary(transaction).screen(ids, _ID))
+    is_due = estimated_bytes(_unindexed(snapshot, table)) > _UNINDEXED_SHARE * estimated_bytes(stored)
+    if is_due and isinstance(snapshot, Transaction):
+        _index_recent_rows(snapshot, table)
+    suspects = scratch.keep(id_summary(snapshot, table).screen(ids, _ID))
     shards = ", ".join(str(row.shard) for row in suspects.selectExpr(_SHARD).distinct().collect())
-    indexed = transaction.read(ID_INDEX).where(f"shard IN ({shards or 'NULL'})").select(_ID)
-    return scratch.keep(shared_ids(indexed, suspects).union(shared_ids(_unindexed(transaction), ids)))
+    indexed = snapshot.read(_own(ID_INDEX, table)).where(f"shard IN ({shards or 'NULL'})").select(_ID)
+    return scratch.keep(shared_ids(indexed, suspects).union(shared_ids(_unindexed(snapshot, table), ids)))
 
 
 def shared_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
@@ -66,19 +67,25 @@ def shared_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
     return stored.join(ids, _ID)
 
 
-def _unindexed(snapshot: Snapshot) -> DataFrame:
-    covered = snapshot.covered_by(ID_SUMMARY) if snapshot.paths(ID_INDEX) else 0
-    return snapshot.read(FACT_SALES, after=covered).select(_ID)
+def _own(part: Table, table: Table) -> Table:
+    """The summary or the index of a table. Those of the fact table have the plain names."""
+    return part if table is FACT_SALES else replace(part, name=f"{table.name}_{part.name}")
+
+
+def _unindexed(snapshot: Snapshot, table: Table) -> DataFrame:
+    covered = snapshot.covered_by(_own(ID_SUMMARY, table), table) if snapshot.paths(_own(ID_INDEX, table)) else 0
+    return snapshot.read(table, after=covered).select(_ID)
 
 
-def _index_recent_facts(transaction: Transaction) -> None:
+def _index_recent_rows(transaction: Transaction, table: Table) -> None:
     """A summary that is full is built anew, with room to grow by half."""
-    recent = transaction.append(ID_INDEX, _unindexed(transaction).selectExpr(_SHARD, _ID).orderBy("shard"))
-    ids = transaction.marks.get(_IDS, 0) + recent.count()
-    summary = id_summary(transaction)
-    if blocks_for(ids) <= summary.blocks:
-        summary = summary.extended(recent, _ID)
+    index, summary = _own(ID_INDEX, table), _own(ID_SUMMARY, table)
+    recent = transaction.append(index, _unindexed(transaction, table).selectExpr(_SHARD, _ID).orderBy("shard"))
+    ids = transaction.marks.get(f"ids:{index.name}", 0) + recent.count()
+    known = id_summary(transaction, table)
+    if blocks_for(ids) <= known.blocks:
+        known = known.extended(recent, _ID)
     else:
-        summary = BloomFilter.of(transaction.read(ID_INDEX), _ID, blocks_for(ids * 3 // 2))
-    transaction.replace_summary(ID_SUMMARY, summary.table)
-    transaction.marks.update({_BLOCKS: summary.blocks, _IDS: ids})
+        known = BloomFilter.of(transaction.read(index), _ID, blocks_for(ids * 3 // 2))
+    transaction.replace_summary(summary, known.table, table)
+    transaction.marks.update({f"blocks:{summary.name}": known.blocks, f"ids:{index.name}": ids})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse import files
 from tillhouse.schema import DIM_DATE, FACT_SALES, LEDGER, REJECTIONS, SET_ASIDE, Table
 from tillhouse.session import small_frame
-from tillhouse.sources.warehouse import COVERED, Transaction, Warehouse
+from tillhouse.sources.warehouse import Transaction, Warehouse, coverage_prefix
 
 APPENDED_TABLES = (DIM_DATE, FACT_SALES, LEDGER, REJECTIONS, SET_ASIDE)
 
@@ -43,8 +43,8 @@ def obsolete_folders(warehouse: Warehouse, retained: int = 30) -> DataFrame:
 
 def _merge_small_writes(transaction: Transaction, table: Table, small_bytes: int) -> None:
     paths = transaction.paths(table)
-    # Rollups and the id summary count the fact writes that they cover, so no merge may span such a count.
-    covered = {mark: n for mark, n in transaction.marks.items() if table is FACT_SALES and mark.startswith(COVERED)}
+    # Rollups and id summaries count the writes that they cover, so no merge may span such a count.
+    covered = {mark: n for mark, n in transaction.marks.items() if mark.startswith(coverage_prefix(table))}
     earliest = max((writes for writes in covered.values() if writes < len(paths)), default=0)
     kept = len(paths)
     while kept > earliest and files.size(transaction.spark, paths[kept - 1]) < small_bytes:

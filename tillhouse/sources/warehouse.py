@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,6 @@ EXTRACT_NAMES = {
 }
 EXTRACT_MONEY = "decimal(12,2)"
 
-# The prefix of the marks that say how many fact writes a derived table has taken in.
-COVERED = "covered:"
-
 # A table that changes in a few rows at a time is stored in so many parts, by a hash of its id.
 PARTS = 16
 
@@ -94,9 +92,9 @@ class Snapshot:
         for table in WAREHOUSE_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def covered_by(self, summary: Table) -> int:
-        """How many writes of the fact table a table derived from it has taken in."""
-        return self.marks.get(COVERED + summary.name, 0)
+    def covered_by(self, summary: Table, of: Table = FACT_SALES) -> int:
+        """How many writes of a table one that is derived from it has taken in."""
+        return self.marks.get(coverage_prefix(of) + summary.name, 0)
 
     def is_up_to_date(self, summary: Table) -> bool:
         return self.covered_by(summary) == len(self.paths(FACT_SALES))
@@ -154,7 +152,7 @@ class Transaction(Snapshot):
 
     def replace_parts(self, table: Table, rows: DataFrame, id_column: str, parts: Collection[int]) -> None:
         """Put rows in the place of what ``read_parts`` gives. The other parts stay where they are."""
-        folder = self._new_folder(table)
+        folder = self._new_folder(table.name)
         parted = rows.withColumn("part", part_of(id_column)).hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         written = [name for name in files.list_names(self.spark, f"{self.root}/{folder}") if name.startswith("part=")]
@@ -164,25 +162,39 @@ class Transaction(Snapshot):
             self.marks[f"reserved:{table.key}"] = max(self.last_key(table), keys.agg(F.max(table.key)).first()[0] or 0)
         self.folders[table.name] = [*kept, *(f"{folder}/{name}" for name in written)]
 
-    def replace_summary(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table that is derived from all facts so far, and note how far that is."""
+    def replace_summary(self, table: Table, rows: DataFrame, of: Table = FACT_SALES) -> None:
+        """Replace a table that is derived from all rows of another so far, and note how far that is."""
         self.replace(table, rows)
-        self.marks[COVERED + table.name] = len(self.paths(FACT_SALES))
+        self.marks[coverage_prefix(of) + table.name] = len(self.paths(of))
+
+    def replace_summaries(self, tables: Collection[Table], rows: DataFrame) -> None:
+        """Replace several summaries of the facts in one write. Each row says its ``table_name``."""
+        folder = self._new_folder("summaries")
+        rows.write.partitionBy("table_name").parquet(f"{self.root}/{folder}")
+        written = files.list_names(self.spark, f"{self.root}/{folder}")
+        for table in tables:
+            self.folders[table.name] = [f"{folder}/{name}" for name in written if name == f"table_name={table.name}"]
+            self.marks[coverage_prefix(FACT_SALES) + table.name] = len(self.paths(FACT_SALES))
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = self._new_folder(table)
+        folder = self._new_folder(table.name)
         rows.write.parquet(f"{self.root}/{folder}")
         logger.info("wrote %s/%s", self.root, folder)
         self.folders[table.name] = [*kept, folder]
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def last_key(self, table: Table) -> int:
-        """The greatest surrogate key in use, or 0. Keys only rise, so the newest rows hold it."""
-        reserved = self.marks.get(f"reserved:{table.key}", 0)
-        for path in reversed(self.paths(table)):
+        """The greatest surrogate key in use, or 0. Keys only rise, so the newest rows hold it.
+
+        Adopted folders, which may hold years of rows, were measured when they came and are not read again.
+        """
+        adopted = self.marks.get(f"adopted:{table.key}")
+        reserved = max(self.marks.get(f"reserved:{table.key}", 0), adopted or 0)
+        measured = [] if adopted is None else [path for path in self.folders.get(table.name, []) if ":" in path]
+        for path in reversed(self.paths(table)[len(measured) :]):
             keys = self.spark.read.schema(f"{table.key} bigint").parquet(path)
             if greatest := keys.orderBy(F.desc(table.key)).first():
                 return max(greatest[0], reserved)
@@ -236,10 +248,10 @@ class Warehouse:
             for table in tables or WAREHOUSE_TABLES
         }
         first = Transaction(self.spark, self.root, folders=folders)
-        if first.paths(FACT_SALES):
-            keys = [table.key for table in (DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER)]
-            in_use = first.sales.selectExpr(*(f"greatest(max({key}), 0)" for key in keys)).first()
-            first.marks.update({f"reserved:{key}": greatest for key, greatest in zip(keys, in_use)})
+        keyed = [table for table in WAREHOUSE_TABLES if table.key]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(first.read, keyed))
+        in_use = rows.selectExpr(*(f"greatest(max({table.key}), 0)" for table in keyed)).first()
+        first.marks.update({f"adopted:{table.key}": greatest for table, greatest in zip(keyed, in_use)})
         first.commit()
 
 
@@ -254,6 +266,11 @@ def open_warehouse(spark: SparkSession, path: str) -> Snapshot:
     return Snapshot(spark, path, folders=folders, money=EXTRACT_MONEY)
 
 
+def coverage_prefix(table: Table) -> str:
+    """How the marks begin that say how many of a table's writes the tables derived from it have taken in."""
+    return "covered:" if table is FACT_SALES else f"{table.name}:covered:"
+
+
 def part_of(id_column: str) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(PARTS))
 
