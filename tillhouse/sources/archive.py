@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import files
 from tillhouse.operators.lookup import estimated_bytes
-from tillhouse.schema import DAILY_KINDS, LOAD_ORDER, SOURCE_FIELDS, STATIC_KINDS, Table
+from tillhouse.schema import DAILY_KINDS, SOURCE_FIELDS, STATIC_KINDS, Table
 from tillhouse.scratch import Scratch
 from tillhouse.session import empty_frame, run_together, small_frame
 from tillhouse.sources.csv_export import csv_writer
@@ -31,6 +31,8 @@ SOURCE_TABLES = {kind: Table(f"raw_{kind}", source_columns(kind)) for kind in SO
 FileSelection = Callable[[DataFrame, str], DataFrame]
 
 _ROW_GROUP_BYTES = 128 * 2**20
+# The upper bits of a line number, as text that sorts like the number.
+_PART_NAME = "lpad(hex(shiftright(line_no, 20) + shiftleft(1L, 43)), 11, '0')"
 
 
 def _all_files(rows: DataFrame, kind: str) -> DataFrame:
@@ -97,26 +99,32 @@ class DropArchive:
     def restore(self, drop_dir: str, *, only: FileSelection = _all_files, empty_files: bool = True) -> None:
         """Write the archived files back as CSV, adding them to a drop folder.
 
-        Each file becomes a folder of parts in line order, so that no task has to write a whole one.
+        Each file becomes a folder with a part for every million line numbers. So no task has to write a
+        whole file, and the rows need not be sampled for a global sort.
         """
         present = files.list_names(self.spark, drop_dir)
-        absent = [kind for kind in STATIC_KINDS if f"{kind}.csv" not in present]
-        run_together(
-            self.spark,
-            *(partial(self._restore_daily, kind, drop_dir, only, empty_files) for kind in DAILY_KINDS),
-            *(partial(self._restore_static, kind, drop_dir) for kind in absent),
-        )
-
-    def _restore_static(self, kind: str, drop_dir: str) -> None:
-        rows = self.rows(kind).orderBy("line_no").select(*SOURCE_FIELDS[kind])
-        csv_writer(rows).save(f"{drop_dir}/{kind}.csv")
-
-    def _restore_daily(self, kind: str, drop_dir: str, only: FileSelection, empty_files: bool) -> None:
-        rows = only(self.rows(kind), kind).orderBy(*LOAD_ORDER).select(*SOURCE_FIELDS[kind], "file_name")
-        csv_writer(rows).partitionBy("file_name").mode("append").save(f"{drop_dir}/{kind}")
-        if empty_files:
-            listed = only(self.listing.where(F.col("kind") == kind).select("file_name"), kind)
-            written = {file.name for file in DropFolder(self.spark, drop_dir).partitions(kind)}
-            for name in {row.file_name for row in listed.collect()} - written:
-                part = f"{drop_dir}/{kind}/{PARTITION_PREFIX}{quote(name, safe='')}/part-00000.csv"
-                files.write_text(self.spark, part, ",".join(SOURCE_FIELDS[kind]) + "\n")
+        writes = [
+            partial(_write_parts, only(self.rows(kind), kind), kind, f"{drop_dir}/{kind}", "file_name")
+            for kind in DAILY_KINDS
+        ] + [
+            partial(_write_parts, self.rows(kind), kind, f"{drop_dir}/{kind}.csv")
+            for kind in STATIC_KINDS
+            if f"{kind}.csv" not in present
+        ]
+        listed, *_ = run_together(self.spark, lambda: self._listed(only) if empty_files else set(), *writes)
+        folder = DropFolder(self.spark, drop_dir)
+        written = {(kind, file.name) for kind in DAILY_KINDS for file in folder.partitions(kind)}
+        for kind, name in listed - written:
+            part = f"{drop_dir}/{kind}/{PARTITION_PREFIX}{quote(name, safe='')}/part-00000.csv"
+            files.write_text(self.spark, part, ",".join(SOURCE_FIELDS[kind]) + "\n")
+
+    def _listed(self, only: FileSelection) -> set[tuple[str, str]]:
+        """The kind and name of each selected customer or sales file."""
+        chosen = (only(self.listing.where(F.col("kind") == kind), kind) for kind in DAILY_KINDS)
+        return set(map(tuple, reduce(DataFrame.unionByName, chosen).select("kind", "file_name").collect()))
+
+
+def _write_parts(rows: DataFrame, kind: str, path: str, *folders: str) -> None:
+    levels = [*folders, "lines"]
+    parts = rows.withColumn("lines", F.expr(_PART_NAME)).repartition(*levels).sortWithinPartitions(*levels, "line_no")
+    csv_writer(parts.select(*SOURCE_FIELDS[kind], *levels)).partitionBy(*levels).mode("append").save(path)

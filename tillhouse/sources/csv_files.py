@@ -47,8 +47,7 @@ class CsvFiles:
         ``file_name`` is an expression over ``path``. Paths that share a file name are its parts: each
         has a header, and line numbers run on from one to the next.
         """
-        scans = (partial(_land_lines, kind, paths, scratch) for kind, paths in paths_by_kind.items() if paths)
-        lines = reduce(DataFrame.union, run_together(scratch.spark, *scans))
+        lines = _land_lines(paths_by_kind, scratch)
         splits = scratch.keep(_describe_splits(lines, file_name))
         with_breaks = splits.where("has_line_breaks AND split_start = 0")
         if not (parts := with_breaks.select("kind", "path").collect()):
@@ -90,10 +89,15 @@ def _scan(paths: Sequence[str], scratch: Scratch, separator: str | None = None)
     )
 
 
-def _land_lines(kind: str, paths: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Spark takes any line end here, but does not say which it was."""
-    lines = _scan(paths, scratch).withColumn("position", F.monotonically_increasing_id())
-    return scratch.keep(lines).selectExpr("*", f"'{kind}' AS kind", "'' AS line_end")
+def _land_lines(paths_by_kind: Mapping[str, Sequence[str]], scratch: Scratch) -> DataFrame:
+    """Spark takes any line end here, but does not say which it was.
+
+    No task sees two kinds, so the statistics of the landed files let a reader of one kind skip the others.
+    """
+    kinds = [kind for kind, paths in paths_by_kind.items() if paths]
+    scans = run_together(scratch.spark, *(partial(_scan, paths_by_kind[kind], scratch) for kind in kinds))
+    lines = reduce(DataFrame.union, (scan.withColumn("kind", F.lit(kind)) for kind, scan in zip(kinds, scans)))
+    return scratch.keep(lines.withColumn("position", F.monotonically_increasing_id())).withColumn("line_end", F.lit(""))
 
 
 def _land_with_line_ends(parts: Sequence[tuple[str, str]], scratch: Scratch) -> DataFrame:
@@ -121,8 +125,9 @@ def _describe_splits(lines: DataFrame, file_name: Column) -> DataFrame:
         # With a set among its functions the aggregate is hashed. With bool_or, Spark would sort all lines.
         F.array_contains(F.collect_set(ends_inside_quotes("text")), True).alias("has_line_breaks"),
     )
-    # Part numbers are padded to five digits only, so a longer path is a later part.
-    lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY length(path), path, split_start)"
+    # Part numbers are padded to five digits only, so within a folder a longer path is a later part.
+    in_order = "ORDER BY regexp_extract(path, '.*/', 0), length(path), path, split_start"
+    lines_so_far = f"sum(lines) OVER (PARTITION BY file_name {in_order})"
     in_part = "OVER (PARTITION BY file_name, part)"
     return splits.withColumn("file_name", file_name).withColumn("lines_so_far", F.expr(lines_so_far)).selectExpr(
         *SPLIT,
