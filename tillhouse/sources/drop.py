@@ -116,7 +116,9 @@ class DropFolder:
         def parse(kind: str) -> DataFrame:
             if not paths[kind]:
                 return empty_frame(self.spark, source_columns(kind))
-            return scratch.keep(landed.rows(kind, SOURCE_FIELDS[kind]))
+            parsed = landed.rows(kind, SOURCE_FIELDS[kind])
+            # Sales are most of a drop, and a load stores them anyway as soon as they are judged.
+            return parsed if kind == "sales" else scratch.keep(parsed)
 
         rows = dict(zip(paths, run_together(self.spark, *(partial(parse, kind) for kind in paths))))
         listing = [(name, name in skipped) for name in names]
