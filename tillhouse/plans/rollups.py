@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
 from tillhouse.schema import FACT_SALES, MONEY_TOTAL, Table, typed
+from tillhouse.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, Transaction
 
 SALES_TOTALS = {"units_sold": "bigint", "net_sales": MONEY_TOTAL, "gross_margin": MONEY_TOTAL}
@@ -45,6 +46,11 @@ def read_rollup(star: Snapshot, rollup: Table) -> DataFrame:
     return add_up(totals, *_keys(rollup))
 
 
+def reusable(totals: DataFrame, star: Snapshot, rollup: Table) -> DataFrame:
+    """Totals made from a rollup, in a form that a report can use twice without scanning facts twice."""
+    return totals if star.is_up_to_date(rollup) else Scratch(star.spark).keep(totals)
+
+
 def refresh_rollups(transaction: Transaction, *rollups: Table) -> None:
     """Store anew the rollups that lack some facts. Those that lack the same ones share a single scan of them."""
     stale = [rollup for rollup in rollups if not transaction.is_up_to_date(rollup)]

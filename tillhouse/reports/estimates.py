@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.rollups import product_totals
+from tillhouse.plans.rollups import BY_PRODUCT, product_totals, reusable
 from tillhouse.reports.star import sales_with
 from tillhouse.schema import FACT_SALES, Table, typed
 from tillhouse.scratch import Scratch
@@ -95,6 +95,7 @@ def heavy_sellers(spark: SparkSession, warehouse_dir: str, one_in: int = 200) ->
 
     These counts are exact: the product rollup has them already, so a sketch would save nothing.
     """
-    products = product_totals(open_warehouse(spark, warehouse_dir))
+    star = open_warehouse(spark, warehouse_dir)
+    products = reusable(product_totals(star).select("product_id", "product_name", "transactions"), star, BY_PRODUCT)
     heavy = F.col("transactions") * one_in >= products.agg(F.sum("transactions")).scalar()
-    return products.where(heavy).select("product_id", "product_name", "transactions")
+    return products.where(heavy)

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, ratio
 from tillhouse.plans.marts import INVENTORY_ANALYSIS, inventory_analysis
-from tillhouse.plans.rollups import add_up, as_totals, product_totals
+from tillhouse.plans.rollups import BY_PRODUCT, add_up, as_totals, product_totals, reusable
 from tillhouse.reports.star import last_day, sales_with
 from tillhouse.sources.warehouse import open_warehouse
 
 _BEST_FIRST = "ORDER BY units_sold DESC, product_name"
 
 
+def _name_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    star = open_warehouse(spark, warehouse_dir)
+    return reusable(inventory_analysis(star), star, BY_PRODUCT)
+
+
 def product_performance(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Units, net sales and margin by category and product name, best sellers first."""
     return INVENTORY_ANALYSIS.sort(inventory_analysis(open_warehouse(spark, warehouse_dir)))
@@ -42,7 +47,7 @@ def top_products(spark: SparkSession, warehouse_dir: str, size: int = 20) -> Dat
 
 def top_products_by_category(spark: SparkSession, warehouse_dir: str, size: int = 10) -> DataFrame:
     """Each category's best-selling names, with their share of all its units."""
-    names = inventory_analysis(open_warehouse(spark, warehouse_dir))
+    names = _name_totals(spark, warehouse_dir)
     # Alone in its window, the ranking is cut to size before the shuffle. So totals come by a join.
     totals = names.groupBy("category").agg(F.sum("units_sold").alias("category_units"))
     return (
@@ -56,7 +61,7 @@ def top_products_by_category(spark: SparkSession, warehouse_dir: str, size: int
 
 def low_margin_sellers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Product names that sell more units than the average one but earn less than the overall margin rate."""
-    names = inventory_analysis(open_warehouse(spark, warehouse_dir))
+    names = _name_totals(spark, warehouse_dir)
     overall = names.selectExpr(
         "struct(count(*) AS names, sum(units_sold) AS units, sum(net_sales) AS net, sum(gross_margin) AS margin)"
     )
