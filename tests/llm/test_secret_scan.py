@@ -47,6 +47,7 @@ def test_what_counts_as_a_secret(scanner, text, expected):
         f"data:image/png;base64,{KEY}",
         "AbstractSingletonProxyFactoryBean MAX_RETRIES_PER_HOST /usr/local/share/applications utf8_to_utf16_converter",
         "Donaudampfschifffahrtsgesellschaft 2024-01-02T10-20-30Z ________________________",
+        "lentokonesuihkuturbiinimoottori arbeidsongeschiktheidsverzekering konstantynopolitanczykowianeczka",
     ],
 )
 def test_digests_identifiers_and_words_are_left_alone(scanner, harmless):
@@ -60,6 +61,13 @@ def test_random_keys_are_found_without_any_pattern(scanner, letters):
     assert sum(("random", key) in found(scanner, f"use {key} here") for key in keys) >= 291
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_long_keys_of_letters_in_one_case_do_not_pass_for_words(scanner, letters):
+    dice = random.Random(1)
+    keys = ["".join(dice.choices(letters, k=32)) for _ in range(300)]
+    assert sum(("random", key) in found(scanner, f"use {key} here") for key in keys) >= 280
+
+
 def test_redaction_leaves_nothing_to_find(spark, scanner):
     docs = documents(spark, [f"é token=0123456789abcdef and {KEY}.", "nothing here", None])
     redacted = redact_secrets(docs, scanner)

@@ -76,13 +76,15 @@ class SecretScanner:
     """A run of ``least_length`` or more key characters is random below so many characters per token.
 
     Unfamiliar words are cut into short tokens too, so a run that reads as words must fall below the
-    stricter ``word_chars_per_token``.
+    stricter ``word_chars_per_token``. Over more than ``longest_word`` letters, even a foreign compound
+    meets enough long tokens, so it needs no such allowance and a key in one case cannot pass for it.
     """
 
     tokenizer: Tokenizer
     least_length: int = 16
     chars_per_token: float = 1.9
     word_chars_per_token: float = 1.6
+    longest_word: int = 23
 
     def spans(self, texts: pa.Array) -> Iterator[list[Span]]:
         hinted = [pc.match_substring_regex(texts, rule.hint).to_pylist() for rule in _RULES.values()]
@@ -99,7 +101,8 @@ class SecretScanner:
     def is_random(self, run: str) -> bool:
         if _PUBLIC_VALUE.fullmatch(run) or len(set(run)) < self.least_length // 2:
             return False
-        reads_as_words = sum(map(len, _NAME_PART.findall(run))) >= 0.9 * sum(map(str.isalnum, run))
+        in_words = sum(len(word) for word in _NAME_PART.findall(run) if len(word) <= self.longest_word)
+        reads_as_words = in_words >= 0.9 * sum(map(str.isalnum, run))
         limit = self.word_chars_per_token if reads_as_words else self.chars_per_token
         return len(run) / self.tokenizer.count(run) < limit
 
