@@ -9,13 +9,13 @@ import pytest
 
 from tests.corner_shop import FIRST_DAY, SECOND_DAY, deliver, exported
 from tests.odd_tables import OPEN_END
-from tests.support import rows_of, sql_rows
+from tests.support import SOUND_ROWS, rows_of, sql_rows
 from tillhouse import LoadRefused, Warehouse, load_drop, load_folder, open_warehouse
 from tillhouse.plans.marts import SALES_TRENDS, sales_trends
 from tillhouse.plans.restatement import restate_trends
 from tillhouse.rehearsals import steps, steps_sql
 from tillhouse.reports import warehouse_audits
-from tillhouse.schema import REJECTIONS, SET_ASIDE, WAREHOUSE_TABLES
+from tillhouse.schema import REJECTIONS, SET_ASIDE, SOURCE_FIELDS, WAREHOUSE_TABLES
 from tillhouse.sources.drop import DropFolder
 
 
@@ -161,6 +161,27 @@ def test_a_stopped_load_shows_nothing_and_a_strict_one_takes_only_sound_drops(sp
     assert warehouse.snapshot() == loaded
 
 
+def test_an_unclosed_quote_is_reported_as_such_and_the_next_line_loads(spark, tmp_path):
+    drop, warehouse = tmp_path / "drop", str(tmp_path / "warehouse")
+    drop.mkdir()
+    kinds = {"stores.csv": "stores", "products.csv": "products", "customers_1.csv": "customers", "sales_1.csv": "sales"}
+    for name, kind in kinds.items():
+        # The damaged records, one with a stray quote and one without an id, are made up for the test.
+        first, *others = SOUND_ROWS[kind]
+        records = [SOURCE_FIELDS[kind], (f'"{first}', *others), SOUND_ROWS[kind], ("", *others)]
+        (drop / name).write_text("".join(",".join(record) + "\n" for record in records))
+
+    summary = load_folder(spark, str(drop), warehouse)
+    assert rows_of(summary) == [("customers_1.csv", False, 1, 0), ("sales_1.csv", False, 1, 2)]
+    loaded = open_warehouse(spark, warehouse)
+    assert rows_of(loaded.read(REJECTIONS), "line_no", "reason") == [
+        (2, "Malformed record: unclosed quote"),
+        (4, "Missing required field: transaction_id"),
+    ]
+    set_aside = rows_of(loaded.read(SET_ASIDE), "line_no", "problem")
+    assert set_aside == [(2, "unclosed quote")] * 3 + [(4, "missing id")] * 3
+
+
 def test_appended_facts_get_rising_keys_above_the_stored_ones(spark, odd_dir):
     keyed = rows_of(steps.fact_keys(spark, odd_dir), "file_name", "line_no", "sales_key", "transaction_id")
     keys = [key for _, _, key, _ in keyed]

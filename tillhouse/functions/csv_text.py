@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The column in which the reader of CSV files marks a record whose quote is never closed.
+UNCLOSED_QUOTE = "unclosed_quote"
+
 # Every repetition is possessive, so matching takes linear time and constant stack on any text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
@@ -53,6 +56,11 @@ def cannot_continue_quotes(line: str) -> Column:
     return F.expr(f"""{line} RLIKE r'^{_QUOTED_TEXT}"[^,]'""")
 
 
+def has_unclosed_quote(rows: DataFrame) -> Column:
+    """The reader's mark. Rows that come from a table instead of a file have none."""
+    return F.col(UNCLOSED_QUOTE) if UNCLOSED_QUOTE in rows.columns else F.lit(False)
+
+
 def field_positions(header: str, names: Sequence[str]) -> list[Column]:
     """For each name its index in a header array: the last if it is doubled, null if it is absent."""
     return [

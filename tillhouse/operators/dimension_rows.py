@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.csv_text import has_unclosed_quote
 from tillhouse.functions.parsing import as_amount, as_date, as_text, is_missing
 from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, LOAD_ORDER, MONEY, SOURCE_FIELDS, Table
 
@@ -46,7 +47,8 @@ class DimensionSource:
     def set_aside(self, rows: DataFrame) -> DataFrame:
         """The other rows: where they are, their ``problem``, and their fields as a JSON ``record``."""
         record = F.to_json(F.struct(*(F.expr(f"nullif({name}, '') AS {name}") for name in self.fields)))
-        described = rows.select(*LOAD_ORDER, self._problem().alias("problem"), record.alias("record"))
+        problem = F.when(has_unclosed_quote(rows), "unclosed quote").otherwise(self._problem())
+        described = rows.select(*LOAD_ORDER, problem.alias("problem"), record.alias("record"))
         return described.where("problem IS NOT NULL")
 
 

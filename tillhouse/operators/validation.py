@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.csv_text import UNCLOSED_QUOTE, has_unclosed_quote
 from tillhouse.functions.parsing import as_amount, as_date, as_integer, null_if_missing
 from tillhouse.operators.dedup import last_per
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS, STORES
@@ -17,6 +18,7 @@ from tillhouse.schema import LOAD_ORDER, SALES_FIELDS
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 
+MALFORMED_RECORD = "Malformed record: unclosed quote"
 MISSING_FIELD = "Missing required field: "
 UNKNOWN_CUSTOMER = "Unknown customer_id for sale date"
 
@@ -99,8 +101,10 @@ def judge_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Type source rows, attach their dimensions and add ``reason``, which is null for a valid sale."""
     missing = " ".join(f"WHEN coalesce({name}, '') = '' THEN '{MISSING_FIELD}{name}'" for name in SALES_FIELDS)
     broken = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in RULES.items())
+    incomplete = F.when(has_unclosed_quote(sales), MALFORMED_RECORD).otherwise(F.expr(f"CASE {missing} END"))
     return (
-        sales.withColumn("reason", F.expr(f"CASE {missing} END"))
+        sales.withColumn("reason", incomplete)
+        .drop(UNCLOSED_QUOTE)
         .withColumn("transaction_id", null_if_missing("transaction_id"))
         .transform(type_sales)
         .transform(attach_dimensions, dimensions)

@@ -46,7 +46,7 @@ def merge_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
 
 
 def unusable_rows(rows_by_source: Mapping[DimensionSource, DataFrame]) -> DataFrame:
-    """The rows of several dimension files that have no id or an unreadable value."""
+    """The rows of several dimension files that have no id, an unreadable value or an unclosed quote."""
     return reduce(DataFrame.union, (source.set_aside(rows) for source, rows in rows_by_source.items()))
 
 

@@ -54,7 +54,7 @@ class DropArchive:
         with Scratch(spark) as scratch:
             drop = folder.read(scratch)
             tables = {
-                **{table: getattr(drop, kind) for kind, table in SOURCE_TABLES.items()},
+                **{table: getattr(drop, kind).select(*table.columns) for kind, table in SOURCE_TABLES.items()},
                 LISTING: small_frame(spark, list(arrivals.items()), LISTING.ddl),
                 UPLOADS: empty_frame(spark, UPLOADS.columns) if uploads is None else uploads,
             }

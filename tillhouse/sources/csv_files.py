@@ -6,8 +6,8 @@ split. The lines are landed once in scratch storage, since a second scan could s
 differently or find them changed. A table with one row per split then tells each line its number and
 its file's header.
 
-A line ends in LF, CRLF or CR. A record whose quote is never closed is its first line alone, and has
-no values, so a load rejects it or sets it aside under that line number. The lines after it are read as usual.
+A line ends in LF, CRLF or CR. A record whose quote is never closed is its first line alone. It has no
+values and is marked, so a load rejects it or sets it aside for that reason. The lines after it are read as usual.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.functions.csv_text import csv_fields, ends_inside_quotes, field_positions, named_fields
+from tillhouse.functions.csv_text import UNCLOSED_QUOTE, csv_fields, ends_inside_quotes, field_positions, named_fields
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.csv_line_breaks import SPLIT, continued_records
@@ -57,7 +57,7 @@ class CsvFiles:
         return cls(lines.drop("path"), splits.drop("kind", "path"))._mended(scratch)
 
     def rows(self, kind: str, names: Sequence[str]) -> DataFrame:
-        """One row per data record of one kind: the named fields as text, ``file_name`` and ``line_no``."""
+        """One row per data record of one kind: the fields as text, ``file_name``, ``line_no`` and the mark."""
         layouts = self.splits.withColumn("fields", csv_fields("header")).select(
             *SPLIT, "file_name", "line_offset", "header_line", *field_positions("fields", names)
         )
@@ -65,7 +65,7 @@ class CsvFiles:
             _numbered(self.records.where(F.col("kind") == kind), layouts)
             .where("line_no > header_line AND text != ''")
             .withColumn("fields", F.when(~ends_inside_quotes("text"), csv_fields("text")))
-            .select(*named_fields("fields", names), "file_name", "line_no")
+            .select(*named_fields("fields", names), "file_name", "line_no", F.isnull("fields").alias(UNCLOSED_QUOTE))
         )
 
     def _mended(self, scratch: Scratch) -> CsvFiles:

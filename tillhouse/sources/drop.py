@@ -37,6 +37,7 @@ class Drop:
 
     ``files`` lists every customer and sales file with whether it is ``skipped``. The rows of skipped
     files are left out, and ``settled`` names the kinds for which that is known to leave nothing.
+    Rows that were read from CSV files also say whether they have an ``unclosed_quote``.
     """
 
     files: DataFrame
