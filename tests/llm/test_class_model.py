@@ -6,12 +6,12 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.prose import documents
 from tillhouse.llm.class_model import END, score_texts, train_class_model
 from tillhouse.llm.exchange import exchange_classes
+from tillhouse.llm.lexicon import ENDING_MARK, NO_LABEL
 
 GRAMMAR = (("the", "a", "one"), ("cat", "dog", "hen", "élan"), ("sees", "likes", "fears"))
 
@@ -65,10 +65,11 @@ def test_scores_equal_a_token_by_token_sum(spark, model, training, head_words):
         return [*text.encode().lower().decode().split(), END]
 
     counts = Counter(token for text in training for token in tokens(text))
+    placed = {row.word: row.label for row in model.lexicon.collect() if row.label != NO_LABEL}
     texts = ["The cat sees a unicorn", "sees cat the", "rare Élan élan rare", ""]
     scored = score_texts(documents(spark, texts), model, head_words=head_words).orderBy("doc_id").collect()
     for row, own in zip(scored, map(tokens, texts), strict=True):
-        classes = [0, *model.class_of_unit[model.units.of(pa.array(own))]]
+        classes = [0, *(placed.get(token, placed.get(ENDING_MARK + token[-3:], model.rest_class)) for token in own)]
         chances = [
             model.transitions[before, now] * (counts[token] + 0.5) / model.class_mass[now]
             for token, (before, now) in zip(own, pairwise(classes))
@@ -86,3 +87,35 @@ def test_word_order_matters_to_the_model_alone(spark, model):
     ordered, backwards = score_texts(docs, model).orderBy("doc_id").collect()
     assert ordered.score > ordered.unigram_score > backwards.score
     assert ordered.unigram_score == pytest.approx(backwards.unigram_score)
+
+
+def test_every_frequent_word_is_placed_by_its_own_neighbours(spark):
+    # Made-up words that all end alike, so that only their neighbours tell the two kinds apart.
+    kinds = {lead: [f"{lead}{n}ing" for n in range(1700)] + [lead * 80 + "ing"] for lead in ("a", "b")}
+    texts = [" ".join(f"{lead} {word}" for word in words) for lead, words in kinds.items()] * 30
+    model = train_class_model(documents(spark, texts), classes=5)
+    class_of = {row.word: row.word_class for row in model.word_classes().collect()}
+    first, second = ({class_of[word] for word in words} for words in kinds.values())
+    assert len(first) == len(second) == 1 and first != second
+
+
+def test_every_frequent_ending_places_its_rare_and_unseen_words(spark):
+    # Made-up words, each seen once, with 1200 endings.
+    numbered = [f"{n:03x}" for n in range(1199)]
+    kinds = {"a": numbered[::2], "b": [*numbered[1::2], "é😀ж"]}
+    texts = [" ".join(f"{lead} {n}-{end}" for end in endings) for lead, endings in kinds.items() for n in range(30)]
+    model = train_class_model(documents(spark, texts), classes=5)
+    rows = model.word_classes().collect()
+    first, second = ({row.word_class for row in rows if row.word[-3:] in ends} for ends in map(set, kinds.values()))
+    assert len(first) == len(second) == 1 and first != second
+
+    unseen = documents(spark, [f"{lead} new{endings[-1]}" for endings in kinds.values() for lead in kinds])
+    scores = [row.score for row in score_texts(unseen, model).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 1 and scores[3] > scores[2] + 1
+
+
+@pytest.mark.parametrize("head_words", [0, 4])
+def test_the_broadcast_head_does_not_change_the_model(spark, model, training, head_words):
+    other = train_class_model(documents(spark, training).repartition(3), classes=4, sweeps=10, head_words=head_words)
+    assert sorted(other.lexicon.collect()) == sorted(model.lexicon.collect())
+    assert other.transitions.tolist() == model.transitions.tolist()

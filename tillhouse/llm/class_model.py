@@ -2,11 +2,11 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end mark.
 All counts cover the whole training corpus, and every word keeps its own count. Exchange clustering
-assigns *units* to classes: a frequent word is a unit by itself, and a word too rare to be placed by its
-own neighbours shares one with the words that end like it.
+assigns *units* to classes: every frequent word is a unit by itself, and a word too rare to be placed by its
+own neighbours shares one with the rare words that end like it.
 
-The vocabulary grows with the corpus, so it stays a table. Only its head is broadcast. That takes the
-hot keys out of the join through which texts get the counts of their other words.
+The vocabulary grows with the corpus, so the counts of words and of their pairs, and the map from words
+to classes, stay tables.
 """
 
 from __future__ import annotations
@@ -15,138 +15,103 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Words, lists, offsets, records, split_words
+from tillhouse.llm.arrays import offsets, scramble
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.exchange import exchange_classes
-from tillhouse.llm.workers import over_batches, over_text, pieces
+from tillhouse.llm.lexicon import (
+    END,
+    ENDING_MARK,
+    NO_LABEL,
+    PSEUDO_COUNT,
+    labelled_pieces,
+    look_up,
+    tokenise,
+    word_ending,
+)
+from tillhouse.llm.packing import PAIR_ROWS, Pairs
+from tillhouse.llm.workers import over_batches, pieces
 from tillhouse.scratch import Scratch
 from tillhouse.session import small_frame
 
-# No word is empty, so the end mark can be.
-END = ""
-# Added to the count of every token, and of one unseen word.
-PSEUDO_COUNT = 0.5
-
-_ENDING_LETTERS = 3
-_BROADCAST_WORD_BYTES = 64
-
-
-@dataclass(frozen=True)
-class Units:
-    """The units in order: the ``words``, of which the end mark is first, the ``endings``, and one for the rest."""
-
-    words: pa.Array
-    endings: pa.Array
-
-    def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 1
-
-    def of(self, words: pa.Array) -> pa.Array:
-        ending = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_LETTERS), self.endings)
-        shared = pc.add(ending.fill_null(len(self.endings)), len(self.words))
-        return pc.coalesce(pc.index_in(words, self.words), shared)
-
-    def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The end mark of one text also stands before the first word of the next."""
-        for batch in batches:
-            keys = []
-            for piece in pieces(batch["text"]):
-                tokens = _tokens(batch["text"][piece])
-                unit = self.of(tokens.distinct).to_numpy().astype(np.uint32)[tokens.codes]
-                keys.append(np.roll(unit, 1) * len(self) + unit)
-            pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.record_batch({"pair": pairs.astype(np.int64), "count": counts})
+# The unit of the rare words whose ending is rare too.
+_REST = ENDING_MARK
+# A larger corpus makes more parts of the pair table, not larger ones.
+_TOKENS_PER_PART = 1 << 21
+_UNITS_PER_PART = 1 << 11
+_PIECES_COUNTED_TOGETHER = 12
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has the ``count`` of each training ``word``: ``tokens`` in all, of ``types`` kinds.
+    """``lexicon`` has the ``count`` of each training ``word``: ``tokens`` in all, of ``types`` kinds.
 
+    Its labels are classes, and a word that gets none from it is in ``rest_class``.
     ``transitions[a, b]`` is the chance of class ``b`` after class ``a``. A word has the chance
     ``(count + PSEUDO_COUNT) / class_mass[its class]`` within its class.
     """
 
-    vocabulary: DataFrame
+    lexicon: DataFrame
     tokens: int
     types: int
-    units: Units
-    class_of_unit: np.ndarray
+    rest_class: int
     transitions: np.ndarray
     class_mass: np.ndarray
 
     def word_classes(self) -> DataFrame:
         """Every training word with its ``count`` and ``word_class``."""
-        spark = self.vocabulary.sparkSession
-        classes = small_frame(spark, list(enumerate(self.class_of_unit.tolist())), "unit long, word_class int")
-        return _with_unit(self.vocabulary, self.units).join(F.broadcast(classes), "unit").drop("unit")
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    """What a task can work out without the table: all but the counts of the words beyond the head."""
-
-    units: Units
-    class_of_unit: np.ndarray
-    class_scores: np.ndarray
-    head_words: pa.Array
-    head_counts: np.ndarray
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        distinct, codes, owner = _tokens(texts)
-        word_class = self.class_of_unit[self.units.of(distinct).to_numpy()][codes]
-        place = pc.index_in(distinct, self.head_words).fill_null(-1).to_numpy()[codes]
-        known = place >= 0
-        return records(
-            n_tokens=np.bincount(owner),
-            class_part=np.bincount(owner, self.class_scores[np.roll(word_class, 1), word_class]),
-            head_part=np.bincount(owner, np.log10(np.append(self.head_counts + PSEUDO_COUNT, 1))[place]),
-            tail=lists(distinct.take(codes[~known]), owner[~known], len(texts)),
-        )
+        endings = self.lexicon.where("count = 0").selectExpr("word AS ending", "label AS ending_class")
+        words = self.lexicon.where("count > 0").withColumn("ending", word_ending())
+        word_class = F.coalesce(F.nullif("label", F.lit(NO_LABEL)), "ending_class", F.lit(self.rest_class))
+        return words.join(endings, "ending", "left").select("word", "count", word_class.alias("word_class"))
 
 
 def train_class_model(
-    docs: DataFrame,
-    *,
-    classes: int = 64,
-    word_units: int = 3000,
-    ending_units: int = 1000,
-    least_count: int = 30,
-    sweeps: int = 4,
+    docs: DataFrame, *, classes: int = 64, least_count: int = 30, sweeps: int = 4, head_words: int = 100_000
 ) -> ClassModel:
     """Learn a model from all of ``docs``. Without documents, every token has the chance 1.
 
-    A unit needs ``least_count`` occurrences. The number of units bounds the table of their pairs,
-    over which one task makes at most ``sweeps`` passes, whatever the size of the corpus.
+    Every word with ``least_count`` occurrences is a unit, and so is every ending with as many among the
+    other words. Clustering makes at most ``sweeps`` passes over all units.
+    ``head_words`` bounds the broadcast part of the vocabulary, and does not change the result.
     """
-    if classes < 2 or word_units + ending_units + 2 > 1 << 16:
-        raise ValueError("there must be at least 2 classes and fewer than 65,535 units")
+    if classes < 2:
+        raise ValueError("there must be at least 2 classes")
+    kept = Scratch(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     counts = over_batches(texts, _count_words, "word string, count long")
-    vocabulary = Scratch(docs.sparkSession).keep(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    units = _choose_units(vocabulary, word_units, ending_units, least_count)
-    classes = min(classes, len(units))
-
-    pairs = over_batches(texts, units.count_pairs, "pair long, count long").groupBy("pair").sum("count")
-    cluster = partial(_cluster, len(units), classes, sweeps)
-    class_of, class_pairs = np.arange(classes), np.zeros((classes, classes))
-    for found in over_batches(pairs.repartition(1), cluster, "class_of array<int>, pairs array<double>").collect():
-        class_of, class_pairs = np.array(found.class_of), np.reshape(found.pairs, (classes, classes))
+    vocabulary = kept.keep(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    is_rare = (F.col("count") < least_count) & (F.col("word") != END)
+    rare = vocabulary.where(is_rare)
+
+    with Scratch(docs.sparkSession) as scratch:
+        units, size, tokens = _number_units(_choose_units(vocabulary.where(~is_rare), rare, least_count), scratch)
+        classes = min(classes, size)
+        parts = math.ceil(max(tokens / _TOKENS_PER_PART, size / _UNITS_PER_PART))
+        looked_up = look_up(texts.withColumn("doc_id", F.lit(0)), units.drop("types"), head_words, scratch)
+        pairs = over_batches(looked_up, partial(_count_pairs, size, parts), PAIR_ROWS)
+        cluster = partial(_cluster, size, classes, sweeps)
+        class_of, class_pairs = np.arange(classes), np.zeros((classes, classes))
+        for found in over_batches(pairs.repartition(1), cluster, "class_of array<int>, pairs array<double>").collect():
+            class_of, class_pairs = np.array(found.class_of), np.reshape(found.pairs, (classes, classes))
+        placed = kept.keep(
+            over_batches(units, partial(_label_by_class, class_of), "word string, count long, types long, label int")
+        )
 
     class_types = np.zeros(classes)
-    for unit, types in _with_unit(vocabulary, units).groupBy("unit").count().collect():
-        class_types[class_of[unit]] += types
-    class_tokens = class_pairs.sum(axis=0)
+    for word_class, types in placed.groupBy("label").sum("types").collect():
+        class_types[word_class] = types
     unseen = np.arange(classes) != class_of[0]
-    mass = np.maximum(class_tokens + PSEUDO_COUNT * (class_types + unseen), PSEUDO_COUNT)
+    mass = np.maximum(class_pairs.sum(axis=0) + PSEUDO_COUNT * (class_types + unseen), PSEUDO_COUNT)
     transitions = _witten_bell(class_pairs, np.isin(np.arange(classes), class_of))
-    return ClassModel(vocabulary, int(class_tokens.sum()), int(class_types.sum()), units, class_of, transitions, mass)
+    lexicon = placed.drop("types").unionByName(rare.withColumn("label", F.lit(NO_LABEL)))
+    return ClassModel(lexicon, tokens, int(class_types.sum()), int(class_of[-1]), transitions, mass)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, *, head_words: int = 100_000) -> DataFrame:
@@ -156,88 +121,93 @@ def score_texts(docs: DataFrame, model: ClassModel, *, head_words: int = 100_000
     ``n_known`` counts the tokens seen in training. An empty text has one token, the end mark.
     ``head_words`` bounds the broadcast part of the vocabulary, and does not change the result.
     """
-    spark = docs.sparkSession
-    head = _most_frequent(model.vocabulary, head_words)
-    class_scores = np.log10(model.transitions / model.class_mass)
-    scorer = _Scorer(model.units, model.class_of_unit, class_scores, head["word"], head["count"].to_numpy())
-    parts = over_text(spark, scorer, "n_tokens long, class_part double, head_part double, tail array<string>")
-    rows = Scratch(spark).keep(
-        docs.select("doc_id", parts.alias("parts")).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "parts.*"
-        )
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    rows = over_batches(
+        look_up(texts, model.lexicon, head_words, Scratch(docs.sparkSession)),
+        partial(_score, np.log10(model.transitions / model.class_mass), model.rest_class),
+        f"doc_id {texts.schema['doc_id'].dataType.simpleString()},"
+        " n_tokens long, n_known long, count_part double, class_part double",
     )
-    found = (
-        rows.select("row", F.explode("tail").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("tail_part"))
-    )
-    unknown = F.size("tail") - F.col("n_found")
-    count_part = F.col("head_part") + F.col("tail_part") + unknown * math.log10(PSEUDO_COUNT)
     unigram_mass = model.tokens + PSEUDO_COUNT * (model.types + 1)
-    score = count_part + F.col("class_part")
-    return (
-        rows.join(found, "row", "left")
-        .fillna(0, ["n_found", "tail_part"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - unknown).alias("n_known"),
-            (count_part - F.col("n_tokens") * math.log10(unigram_mass)).alias("unigram_score"),
-            score.alias("score"),
-            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-        )
-    )
-
-
-def _tokens(texts: pa.Array) -> Words:
-    distinct, codes, owner = split_words(pc.ascii_lower(texts))
-    ends = offsets(np.bincount(owner, minlength=len(texts)))[1:]
-    return Words(
-        pa.concat_arrays([distinct, pa.array([END], distinct.type)]),
-        np.insert(codes, ends, len(distinct)),
-        np.insert(owner, ends, np.arange(len(texts))),
+    score = F.col("count_part") + F.col("class_part")
+    return rows.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("count_part") - F.col("n_tokens") * math.log10(unigram_mass)).alias("unigram_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch["text"]):
-            tokens = _tokens(batch["text"][piece])
+            tokens = tokenise(batch["text"][piece])
             yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
-def _most_frequent(counts: DataFrame, size: int) -> dict[str, pa.Array]:
-    short = counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    top = short.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    return {name: top[name].combine_chunks() for name in ("word", "count")}
+def _choose_units(frequent: DataFrame, rare: DataFrame, least_count: int) -> DataFrame:
+    """The ``tokens`` and ``types`` of each unit. The end mark and the rest are units even if they have none."""
+    endings = rare.groupBy(word_ending().alias("ending")).agg(F.sum("count").alias("tokens"), F.count("*").alias("n"))
+    shared = F.when(F.col("tokens") >= least_count, F.col("ending")).otherwise(_REST)
+    return (
+        small_frame(rare.sparkSession, [(END, 0, 0), (_REST, 0, 0)], "word string, tokens long, types long")
+        .union(frequent.select("word", "count", F.lit(1)))
+        .union(endings.select(shared, "tokens", "n"))
+        .groupBy("word")
+        .agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"))
+    )
 
 
-def _choose_units(vocabulary: DataFrame, word_units: int, ending_units: int, least_count: int) -> Units:
-    vocabulary = vocabulary.where(F.col("word") != END)
-    frequent = F.col("count") >= least_count
-    words = _most_frequent(vocabulary.where(frequent), word_units)["word"]
-    own = small_frame(vocabulary.sparkSession, [(word,) for word in words.to_pylist()], "word string")
-    endings = (
-        vocabulary.join(F.broadcast(own), "word", "left_anti")
-        .groupBy(F.right("word", F.lit(_ENDING_LETTERS)).alias("word"))
-        .agg(F.sum("count").alias("count"))
+def _number_units(units: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
+    """A lexicon that numbers the units from the end mark, by falling frequency, to the rest; its size and tokens."""
+    word = F.col("word")
+    ordered = scratch.keep(
+        units.orderBy(word != END, word == _REST, F.desc("tokens"), word).withColumns(
+            {"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        )
     )
-    return Units(pa.array([END, *words.to_pylist()]), _most_frequent(endings.where(frequent), ending_units)["word"])
+    stretches = ordered.groupBy("stretch").agg(F.min("place"), F.count("*"), F.sum("tokens")).collect()
+    stretch, first, sizes, tokens = zip(*sorted(stretches))
+    shifts = list(zip(stretch, (offsets(sizes)[:-1] - first).tolist()))
+    lexicon = ordered.join(F.broadcast(small_frame(units.sparkSession, shifts, "stretch int, shift long")), "stretch")
+    count = F.when(word.startswith(ENDING_MARK), 0).otherwise(F.col("tokens")).alias("count")
+    return lexicon.select(word, count, "types", F.expr("place + shift AS label")), sum(sizes), sum(tokens)
 
 
-def _with_unit(vocabulary: DataFrame, units: Units) -> DataFrame:
-    return vocabulary.withColumn("unit", over_text(vocabulary.sparkSession, units.of, "long", "word"))
+def _count_pairs(units: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The end mark of one text also stands before the first word of the next."""
+    keys = (np.roll(piece.labels, 1) * units + piece.labels for piece in labelled_pieces(batches, units - 1))
+    for some in batched(keys, _PIECES_COUNTED_TOGETHER):
+        pairs, counts = np.unique(np.concatenate(some), return_counts=True)
+        yield Pairs(*np.divmod(pairs, units), counts).rows(scramble(pairs.astype(np.uint64)) % np.uint64(parts))
 
 
 def _cluster(units: int, classes: int, sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs, counts = [np.zeros(0, np.uint32)], [np.zeros(0)]
+    if rows := list(batches):
+        pairs = Pairs.of(pa.Table.from_batches(rows)).summed()
+        class_of, class_pairs = exchange_classes(*pairs, units, classes, sweeps)
+        yield pa.record_batch({"class_of": [class_of], "pairs": [class_pairs.ravel()]})
+
+
+def _label_by_class(class_of: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs.append(batch[0].to_numpy().astype(np.uint32))
-        counts.append(batch[1].to_numpy().astype(float))
-    left, right = (side.astype(np.uint16) for side in np.divmod(np.concatenate(pairs), units))
-    class_of, class_pairs = exchange_classes(left, right, np.concatenate(counts), units, classes, sweeps)
-    yield pa.record_batch({"class_of": [class_of], "pairs": [class_pairs.ravel()]})
+        word_class = pa.array(class_of[batch["label"].to_numpy()], pa.int32())
+        yield batch.drop_columns("label").append_column("label", word_class)
+
+
+def _score(class_scores: np.ndarray, rest_class: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in labelled_pieces(batches, rest_class):
+        yield pa.record_batch(
+            {
+                "doc_id": piece.doc_id,
+                "n_tokens": piece.n_tokens,
+                "n_known": piece.n_known,
+                "count_part": piece.log_counts,
+                "class_part": np.bincount(piece.owner, class_scores[np.roll(piece.labels, 1), piece.labels]),
+            }
+        )
 
 
 def _witten_bell(pairs: np.ndarray, in_use: np.ndarray) -> np.ndarray:
