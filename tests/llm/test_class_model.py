@@ -6,12 +6,14 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.prose import documents
 from tillhouse.llm.class_model import END, score_texts, train_class_model
 from tillhouse.llm.exchange import exchange_classes
 from tillhouse.llm.lexicon import ENDING_MARK, NO_LABEL
+from tillhouse.llm.packing import Pairs
 
 GRAMMAR = (("the", "a", "one"), ("cat", "dog", "hen", "élan"), ("sees", "likes", "fears"))
 
@@ -31,20 +33,33 @@ def model(spark, training):
     return train_class_model(documents(spark, training), classes=4, sweeps=10)
 
 
-def test_no_single_move_improves_the_exchange_classes():
-    ring = np.random.default_rng(1).zipf(1.5, 3000) % 14
-    pairs = Counter(zip(np.roll(ring, 1), ring))
+def pair_rows(spark, ring: np.ndarray):
+    seen = Pairs(np.roll(ring, 1), ring, np.ones_like(ring)).summed()
+    return spark.createDataFrame(pa.table(seen.rows(seen.right % 3)))
+
+
+def likelihood(tagged: np.ndarray) -> float:
+    counts = Counter(zip(np.roll(tagged, 1), tagged)).values(), Counter(tagged).values()
+    return sum(n * math.log(n) for n in counts[0]) - 2 * sum(n * math.log(n) for n in counts[1])
 
-    def likelihood(class_of: np.ndarray) -> float:
-        tagged = class_of[ring]
-        counts = Counter(zip(np.roll(tagged, 1), tagged)).values(), Counter(tagged).values()
-        return sum(n * math.log(n) for n in counts[0]) - 2 * sum(n * math.log(n) for n in counts[1])
 
-    class_of, class_pairs = exchange_classes(*np.array(list(pairs)).T, np.array(list(pairs.values())), 14, 5, 50)
-    assert class_pairs.sum(axis=1).tolist() == np.bincount(class_of[ring], minlength=5).tolist()
+@pytest.mark.parametrize("parts", [1, 7])
+def test_no_single_move_improves_the_exchange_classes(spark, parts):
+    ring = np.random.default_rng(1).zipf(1.5, 3000) % 14
+    class_of, class_pairs = exchange_classes(pair_rows(spark, ring), 14, 5, 50, parts)
+    tagged = class_of[ring]
+    assert class_pairs.sum(axis=1).tolist() == np.bincount(tagged, minlength=5).tolist()
+    assert class_pairs.ravel().tolist() == np.bincount(np.roll(tagged, 1) * 5 + tagged, minlength=25).tolist()
     for word in range(1, 14):
         for target in range(1, 5):
-            assert likelihood(np.where(np.arange(14) == word, target, class_of)) <= likelihood(class_of) + 1e-6
+            assert likelihood(np.where(ring == word, target, tagged)) <= likelihood(tagged) + 1e-6
+
+
+def test_parts_that_spoil_each_others_moves_take_turns(spark):
+    # Words 2 and 5 move side by side, and each would leave their class to get away from the other.
+    ring = np.array([0, 1, *[2, 5] * 50])
+    class_of, _ = exchange_classes(pair_rows(spark, ring), 6, 3, 1, 6)
+    assert class_of[2] != class_of[5]
 
 
 def test_classes_are_the_parts_of_speech(model):

@@ -96,10 +96,7 @@ def train_class_model(
         parts = math.ceil(max(tokens / _TOKENS_PER_PART, size / _UNITS_PER_PART))
         looked_up = look_up(texts.withColumn("doc_id", F.lit(0)), units.drop("types"), head_words, scratch)
         pairs = over_batches(looked_up, partial(_count_pairs, size, parts), PAIR_ROWS)
-        cluster = partial(_cluster, size, classes, sweeps)
-        class_of, class_pairs = np.arange(classes), np.zeros((classes, classes))
-        for found in over_batches(pairs.repartition(1), cluster, "class_of array<int>, pairs array<double>").collect():
-            class_of, class_pairs = np.array(found.class_of), np.reshape(found.pairs, (classes, classes))
+        class_of, class_pairs = exchange_classes(pairs, size, classes, sweeps, parts)
         placed = kept.keep(
             over_batches(units, partial(_label_by_class, class_of), "word string, count long, types long, label int")
         )
@@ -184,13 +181,6 @@ def _count_pairs(units: int, parts: int, batches: Iterator[pa.RecordBatch]) -> I
         yield Pairs(*np.divmod(pairs, units), counts).rows(scramble(pairs.astype(np.uint64)) % np.uint64(parts))
 
 
-def _cluster(units: int, classes: int, sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if rows := list(batches):
-        pairs = Pairs.of(pa.Table.from_batches(rows)).summed()
-        class_of, class_pairs = exchange_classes(*pairs, units, classes, sweeps)
-        yield pa.record_batch({"class_of": [class_of], "pairs": [class_pairs.ravel()]})
-
-
 def _label_by_class(class_of: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         word_class = pa.array(class_of[batch["label"].to_numpy()], pa.int32())

@@ -2,57 +2,166 @@
 
 With ``f(x) = x ln x``, the log likelihood of a text that is read as a ring is, up to a constant, the sum of
 ``f`` over the counts of class pairs, less twice the sum of ``f`` over the counts of classes. Each word in turn
-is taken out of its class and put where that is greatest, so the likelihood never falls.
+is taken out of its class and put where that is greatest.
+
+The words are dealt into parts, each stored with all pairs that its words stand in. Tasks exchange the words of
+one share of the parts side by side (Uszkoreit and Brants, 2008), and then the class pairs are counted anew.
+Moves that are good apart can be bad together, so they are kept only if the likelihood does not fall.
+Word pairs stay a table: tasks are sent just the counts of class pairs and a class number for each word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets
+from tillhouse.llm.packing import PAIR_ROWS, Pairs
+from tillhouse.llm.workers import over_batches, over_groups
+from tillhouse.scratch import Scratch
+
+_SHARES = 3
 
 
 class _Neighbours:
-    """For each word, the other words on one side of it and how often they stand there."""
+    """For each word of a part, the other words on one side of it and how often they stand there."""
 
-    def __init__(self, word: np.ndarray, neighbour: np.ndarray, count: np.ndarray, words: int):
-        order = np.argsort(word, kind="stable")
-        self._neighbour, self._count = neighbour[order], np.where(word == neighbour, 0, count)[order]
-        self._starts = offsets(np.bincount(word, minlength=words))
+    def __init__(self, word: np.ndarray, neighbour: np.ndarray, count: np.ndarray, part: range):
+        inside = np.flatnonzero((word % part.step == part.start) & (word != neighbour))
+        place = (word[inside] // part.step).astype(np.min_scalar_type(len(part)))
+        order = inside[np.argsort(place, kind="stable")]
+        self._neighbour, self._count = neighbour[order], count[order]
+        self._starts = offsets(np.bincount(place, minlength=len(part)))
 
-    def by_class(self, word: int, class_of: np.ndarray, classes: int) -> np.ndarray:
-        own = slice(self._starts[word], self._starts[word + 1])
+    def by_class(self, place: int, class_of: np.ndarray, classes: int) -> np.ndarray:
+        own = slice(self._starts[place], self._starts[place + 1])
         return np.bincount(class_of[self._neighbour[own]], self._count[own], classes)
 
 
 def exchange_classes(
-    left: np.ndarray, right: np.ndarray, count: np.ndarray, words: int, classes: int, sweeps: int
+    counts: DataFrame, words: int, classes: int, sweeps: int, parts: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word, and the counts of class pairs, from the counts of word pairs.
+    """The class of each word, and the counts of class pairs, from ``PAIR_ROWS`` that count word pairs.
 
-    Word 0 is the boundary between texts, and has class 0 to itself.
+    Word 0 is the boundary between texts, and has class 0 to itself. The others are best numbered by falling
+    frequency, since the first of them each start a class.
     """
-    frequency = np.bincount(left, count, words)
-    doubled = np.bincount(left[left == right], count[left == right], words)
-    movable = 1 + np.argsort(-frequency[1:], kind="stable")
-    class_of = np.zeros(words, np.int32)
-    class_of[movable] = np.minimum(np.arange(1, words), classes - 1)
-    pairs = np.zeros((classes, classes))
-    np.add.at(pairs, (class_of[left], class_of[right]), count)
-    after, before = _Neighbours(left, right, count, words), _Neighbours(right, left, count, words)
-
-    for _ in range(sweeps):
-        earlier = class_of.copy()
-        for word in movable[frequency[movable] > 0]:
-            contacts = after.by_class(word, class_of, classes), before.by_class(word, class_of, classes), doubled[word]
-            _add(pairs, class_of[word], *(-part for part in contacts))
-            class_of[word] = 1 + np.argmax(_gains(pairs, *contacts)[1:])
-            _add(pairs, class_of[word], *contacts)
-        if (class_of == earlier).all():
-            break
+    class_of = np.minimum(np.arange(words), classes - 1).astype(np.min_scalar_type(classes))
+    with Scratch(counts.sparkSession) as scratch:
+        shares = _store_shares(counts, parts, scratch)
+        pairs = sum(_total(share, partial(_class_pairs, class_of, classes, parts), classes) for share in shares)
+        for _ in range(sweeps):
+            earlier = class_of
+            for share in shares:
+                class_of, pairs = _exchange_share(share, class_of, pairs, parts)
+            if (class_of == earlier).all():
+                break
+    return class_of, pairs
+
+
+def _store_shares(counts: DataFrame, parts: int, scratch: Scratch) -> list[DataFrame]:
+    """Pairs are summed before they are dealt by word, so that a frequent word brings each neighbour only once."""
+    dealt = over_groups(counts, "part", partial(_deal_by_word, parts), PAIR_ROWS)
+    whole = over_groups(dealt, "part", _as_one_row, PAIR_ROWS).withColumn("share", F.col("part") % _SHARES)
+    path = scratch.path("pairs")
+    whole.write.option("parquet.block.row.count.limit", 1).partitionBy("share").parquet(path)
+    stored = counts.sparkSession.read.schema(whole.schema).parquet(path)
+    return [stored.where(F.col("share") == share) for share in range(min(parts, _SHARES))]
+
+
+def _deal_by_word(parts: int, rows: pa.Table) -> pa.Table:
+    seen = Pairs.of(rows).summed()
+    part = np.column_stack([seen.left, seen.right]) % parts
+    pair, side = np.nonzero(np.diff(part, prepend=-1))
+    return pa.table(seen.take(pair).rows(part[pair, side]))
+
+
+def _as_one_row(rows: pa.Table) -> pa.Table:
+    seen = Pairs.of(rows).summed()
+    return pa.table(seen.rows(np.full(len(seen.left), rows["part"][0].as_py())))
+
+
+def _exchange_share(
+    share: DataFrame, class_of: np.ndarray, pairs: np.ndarray, parts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """If the parts spoil each other's moves, half of them go first. One part alone cannot lose."""
+    moves = sorted(over_batches(share, partial(_propose, class_of, pairs, parts), "part long, chosen binary").collect())
+    if not moves:
+        return class_of, pairs
+    proposed = class_of.copy()
+    for part, chosen in moves:
+        proposed[part::parts] = np.frombuffer(chosen, class_of.dtype)
+    counted = pairs + _total(share, partial(_changes, class_of, proposed, len(pairs), parts), len(pairs))
+    if len(moves) == 1 or _likelihood(counted) > _likelihood(pairs):
+        return proposed, counted
+    for half in (moves[::2], moves[1::2]):
+        own = share.where(F.col("part").isin([move.part for move in half]))
+        class_of, pairs = _exchange_share(own, class_of, pairs, parts)
     return class_of, pairs
 
 
+def _stored_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Pairs]]:
+    for batch in batches:
+        for row, part in enumerate(batch["part"].to_pylist()):
+            yield part, Pairs.of(batch.slice(row, 1))
+
+
+def _propose(
+    start: np.ndarray, start_pairs: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The classes that each part chooses for its words while all other words stay where they are."""
+    for part, (left, right, count) in _stored_parts(batches):
+        class_of, pairs, own = start.copy(), start_pairs.copy(), range(part, len(start), parts)
+        sides = _Neighbours(left, right, count, own), _Neighbours(right, left, count, own)
+        doubled = np.bincount(left[left == right] // parts, count[left == right], len(own))
+        for place, word in enumerate(own):
+            contacts = *(side.by_class(place, class_of, len(pairs)) for side in sides), doubled[place]
+            if word and (contacts[0].any() or doubled[place]):
+                _add(pairs, class_of[word], *(-side for side in contacts))
+                class_of[word] = 1 + np.argmax(_gains(pairs, *contacts)[1:])
+                _add(pairs, class_of[word], *contacts)
+        if (class_of[part::parts] != start[part::parts]).any():
+            yield pa.record_batch({"part": [part], "chosen": [class_of[part::parts].tobytes()]})
+
+
+def _class_pairs(class_of: np.ndarray, classes: int, parts: int, part: int, seen: Pairs) -> np.ndarray:
+    """A pair is counted in the part of its left word."""
+    return _by_classes(seen.take(seen.left % parts == part), class_of, classes)
+
+
+def _changes(old: np.ndarray, new: np.ndarray, classes: int, parts: int, part: int, seen: Pairs) -> np.ndarray:
+    """A pair is counted in the part of its left word if that moved, and else in that of its right word."""
+    moved = old != new
+    touched = seen.take(np.flatnonzero(moved[seen.left] | moved[seen.right]))
+    changed = touched.take(np.flatnonzero(np.where(moved[touched.left], touched.left, touched.right) % parts == part))
+    return _by_classes(changed, new, classes) - _by_classes(changed, old, classes)
+
+
+def _by_classes(seen: Pairs, class_of: np.ndarray, classes: int) -> np.ndarray:
+    return np.bincount(class_of[seen.left].astype(np.intp) * classes + class_of[seen.right], seen.count, classes**2)
+
+
+def _total(share: DataFrame, count: Callable[[int, Pairs], np.ndarray], classes: int) -> np.ndarray:
+    """The sum of the counts of class pairs that ``count`` makes of each part."""
+    cells = over_batches(share, partial(_cells, count), "cell long, count double").groupBy("cell").sum("count")
+    cell, amount = (column.to_numpy() for column in cells.toArrow().columns)
+    return np.bincount(cell, amount, classes**2).astype(float).reshape(classes, classes)
+
+
+def _cells(count: Callable[[int, Pairs], np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.atleast_1d(sum(count(part, seen) for part, seen in _stored_parts(batches))).astype(float)
+    yield pa.record_batch({"cell": np.flatnonzero(total), "count": total[total != 0]})
+
+
+def _likelihood(pairs: np.ndarray) -> float:
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
+
+
 def _add(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: float) -> None:
     pairs[target] += after
     pairs[:, target] += before
@@ -61,18 +170,20 @@ def _add(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray,
 
 def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
     """How much the likelihood rises if a word that is in no class joins each of them."""
-    follows, precedes = np.flatnonzero(after), np.flatnonzero(before)
+    contacts = np.concatenate([after, before])
+    met = contacts > 0
     own = pairs.diagonal()
     sizes = pairs.sum(axis=1) + before
-    return (
-        _rise(pairs[:, follows], after[follows]).sum(axis=1)
-        + _rise(pairs[precedes].T, before[precedes]).sum(axis=1)
-        + _rise(own + after, before + doubled)
-        - _rise(own, before)
-        - 2 * _rise(sizes, after.sum() + doubled)
-    )
+    terms = [own + after + before + doubled, own + after, own + before, own, sizes + (after.sum() + doubled), sizes]
+    both, only_after, only_before, neither, joined, apart = _x_log_x(np.array(terms))
+    by_side = _rise(np.concatenate([pairs.T, pairs])[met], contacts[met, None]).sum(axis=0)
+    return by_side + (both - only_after) - (only_before - neither) - 2 * (joined - apart)
 
 
-def _rise(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     raised = counts + added
-    return raised * np.log(np.maximum(raised, 1)) - counts * np.log(np.maximum(counts, 1))
+    return raised * np.log(raised) - _x_log_x(counts)
+
+
+def _x_log_x(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1.0))

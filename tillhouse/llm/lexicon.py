@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,7 @@ PSEUDO_COUNT = 0.5
 
 _ENDING_LETTERS = 3
 _BROADCAST_WORD_BYTES = 64
+_PIECES_PER_SEARCH = 8
 
 
 class LabelledPiece(NamedTuple):
@@ -94,9 +96,7 @@ def _label_head(head: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     labels = np.append(head["label"].to_numpy(), NO_LABEL)
     log_counts = np.append(np.log10(head["count"].to_numpy() + PSEUDO_COUNT), 0)
     for batch in batches:
-        for piece in pieces(batch["text"]):
-            distinct, codes, owner = tokenise(batch["text"][piece])
-            in_head = pc.index_in(distinct, head["word"]).fill_null(-1).to_numpy()
+        for piece, (distinct, codes, owner), in_head in _find_in_head(batch["text"], head["word"]):
             beyond, place = in_head < 0, in_head[codes]
             words = distinct.filter(beyond)
             endings = pc.utf8_slice_codeunits(words, -_ENDING_LETTERS).dictionary_encode()
@@ -114,6 +114,14 @@ def _label_head(head: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             )
 
 
+def _find_in_head(texts: pa.Array, head: pa.ChunkedArray) -> Iterator[tuple[slice, Words, np.ndarray]]:
+    """Each piece, its tokens, and the places of its words in the head. A search hashes the whole head anew."""
+    for some in batched(pieces(texts), _PIECES_PER_SEARCH):
+        tokens = [tokenise(texts[piece]) for piece in some]
+        places = pc.index_in(pa.concat_arrays([own.distinct for own in tokens]), head).fill_null(-1).to_numpy()
+        yield from zip(some, tokens, np.split(places, offsets([len(own.distinct) for own in tokens])[1:-1]))
+
+
 def _label_tail(row: dict[str, pa.Scalar], default: int) -> LabelledPiece:
     n_tokens, labels, tail, endings = (unpack(row[name]) for name in ("n_tokens", "labels", "tail", "endings"))
     asked = endings.max(initial=0) + 1
