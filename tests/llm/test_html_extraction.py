@@ -47,6 +47,27 @@ def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+# The odd and broken markup is made up for the test.
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<script>var s="<!--";</script>',
+        '<style>p::after { content: "<!--" }</style>',
+        "<textarea><!--</textarea>",
+        "<title>On <!-- in pages</title>",
+        "<noscript><!--</noscript><iframe><!--</iframe>",
+        '<img alt="<!--">',
+        "<!-->",
+        "<!-- note --!>",
+        "<form><textarea>never closed</form>",
+        '<img alt="never closed>',
+    ],
+)
+@pytest.mark.parametrize("cut_off", ["", "<!-- never <b>closed</b>", "<a href='cut", "</di"])
+def test_only_markup_that_is_open_at_the_end_is_dropped(markup, cut_off):
+    assert [block.text for block in leaf_blocks(f"{markup}<p>a</p><p>b{cut_off}")] == ["a", "b"]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_and_marginals_equal_a_sum_over_all_labellings(seed):
     dice = np.random.default_rng(seed)

@@ -19,6 +19,10 @@ _CONTAINERS = frozenset(
 # Elements whose content is no text of the page, and elements that have no content.
 _UNSEEN = frozenset("script style title noscript template svg canvas iframe object select textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Unseen elements that, like scripts and styles, hold no markup up to their end tag.
+_RAW_TEXT = frozenset("title textarea noscript iframe".split())
+_MARKUP_START = re.compile("<[/!?A-Za-z]")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.DOTALL)
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSED_BY = {
     "li": {"li"},
@@ -69,6 +73,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
+        self.CDATA_CONTENT_ELEMENTS = {*self.CDATA_CONTENT_ELEMENTS, *_RAW_TEXT}
         self.elements = [_Element("page", frozenset(), None, False, 0)]
         self.blocks: list[tuple[str, int, _Element]] = []
         self._current = self.elements[0]
@@ -116,7 +121,13 @@ class _Reader(HTMLParser):
         """HTML has no marked sections: whatever begins with ``<![`` is a comment."""
         return self.parse_bogus_comment(start, report)
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """As in a browser, ``<!-->`` is a whole comment and ``--!>`` ends one."""
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
     def close(self) -> None:
+        self._end_open_markup()
         super().close()
         while self._current.hidden:
             self._leave()
@@ -124,6 +135,19 @@ class _Reader(HTMLParser):
         while self._current:
             self._leave()
 
+    def _end_open_markup(self) -> None:
+        """A comment or tag that is still open where the page ends is not text.
+
+        Reading goes on behind a tag that only lacks a quote, and inside raw text that lacks its end tag.
+        """
+        while self.cdata_elem in _RAW_TEXT or not self.cdata_elem and _MARKUP_START.match(self.rawdata):
+            if self.cdata_elem:
+                self.CDATA_CONTENT_ELEMENTS.discard(self.cdata_elem)
+                self.clear_cdata_mode()
+            else:
+                self.rawdata = "" if self.rawdata.startswith("<!--") else self.rawdata.partition(">")[2]
+            self.feed("")
+
     def _end_block(self) -> None:
         if self._text and not self._current.hidden:
             if text := " ".join("".join(self._text).split()):
@@ -142,7 +166,7 @@ class _Reader(HTMLParser):
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character entities decoded and white space made single."""
     reader = _Reader()
-    reader.feed(_without_cut_off_markup(html))
+    reader.feed(html)
     reader.close()
     prose = [0]
     for text, linked, _ in reader.blocks:
@@ -167,14 +191,6 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _without_cut_off_markup(html: str) -> str:
-    """A comment or tag that is still open where the page ends is not text."""
-    comment = html.find("<!--", html.rfind("-->") + 1)
-    html = html if comment < 0 else html[:comment]
-    tag = re.compile("<[/!?A-Za-z]").search(html, html.rfind(">") + 1)
-    return html[: tag.start()] if tag else html
-
-
 def _is_block(tag: str) -> bool:
     return tag in _PARAGRAPHS or tag in _CONTAINERS or "-" in tag
 
