@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import files
 from tillhouse.schema import LOAD_ORDER
-from tillhouse.scratch import SMALL_ROW_GROUPS
+from tillhouse.scratch import SCRATCH_FORMAT
 from tillhouse.streaming.sink import drain
 
 DELIVERIES = 3
@@ -35,7 +35,7 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column, folder: str):
         self._spark = rows.sparkSession
         self._folder = folder
-        writer = rows.withColumn("delivery", delivery).write.options(**SMALL_ROW_GROUPS)
+        writer = rows.withColumn("delivery", delivery).write.options(**SCRATCH_FORMAT)
         writer.partitionBy("delivery").parquet(f"{folder}/held")
         held = [name for name in files.list_names(self._spark, f"{folder}/held") if name.startswith("delivery=")]
         self._due = sorted(int(name.removeprefix("delivery=")) for name in held)
