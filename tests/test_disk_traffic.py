@@ -20,7 +20,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.validation import judge_sales
 from tillhouse.plans.sales import judge_once, stored_dimensions
-from tillhouse.rehearsals import loads, loads_sql
+from tillhouse.rehearsals import loads, loads_sql, streams, streams_sql
 from tillhouse.schema import Table
 from tillhouse.session import small_frame
 from tillhouse.sources.archive import DropArchive
@@ -30,6 +30,7 @@ WIDE_SALES, WIDTH = 4000, 1000
 
 JOBS = [
     pytest.param(loads.restart_after_stop, loads_sql.RESTART_AFTER_STOP, id="restart"),
+    pytest.param(streams.sales_with_live_customers, streams_sql.SALES_WITH_LIVE_CUSTOMERS, id="live_customers"),
 ]
 
 

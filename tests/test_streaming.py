@@ -140,6 +140,16 @@ def test_a_batch_of_one_customer_rewrites_one_part(spark, tmp_path, store):
     assert len(set(rows_of(second.customers, "customer_key"))) == second.customers.count() == 41
 
 
+def test_the_snapshot_log_is_appended_to_and_merged_only_now_and_then(spark, tmp_path, store, monkeypatch, either_join):
+    monkeypatch.setattr("tillhouse.streaming.dimensions.MAX_LOG_FOLDERS", 2)
+    moves = ([{"effective_date": f"2024-0{month}-01", "city": f"Town {month}"}] for month in (3, 1, 2))
+    deliveries(spark, tmp_path, "customers", *moves).play(lambda stream: maintain_history(stream, store))
+    first, second, third = (store.as_of(version).paths(SNAPSHOT_LOG) for version in (1, 2, 3))
+    assert second[:-1] == first and len(third) == 1
+    assert store.snapshot().read(SNAPSHOT_LOG).count() == 3
+    assert rows_of(store.snapshot().customers, "city", "is_current") == [(f"Town {n}", n == 3) for n in (1, 2, 3)]
+
+
 def test_ingested_files_reach_the_ledger_the_dates_and_the_rejections(spark, tmp_path, store):
     load_folder(spark, deliver(tmp_path / "drop", FIRST_DAY), store.root)
     new, free = {"transaction_id": "T8", "sale_date": "2024-03-05"}, {"transaction_id": "T9", "quantity": "0"}

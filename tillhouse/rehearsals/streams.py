@@ -96,4 +96,4 @@ def sales_with_live_customers(spark: SparkSession, tables_dir: str) -> DataFrame
             lambda: sales.play(live.writer),
         )
         live.settle()
-    return live.facts()
+    return live.facts(sandbox.results)

@@ -10,15 +10,18 @@ from tillhouse.operators.dedup import last_per
 from tillhouse.operators.dimension_rows import CUSTOMERS, DimensionSource
 from tillhouse.operators.history import build_history
 from tillhouse.operators.keys import fill_keys
+from tillhouse.operators.lookup import bucketed
 from tillhouse.operators.upsert import upsert
 from tillhouse.schema import DIM_CUSTOMER, LOAD_ORDER, Table
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.drop import source_columns
-from tillhouse.sources.warehouse import Transaction, Warehouse, parts_named
+from tillhouse.sources.warehouse import PARTS, Transaction, Warehouse, parts_named
 from tillhouse.streaming.sink import warehouse_sink
 
 SNAPSHOT_LOG = Table("customer_snapshot_log", {**source_columns("customers"), "effective_date": "date"})
+# Batches append to the log. One that finds it in this many folders merges those of the parts that it reads.
+MAX_LOG_FOLDERS = 8 * PARTS
 
 
 def upsert_stream(rows: DataFrame, warehouse: Warehouse, source: DimensionSource) -> DataStreamWriter:
@@ -50,15 +53,22 @@ def maintain_history(snapshots: DataFrame, store: Warehouse) -> DataStreamWriter
         if not (parts := parts_named(arrived, "customer_id")):
             return
         touched = arrived.select("customer_id")
-        logged = transaction.read_parts(SNAPSHOT_LOG, parts).unionByName(arrived)
+        logged = bucketed(transaction.read_parts(SNAPSHOT_LOG, parts).unionByName(arrived), ["customer_id"], scratch)
         stored = transaction.read_parts(DIM_CUSTOMER, parts).withColumnRenamed("customer_key", "stored_key")
         version = ["customer_id", "effective_start_date"]
         rebuilt = build_history(logged.join(touched, "customer_id", "left_semi"))
         rebuilt = rebuilt.join(stored.select(*version, "stored_key"), version, "left")
         untouched = stored.join(touched, "customer_id", "left_anti")
+
+        def extend_log() -> None:
+            if len(transaction.paths(SNAPSHOT_LOG)) < MAX_LOG_FOLDERS:
+                transaction.append_parts(SNAPSHOT_LOG, arrived, "customer_id")
+            else:
+                transaction.replace_parts(SNAPSHOT_LOG, logged, "customer_id", parts)
+
         run_together(
             store.spark,
-            lambda: transaction.replace_parts(SNAPSHOT_LOG, logged, "customer_id", parts),
+            extend_log,
             lambda: _write_parts(transaction, CUSTOMERS, untouched.unionByName(rebuilt), parts, scratch),
         )
 

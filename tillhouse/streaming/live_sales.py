@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.dedup import first_per
 from tillhouse.operators.facts import MEASURES, NATURAL_FACT_COLUMNS, first_unseen, with_measures
 from tillhouse.operators.keys import LoadOrder
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fits_broadcast, lookup
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.validation import UNKNOWN_CUSTOMER, Dimensions, judge_sales, valid
 from tillhouse.plans.sales import append_rejections
@@ -64,25 +65,28 @@ class LiveSales:
             self._apply(transaction, empty_frame(self.store.spark, source_columns("sales")), scratch, final=True)
         transaction.commit()
 
-    def facts(self) -> DataFrame:
-        """The accepted sales, each with the version that holds its date in the history as it is now."""
+    def facts(self, scratch: Scratch | None = None) -> DataFrame:
+        """The accepted sales, each with the version that holds its date in the history as it is now.
+
+        A ``scratch`` folder that outlives the frame spares many sales a shuffle.
+        """
         accepted = self.store.snapshot().read(ACCEPTED_SALES)
         timeline = Timeline.of_history(self.customers.snapshot().customers)
-        return timeline.as_of(accepted, "sale_date", spread_by=["transaction_id"]).select(*NATURAL_FACT_COLUMNS)
+        dated = timeline.as_of(accepted, "sale_date", spread_by=["transaction_id"], scratch=scratch)
+        return dated.select(*NATURAL_FACT_COLUMNS)
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _judge(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         starts = self.customers.snapshot().customers.withColumnRenamed("effective_start_date", "effective_date")
-        return judge_sales(rows, Dimensions(self.stores, self.products, Timeline.of_first_days(starts)))
+        return judge_sales(rows, Dimensions(self.stores, self.products, Timeline.of_first_days(starts)), scratch)
 
     def _apply(self, transaction: Transaction, batch: DataFrame, scratch: Scratch, *, final: bool = False) -> None:
         rows = transaction.read(WAITING_SALES).unionByName(batch)
-        judged = scratch.keep(self._judge(rows))
+        judged = scratch.keep(self._judge(rows, scratch))
         undecided = F.expr(f"reason <=> '{UNKNOWN_CUSTOMER}' AND NOT {final}")
         contenders = judged.where(F.col("reason").isNull() | undecided)
-        firsts = scratch.keep(first_unseen(contenders, seen_before(transaction, ACCEPTED_SALES, contenders, scratch)))
+        firsts = first_unseen(contenders, seen_before(transaction, ACCEPTED_SALES, contenders, scratch), scratch)
 
-        blocked = firsts.where(undecided).select("transaction_id")
-        held_back = lookup(valid(judged), blocked, "transaction_id", "left_semi", spread_by=LOAD_ORDER)
+        held_back = _copies_of(scratch.keep(firsts.where(undecided).select("transaction_id")), valid(judged))
         waiting = judged.where(undecided).unionByName(first_per(held_back, "transaction_id"))
         run_together(
             self.store.spark,
@@ -92,6 +96,13 @@ class LiveSales:
         )
 
 
+def _copies_of(ids: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales with one of some transaction ids. Few have one, so the rest are screened out before any shuffle."""
+    if not fits_broadcast(ids):
+        sales = BloomFilter.broadcast(ids, "transaction_id").screen(sales, "transaction_id")
+    return lookup(sales, ids, "transaction_id", "left_semi", spread_by=LOAD_ORDER)
+
+
 def _for_next_batch(waiting: DataFrame) -> DataFrame:
     """Turn judged sales back into source rows. All their values were readable, so the text loses nothing."""
     fields = (f"string({name}) AS {name}" for name in SALES_FIELDS)
