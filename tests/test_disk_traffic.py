@@ -32,6 +32,7 @@ JOBS = [
     pytest.param(loads.restart_after_stop, loads_sql.RESTART_AFTER_STOP, id="restart"),
     pytest.param(streams.sales_with_live_customers, streams_sql.SALES_WITH_LIVE_CUSTOMERS, id="live_customers"),
     pytest.param(loads.rerun, loads_sql.RERUN, id="rerun"),
+    pytest.param(loads.exported_inventory_analysis, loads_sql.EXPORTED_INVENTORY_ANALYSIS, id="inventory"),
 ]
 
 
