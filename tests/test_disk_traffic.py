@@ -33,6 +33,7 @@ JOBS = [
     pytest.param(streams.sales_with_live_customers, streams_sql.SALES_WITH_LIVE_CUSTOMERS, id="live_customers"),
     pytest.param(loads.rerun, loads_sql.RERUN, id="rerun"),
     pytest.param(loads.exported_inventory_analysis, loads_sql.EXPORTED_INVENTORY_ANALYSIS, id="inventory"),
+    pytest.param(loads.exported_sales_trends, loads_sql.EXPORTED_SALES_TRENDS, id="trends"),
 ]
 
 
