@@ -35,6 +35,7 @@ JOBS = [
     pytest.param(loads.exported_inventory_analysis, loads_sql.EXPORTED_INVENTORY_ANALYSIS, id="inventory"),
     pytest.param(loads.exported_sales_trends, loads_sql.EXPORTED_SALES_TRENDS, id="trends"),
     pytest.param(loads.exported_customer_segments, loads_sql.EXPORTED_CUSTOMER_SEGMENTS, id="segments"),
+    pytest.param(loads.daily_load, loads_sql.DAILY_LOAD, id="daily"),
 ]
 
 
