@@ -36,6 +36,7 @@ JOBS = [
     pytest.param(loads.exported_sales_trends, loads_sql.EXPORTED_SALES_TRENDS, id="trends"),
     pytest.param(loads.exported_customer_segments, loads_sql.EXPORTED_CUSTOMER_SEGMENTS, id="segments"),
     pytest.param(loads.daily_load, loads_sql.DAILY_LOAD, id="daily"),
+    pytest.param(loads.backfill_in_two_runs, loads_sql.BACKFILL_IN_TWO_RUNS, id="backfill"),
 ]
 
 
