@@ -37,6 +37,7 @@ JOBS = [
     pytest.param(loads.exported_customer_segments, loads_sql.EXPORTED_CUSTOMER_SEGMENTS, id="segments"),
     pytest.param(loads.daily_load, loads_sql.DAILY_LOAD, id="daily"),
     pytest.param(loads.backfill_in_two_runs, loads_sql.BACKFILL_IN_TWO_RUNS, id="backfill"),
+    pytest.param(streams.sales_ingest, streams_sql.SALES_INGEST, id="ingest"),
 ]
 
 
