@@ -16,7 +16,7 @@ from tillhouse import files, open_warehouse
 from tillhouse.operators import dedup
 from tillhouse.operators.dimension_rows import CUSTOMERS
 from tillhouse.operators.history import build_history, merge_history, opening_files
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import bucketed, lookup
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.validation import judge_sales
 from tillhouse.plans.sales import judge_once, stored_dimensions
@@ -106,3 +106,12 @@ def test_scratch_and_warehouse_tables_are_tightly_compressed(spark, scratch, tmp
 def test_the_start_of_a_gzipped_file_is_read_unpacked(spark, tmp_path):
     (tmp_path / "part.csv.gz").write_bytes(gzip.compress(b"a,b\r1,2\r"))
     assert files.read_start(spark, str(tmp_path / "part.csv.gz"), 5) == b"a,b\r1"
+
+
+def test_a_bucket_of_a_large_table_can_be_sorted_twice_in_memory(spark, scratch, monkeypatch):
+    # Each row stands for a thousand sales, which take 16 bytes each in Parquet and 220 in a sort.
+    rows = spark.range(0, 22_000, 1, 1)
+    monkeypatch.setattr("tillhouse.operators.lookup.scanned_bytes", lambda _: 22_000_000 * 16)
+    sizes = [pq.read_metadata(path).num_rows for path in bucketed(rows, ["id"], scratch).inputFiles()]
+    assert sum(sizes) == 22_000
+    assert 2 * max(sizes) * 1000 * 220 < 400e6
