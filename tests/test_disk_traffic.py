@@ -10,15 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import OPEN_END, odd_rows, write_odd_tables
-from tests.support import NO_BROADCAST, assert_matches_sql, row, rows_of, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, row, rows_of, settings, source_rows
 from tests.traffic import traffic_of
 from tillhouse import files, open_warehouse
 from tillhouse.operators import dedup
-from tillhouse.operators.dimension_rows import CUSTOMERS
+from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS
 from tillhouse.operators.history import build_history, merge_history, opening_files
 from tillhouse.operators.lookup import bucketed, lookup
 from tillhouse.operators.timeline import Timeline
+from tillhouse.operators.upsert import upsert
 from tillhouse.operators.validation import judge_sales
+from tillhouse.plans.dimensions import upsert_dimension
 from tillhouse.plans.sales import judge_once, stored_dimensions
 from tillhouse.rehearsals import loads, loads_sql, streams, streams_sql
 from tillhouse.schema import Table
@@ -115,3 +117,17 @@ def test_a_bucket_of_a_large_table_can_be_sorted_twice_in_memory(spark, scratch,
     sizes = [pq.read_metadata(path).num_rows for path in bucketed(rows, ["id"], scratch).inputFiles()]
     assert sum(sizes) == 22_000
     assert 2 * max(sizes) * 1000 * 220 < 400e6
+
+
+def test_a_large_dimension_that_changes_is_shuffled_once(spark, scratch, tmp_path):
+    products = scratch.keep(source_rows(spark, "products", *({"product_id": f"P{n}"} for n in range(500))))
+    transaction = Warehouse(spark, str(tmp_path)).begin()
+    upsert_dimension(transaction, PRODUCTS, products.where("line_no <= 400"))
+    with settings(spark, NO_BROADCAST):
+        with traffic_of(spark) as once:
+            upserted = upsert(PRODUCTS, transaction.products, PRODUCTS.usable(products))
+            expected = rows_of(upserted)
+        with traffic_of(spark) as traffic:
+            written = upsert_dimension(transaction, PRODUCTS, products)
+    assert rows_of(written, *upserted.columns) == expected
+    assert traffic.shuffled < 1.2 * once.shuffled

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dimension_rows import CUSTOMERS, DimensionSource
 from tillhouse.operators.history import merge_history
 from tillhouse.operators.keys import fill_keys
-from tillhouse.operators.lookup import fits_broadcast, texts_fit_broadcast
+from tillhouse.operators.lookup import broadcast_limit, fits_broadcast, scanned_bytes, texts_fit_broadcast
 from tillhouse.operators.upsert import upsert
 from tillhouse.schema import DIM_CUSTOMER, SET_ASIDE, Table
 from tillhouse.scratch import Scratch
@@ -29,9 +29,15 @@ def upsert_dimension(transaction: Transaction, source: DimensionSource, rows: Da
     A file that changes nothing writes nothing.
     """
     upserted = upsert(source, transaction.read(source.table), source.usable(rows))
-    if transaction.paths(source.table) and upserted.where("outcome != 'unchanged'").isEmpty():
-        return upserted.withColumn(source.table.key, F.col("stored_key"))
-    return write_dimension(transaction, source.table, upserted)
+    if not transaction.paths(source.table):
+        return write_dimension(transaction, source.table, upserted)
+    with Scratch(transaction.spark) as scratch:
+        # A large dimension is stored, so that looking for a change and writing it share one shuffle.
+        is_small = scanned_bytes(upserted) <= broadcast_limit(transaction.spark)
+        outcomes = upserted if is_small else scratch.keep(upserted)
+        if outcomes.where("outcome != 'unchanged'").isEmpty():
+            return upserted.withColumn(source.table.key, F.col("stored_key"))
+        return write_dimension(transaction, source.table, outcomes)
 
 
 def merge_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
