@@ -23,7 +23,7 @@ from tillhouse.operators.validation import judge_sales
 from tillhouse.plans.dimensions import upsert_dimension
 from tillhouse.plans.sales import judge_once, stored_dimensions
 from tillhouse.rehearsals import loads, loads_sql, streams, streams_sql
-from tillhouse.schema import Table
+from tillhouse.schema import MONEY, Table
 from tillhouse.session import small_frame
 from tillhouse.sources.archive import DropArchive
 from tillhouse.sources.warehouse import Warehouse
@@ -131,3 +131,12 @@ def test_a_large_dimension_that_changes_is_shuffled_once(spark, scratch, tmp_pat
             written = upsert_dimension(transaction, PRODUCTS, products)
     assert rows_of(written, *upserted.columns) == expected
     assert traffic.shuffled < 1.2 * once.shuffled
+
+
+def test_rising_keys_and_repeated_amounts_take_little_room_in_the_warehouse(spark, tmp_path):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id", f"CAST(pmod(hash(id), 200) / 4 AS {MONEY}) AS amount")
+    stored = Warehouse(spark, str(tmp_path)).begin().append(Table("amounts", {"id": "bigint", "amount": MONEY}), rows)
+    [written] = tmp_path.rglob("*.parquet")
+    assert written.stat().st_size < 1.2 * 100_000
+    assert pq.read_table(written).num_rows == 100_000
+    assert stored.exceptAll(rows).isEmpty()
