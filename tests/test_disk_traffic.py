@@ -140,3 +140,20 @@ def test_rising_keys_and_repeated_amounts_take_little_room_in_the_warehouse(spar
     assert written.stat().st_size < 1.2 * 100_000
     assert pq.read_table(written).num_rows == 100_000
     assert stored.exceptAll(rows).isEmpty()
+
+
+@pytest.fixture
+def wide_snapshots(spark, scratch):
+    # The emails are random text made up for the test. Twenty customers send a second, different row for their day.
+    rng = random.Random(2)
+    changes = [{"customer_id": f"C{n % 1980}", "email": rng.randbytes(WIDTH // 2).hex()} for n in range(2000)]
+    copies = [{**change, "file_name": "customers_again.csv"} for change in changes[10:30]]
+    return scratch.keep(CUSTOMERS.usable(source_rows(spark, "customers", *changes, *copies)))
+
+
+def test_a_history_merge_shuffles_only_snapshots_that_share_a_day(spark, scratch, tmp_path, wide_snapshots):
+    stored = Warehouse(spark, str(tmp_path)).snapshot().customers
+    with settings(spark, NO_BROADCAST), traffic_of(spark) as traffic:
+        merged = rows_of(merge_history(stored, wide_snapshots, scratch))
+    assert merged == rows_of(merge_history(stored, wide_snapshots))
+    assert traffic.shuffled < wide_snapshots.count() * WIDTH / 5

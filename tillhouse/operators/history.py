@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.bloom import BloomFilter
-from tillhouse.operators.dedup import KEY_HASH, last_per, with_key_hash
+from tillhouse.operators.dedup import KEY_HASH, last_per, screened, with_key_hash
 from tillhouse.operators.lookup import bucketed, fits_broadcast, lookup
 from tillhouse.schema import DIM_CUSTOMER, LOAD_ORDER, OPEN_END, TRACKED_ATTRIBUTES
 from tillhouse.scratch import Scratch
@@ -41,11 +41,15 @@ def merge_history(stored: DataFrame, snapshots: DataFrame, scratch: Scratch | No
     Facts point at stored versions, so those keep their key, attributes and start, and a snapshot
     dated on such a start is ignored. Any other snapshot opens a version if it differs from the entry
     before it. Ends and flags are worked out anew only for customers that gain a version.
-    With ``scratch``, versions and snapshots meet in a ``bucketed`` table.
+    With ``scratch``, many snapshots are ``screened`` for repeats, and meet the versions in a ``bucketed`` table.
     """
     versions = _starts(stored, "customer_key AS stored_key", "effective_end_date", "is_current")
-    daily = last_per(_statements(snapshots, *LOAD_ORDER), *_DAY).drop(*LOAD_ORDER)
-    entries = versions.unionByName(daily, allowMissingColumns=True)
+    statements = _statements(snapshots, *LOAD_ORDER)
+    if scratch is None or fits_broadcast(statements):
+        daily = last_per(statements, *_DAY)
+    else:
+        daily = screened(last_per, statements, _DAY, scratch)
+    entries = versions.unionByName(daily.drop(*LOAD_ORDER), allowMissingColumns=True)
     if scratch is not None:
         entries = bucketed(entries, ["customer_id"], scratch)
     return (
