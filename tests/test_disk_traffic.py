@@ -16,7 +16,7 @@ from tillhouse import files, open_warehouse
 from tillhouse.operators import dedup
 from tillhouse.operators.dimension_rows import CUSTOMERS, PRODUCTS
 from tillhouse.operators.history import build_history, merge_history, opening_files
-from tillhouse.operators.lookup import bucketed, lookup
+from tillhouse.operators.lookup import bucketed, lookup, scanned_bytes
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.upsert import upsert
 from tillhouse.operators.validation import judge_sales
@@ -157,3 +157,21 @@ def test_a_history_merge_shuffles_only_snapshots_that_share_a_day(spark, scratch
         merged = rows_of(merge_history(stored, wide_snapshots, scratch))
     assert merged == rows_of(merge_history(stored, wide_snapshots))
     assert traffic.shuffled < wide_snapshots.count() * WIDTH / 5
+
+
+def test_large_splits_of_an_archive_are_shared_out_and_give_the_same_files(spark, wide_dir, tmp_path, monkeypatch):
+    archive = DropArchive(spark, wide_dir)
+
+    def restore(folder):
+        with settings(spark, NO_BROADCAST), traffic_of(spark) as traffic:
+            archive.restore(str(folder))
+        parts = [(part.parent.relative_to(folder), gzip.decompress(part.read_bytes())) for part in folder.rglob("*.gz")]
+        return sorted(parts), traffic.most_writers
+
+    expected, writers = restore(tmp_path / "whole")
+    split = scanned_bytes(archive.rows("sales")) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("tillhouse.operators.lookup._SORTED_BYTES", split // (2 * writers))
+    monkeypatch.setattr("tillhouse.operators.lookup._MAX_BUCKETS", 1 << 20)
+    parts, more_writers = restore(tmp_path / "shared")
+    assert parts == expected
+    assert more_writers >= 2 * writers

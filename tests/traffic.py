@@ -13,18 +13,22 @@ from pyspark.sql import SparkSession
 @dataclass
 class Traffic:
     shuffled: int = 0
+    most_writers: int = 0
 
 
 @contextmanager
 def traffic_of(spark: SparkSession) -> Iterator[Traffic]:
-    """The bytes that the stages inside the block shuffle, filled in when it ends."""
+    """What the stages inside the block shuffle and how they write, filled in when it ends."""
     context, traffic = spark.sparkContext._jsc.sc(), Traffic()
     first = _mark_stage(spark)
     yield traffic
     last = _mark_stage(spark)
     for stage in range(first + 1, last):
         if spark.sparkContext.statusTracker().getStageInfo(stage):
-            traffic.shuffled += context.statusStore().lastStageAttempt(stage).shuffleWriteBytes()
+            totals = context.statusStore().lastStageAttempt(stage)
+            traffic.shuffled += totals.shuffleWriteBytes()
+            if totals.outputRecords():
+                traffic.most_writers = max(traffic.most_writers, totals.numTasks())
 
 
 def _mark_stage(spark: SparkSession) -> int:
