@@ -175,3 +175,12 @@ def test_large_splits_of_an_archive_are_shared_out_and_give_the_same_files(spark
     parts, more_writers = restore(tmp_path / "shared")
     assert parts == expected
     assert more_writers >= 2 * writers
+
+
+def test_files_are_credited_with_a_whole_new_history_without_shuffling_it(spark, scratch, wide_snapshots):
+    versions = scratch.keep(build_history(wide_snapshots))
+    snapshots = wide_snapshots.where("line_no % 100 > 0")
+    with settings(spark, NO_BROADCAST), traffic_of(spark) as traffic:
+        credited = rows_of(opening_files(versions, snapshots, scratch))
+    assert credited == rows_of(opening_files(versions, snapshots))
+    assert traffic.shuffled < snapshots.count() * WIDTH / 5

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.bloom import BloomFilter
-from tillhouse.operators.dedup import KEY_HASH, last_per, screened, with_key_hash
+from tillhouse.operators.dedup import KEY_HASH, first_per, last_per, screened, with_key_hash
 from tillhouse.operators.lookup import bucketed, fits_broadcast, lookup
 from tillhouse.schema import DIM_CUSTOMER, LOAD_ORDER, OPEN_END, TRACKED_ATTRIBUTES
 from tillhouse.scratch import Scratch
@@ -76,18 +76,37 @@ def _without_snapshots_repeating(entries: DataFrame, column: str) -> DataFrame:
     return entries.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")
 
 
-def opening_files(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each version, the ``file_name`` of the first snapshot that states it."""
+def opening_files(versions: DataFrame, snapshots: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """For each version, the ``file_name`` of the first snapshot that states it.
+
+    With ``scratch``, many versions and snapshots meet in a ``bucketed`` table.
+    """
     statement = [KEY_HASH, *_DAY, *TRACKED_ATTRIBUTES]
     stated = with_key_hash(snapshots.withColumnRenamed("effective_date", "day"), _DAY)
     opened = with_key_hash(versions.withColumnRenamed("effective_start_date", "day"), _DAY)
     if not fits_broadcast(snapshots):
         # Most snapshots open no version, and are screened out before their attributes are shuffled.
         stated = BloomFilter.broadcast(opened, KEY_HASH).screen(stated, KEY_HASH)
+        if scratch is not None:
+            return _opening_files_in_buckets(opened, stated.drop(KEY_HASH), scratch)
     first_stated = stated.groupBy(*statement).agg(F.min("file_name").alias("file_name"))
     return first_stated.join(opened, statement, "left_semi").select("file_name")
 
 
+def _opening_files_in_buckets(opened: DataFrame, stated: DataFrame, scratch: Scratch) -> DataFrame:
+    """Copies of a snapshot are removed first, so that one sent very often does not fill a bucket."""
+    statement = [*_DAY, *TRACKED_ATTRIBUTES]
+    firsts = screened(first_per, stated, statement, scratch).selectExpr(*statement, "file_name", "false AS is_version")
+    entries = firsts.union(opened.dropna(subset=statement).selectExpr(*statement, "NULL", "true"))
+    return (
+        bucketed(entries, statement, scratch)
+        .groupBy(*statement)
+        .agg(F.min("file_name").alias("file_name"), F.expr("min(is_version) != max(is_version) AS met"))
+        .where("met")
+        .select("file_name")
+    )
+
+
 def conflicting_snapshots(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Locate the snapshots that another one, or a stored version, contradicts for the same date."""
     customer_day = F.struct(*_DAY).alias("customer_day")

@@ -99,7 +99,7 @@ def _write_tables(transaction: Transaction, drop: Drop, scratch: Scratch) -> Dat
     def credit_versions() -> list[DataFrame]:
         if history is None:
             return []
-        opened = opening_files(history.where("stored_key IS NULL"), CUSTOMERS.usable(drop.customers))
+        opened = opening_files(history.where("stored_key IS NULL"), CUSTOMERS.usable(drop.customers), scratch)
         return [scratch.keep(opened.groupBy("file_name").agg(F.count("*").alias("rows_loaded")))]
 
     of_sales, of_customers, _ = run_together(
