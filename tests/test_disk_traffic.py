@@ -27,6 +27,7 @@ from tillhouse.schema import MONEY, Table
 from tillhouse.session import small_frame
 from tillhouse.sources.archive import DropArchive
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.replay import DELIVERIES, Replay, whole_files_in_order
 
 WIDE_SALES, WIDTH = 4000, 1000
 
@@ -184,3 +185,12 @@ def test_files_are_credited_with_a_whole_new_history_without_shuffling_it(spark,
         credited = rows_of(opening_files(versions, snapshots, scratch))
     assert credited == rows_of(opening_files(versions, snapshots))
     assert traffic.shuffled < snapshots.count() * WIDTH / 5
+
+
+def test_deliveries_hold_every_row_and_are_written_without_a_sort(spark, odd_dir, tmp_path):
+    sales = DropArchive(spark, odd_dir).rows("sales")
+    with traffic_of(spark) as traffic:
+        replay = Replay(sales, whole_files_in_order(sales), str(tmp_path))
+    assert traffic.memory_of_writers == 0
+    assert sum(iter(replay.deliver, False)) == DELIVERIES
+    assert rows_of(spark.read.parquet(*map(str, (tmp_path / "inbox").iterdir()))) == rows_of(sales)

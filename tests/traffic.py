@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Traffic:
     shuffled: int = 0
     most_writers: int = 0
+    memory_of_writers: int = 0
 
 
 @contextmanager
@@ -29,6 +30,7 @@ def traffic_of(spark: SparkSession) -> Iterator[Traffic]:
             traffic.shuffled += totals.shuffleWriteBytes()
             if totals.outputRecords():
                 traffic.most_writers = max(traffic.most_writers, totals.numTasks())
+                traffic.memory_of_writers += totals.peakExecutionMemory()
 
 
 def _mark_stage(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse import files
 from tillhouse.schema import LOAD_ORDER
 from tillhouse.scratch import SCRATCH_FORMAT
+from tillhouse.session import run_together
 from tillhouse.streaming.sink import drain
 
 DELIVERIES = 3
@@ -35,12 +37,14 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column, folder: str):
         self._spark = rows.sparkSession
         self._folder = folder
-        writer = rows.withColumn("delivery", delivery).write.options(**SCRATCH_FORMAT)
-        writer.partitionBy("delivery").parquet(f"{folder}/held")
-        held = [name for name in files.list_names(self._spark, f"{folder}/held") if name.startswith("delivery=")]
-        self._due = sorted(int(name.removeprefix("delivery=")) for name in held)
+        self._due = sorted(int(number) for [number] in rows.select(delivery).distinct().collect())
+        # Each delivery is written by itself. A partitioned write would sort all rows, and spill those of large splits.
+        run_together(self._spark, *(partial(self._hold, rows.where(delivery == due), due) for due in self._due))
         self.stream = self._spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*")
 
+    def _hold(self, rows: DataFrame, number: int) -> None:
+        rows.write.options(**SCRATCH_FORMAT).parquet(f"{self._folder}/held/delivery={number}")
+
     def deliver(self) -> bool:
         """Release the next delivery to ``stream``. False if none is left."""
         if not self._due:
